@@ -14,6 +14,7 @@ from pitchpulse.functions.text import has_text
 from pitchpulse.operators import models, quality, reactions, summaries
 from pitchpulse.operators.language import train_language_model, with_language_group
 from pitchpulse.operators.rankings import ranked_counts
+from pitchpulse.plans import sql_parts
 from pitchpulse.session import run_dir
 from pitchpulse.sources.reports import read_csv, read_texts, write_csv, write_texts
 from pitchpulse.sources.tables import read_table
@@ -297,3 +298,186 @@ def enrich_full_run(spark: SparkSession, tables_dir: str, run_ts=None,
             break
     return spark.createDataFrame(status, "stage string, status string, rows bigint, "
                                          "detail string")
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests.
+
+VALIDATE_SILVER_SQL = f"""
+WITH c AS (
+  SELECT count(*) AS total_rows,
+         count(*) FILTER (WHERE post_id IS NULL) AS null_post_ids,
+         count(*) FILTER (WHERE text_clean IS NULL) AS null_texts,
+         count(*) - (count(DISTINCT post_id)
+                     + CASE WHEN count(*) FILTER (WHERE post_id IS NULL) > 0 THEN 1 ELSE 0 END)
+           AS duplicate_ids,
+         count(*) FILTER (WHERE text_clean IS NOT NULL
+                          AND regexp_matches(text_clean, '^{sql_parts.SQL_WS}*$')) AS blank_texts,
+         count(*) FILTER (WHERE lower(is_valid) = 'true') AS valid_rows
+  FROM silver_posts)
+SELECT CAST([] AS VARCHAR[]) AS missing_columns, total_rows, null_post_ids, null_texts,
+       duplicate_ids, blank_texts, valid_rows,
+       CASE WHEN total_rows = 0 THEN 'empty' WHEN null_post_ids > 0 THEN 'null_post_id'
+            WHEN null_texts > 0 THEN 'null_text' WHEN duplicate_ids > 0 THEN 'duplicate_ids'
+            WHEN blank_texts > 0 THEN 'blank_text' END AS first_failure
+FROM c
+"""
+
+RULE_TOPIC_SQL = """
+WITH t AS (SELECT post_id, text_clean, lower(coalesce(text_clean, '')) AS x FROM silver_posts)
+SELECT post_id, text_clean,
+  CAST(CASE
+    WHEN contains(x, 'mbappe') OR contains(x, 'pulisic') OR contains(x, 'ronaldo')
+      OR contains(x, 'messi') THEN 3
+    WHEN contains(x, 'goal') OR contains(x, 'score') OR contains(x, 'win')
+      OR contains(x, 'bring it home') THEN 8
+    WHEN contains(x, 'england') OR contains(x, 'france') OR contains(x, 'italy')
+      OR contains(x, 'ecuador') THEN 2
+    WHEN contains(x, 'fan') OR contains(x, 'supporters') OR contains(x, 'passion') THEN 4
+    WHEN contains(x, 'armband') OR contains(x, 'fine') OR contains(x, 'yellow card')
+      OR contains(x, 'red card') OR contains(x, 'referee') OR contains(x, 'var')
+      OR contains(x, 'offside') THEN 5
+    WHEN contains(x, 'climate') OR contains(x, 'netzero') OR contains(x, 'fossil') THEN 6
+    WHEN contains(x, 'crypto') OR contains(x, 'web3') OR contains(x, 'ebay') THEN 7
+    WHEN contains(x, 'qatar') OR contains(x, 'worldcup2022') OR contains(x, 'fifaworldcup')
+      OR contains(x, 'world cup') THEN 1
+    ELSE 0 END AS INTEGER) AS topic_id,
+  CASE
+    WHEN contains(x, 'mbappe') OR contains(x, 'pulisic') OR contains(x, 'ronaldo')
+      OR contains(x, 'messi') THEN 'joueurs'
+    WHEN contains(x, 'goal') OR contains(x, 'score') OR contains(x, 'win')
+      OR contains(x, 'bring it home') THEN 'victoire / performance'
+    WHEN contains(x, 'england') OR contains(x, 'france') OR contains(x, 'italy')
+      OR contains(x, 'ecuador') THEN 'équipes nationales'
+    WHEN contains(x, 'fan') OR contains(x, 'supporters') OR contains(x, 'passion')
+      THEN 'supporters / ambiance'
+    WHEN contains(x, 'armband') OR contains(x, 'fine') OR contains(x, 'yellow card')
+      OR contains(x, 'red card') OR contains(x, 'referee') OR contains(x, 'var')
+      OR contains(x, 'offside') THEN 'polémique / arbitrage'
+    WHEN contains(x, 'climate') OR contains(x, 'netzero') OR contains(x, 'fossil')
+      THEN 'climat / politique'
+    WHEN contains(x, 'crypto') OR contains(x, 'web3') OR contains(x, 'ebay')
+      THEN 'promotion / publicité'
+    WHEN contains(x, 'qatar') OR contains(x, 'worldcup2022') OR contains(x, 'fifaworldcup')
+      OR contains(x, 'world cup') THEN 'coupe du monde / qatar'
+    ELSE 'autre' END AS topic_label,
+  'rule_based_fallback' AS topic_method
+FROM t
+"""
+
+TOP_TOPICS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY topic_post_count DESC, topic_method, topic_id,
+                                     topic_label) AS INTEGER) AS rank, *
+FROM (SELECT topic_id, topic_label, topic_method, count(post_id) AS topic_post_count,
+             avg(sentiment_score) AS avg_sentiment_score
+      FROM enriched_posts
+      WHERE topic_id IS NOT NULL AND topic_label IS NOT NULL AND topic_method IS NOT NULL
+      GROUP BY ALL)
+"""
+
+
+def _ranked_sql(value: str, k: int, where: str = "") -> str:
+    return f"""
+SELECT match_id, rank, {value}, n FROM (
+  SELECT match_id, {value}, n,
+         CAST(row_number() OVER (PARTITION BY match_id ORDER BY n DESC, {value}) AS INTEGER)
+           AS rank
+  FROM (SELECT match_id, {value}, count(*) AS n FROM enriched_posts
+        WHERE match_id IS NOT NULL AND {value} IS NOT NULL {where} GROUP BY ALL))
+WHERE rank <= {k}
+"""
+
+
+TOP_VISIBLE_TOPICS_SQL = _ranked_sql("topic_label", 5)
+TOP_NEGATIVE_TOPICS_SQL = _ranked_sql("topic_label", 3, "AND sentiment_label = 'négatif'")
+TOP_SOURCES_SQL = _ranked_sql("source", 5)
+
+# Plain range join between events and posts of the same match.
+_PAIRS_SQL = f"""
+WITH p AS (
+  SELECT post_id, match_id, topic_label, {sql_parts.label_value('sentiment_label')} AS v,
+         {sql_parts.iso_ts('created_at')} AS ts
+  FROM enriched_posts),
+e AS (SELECT event_id, match_id, event_time AT TIME ZONE 'UTC' AS t FROM match_timeline),
+w AS (SELECT unnest([2, 5, 15]) AS window_minutes),
+pairs AS (
+  SELECT e.event_id, w.window_minutes, p.post_id, p.match_id, p.ts, p.v, p.topic_label,
+         CASE WHEN p.ts < e.t THEN 'before' ELSE 'after' END AS side
+  FROM e JOIN p ON p.match_id = e.match_id
+  JOIN w ON p.ts >= e.t - to_minutes(w.window_minutes) AND p.ts < e.t + to_minutes(w.window_minutes))
+"""
+
+EVENT_WINDOW_JOIN_SQL = _PAIRS_SQL + """
+SELECT event_id, match_id, post_id, side, ts AS created_at FROM pairs WHERE window_minutes = 15
+"""
+
+_SIDES_SQL = _PAIRS_SQL + """,
+sides AS (
+  SELECT m.event_id, w.window_minutes,
+         count(pr.post_id) FILTER (WHERE pr.side = 'before') AS posts_before,
+         count(pr.post_id) FILTER (WHERE pr.side = 'after') AS posts_after,
+         coalesce(sum(pr.v) FILTER (WHERE pr.side = 'before'), 0) AS v_before,
+         coalesce(sum(pr.v) FILTER (WHERE pr.side = 'after'), 0) AS v_after
+  FROM match_timeline m CROSS JOIN w
+  LEFT JOIN pairs pr ON pr.event_id = m.event_id AND pr.window_minutes = w.window_minutes
+  GROUP BY m.event_id, w.window_minutes),
+fig AS (
+  SELECT *,
+    CASE WHEN posts_before = 0 THEN (CASE WHEN posts_after > 0 THEN 1.0 ELSE 0.0 END)
+         ELSE (posts_after - posts_before)::DOUBLE / posts_before END AS vd,
+    CASE WHEN posts_before > 0 THEN v_before::DOUBLE / posts_before ELSE 0.0 END AS mb,
+    CASE WHEN posts_after > 0 THEN v_after::DOUBLE / posts_after ELSE 0.0 END AS ma
+  FROM sides),
+graded AS (
+  SELECT *, ma - mb AS sd,
+    CASE WHEN vd >= 0.5 AND abs(ma - mb) >= 0.4 THEN 'forte'
+         WHEN vd >= 0.2 OR abs(ma - mb) >= 0.25 THEN 'moyenne' ELSE 'faible' END AS grade
+  FROM fig)
+"""
+
+EVENT_REACTION_WINDOW_SWEEP_SQL = _SIDES_SQL + f"""
+SELECT event_id, CAST(window_minutes AS INTEGER) AS window_minutes, posts_before, posts_after,
+       {sql_parts.round3('vd')} AS volume_delta, {sql_parts.round3('sd')} AS sentiment_delta,
+       grade AS correlation_strength
+FROM graded
+"""
+
+
+def _short2(x: str) -> str:
+    """SQL: a mean rounded half to even at 2 places, in shortest decimal form."""
+    r = f"(CAST(round_even(({x}) * 100.0, 0) AS BIGINT))"
+    frac = f"rtrim(lpad(CAST(abs({r}) % 100 AS VARCHAR), 2, '0'), '0')"
+    return (f"((CASE WHEN ({x}) < 0 THEN '-' ELSE '' END) || CAST(abs({r}) // 100 AS VARCHAR)"
+            f" || '.' || (CASE WHEN {frac} = '' THEN '0' ELSE {frac} END))")
+
+
+EVENT_REACTION_REPORT_SQL = _SIDES_SQL + f""",
+topics AS (
+  SELECT event_id, side, topic_label, count(*) AS n FROM pairs
+  WHERE window_minutes = 15 AND topic_label IS NOT NULL GROUP BY ALL),
+dom AS (
+  SELECT event_id, side, topic_label FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id, side ORDER BY n DESC, topic_label) AS r
+    FROM topics) WHERE r = 1)
+SELECT m.match_id, m.event_id, m.event_time, m.event_minute, m.event_type,
+       m.description AS event_description, 15 AS window_minutes,
+       g.posts_before, g.posts_after,
+       {sql_parts.round3('g.vd')} AS volume_delta, {sql_parts.round3('g.mb')} AS sentiment_before,
+       {sql_parts.round3('g.ma')} AS sentiment_after, {sql_parts.round3('g.sd')} AS sentiment_delta,
+       coalesce(db.topic_label, 'aucun') AS dominant_topic_before,
+       coalesce(da.topic_label, 'aucun') AS dominant_topic_after,
+       g.grade AS correlation_strength,
+       'Après l''événement ''' || coalesce(m.event_type, 'nan') || ''' à la minute '
+         || coalesce(CAST(m.event_minute AS VARCHAR), 'nan') || ', le volume passe de '
+         || g.posts_before || ' à ' || g.posts_after
+         || ' posts dans une fenêtre de 15 minutes. L''indice de sentiment évolue de '
+         || (CASE WHEN g.posts_before > 0 THEN {_short2('g.mb')} ELSE '0' END) || ' à '
+         || (CASE WHEN g.posts_after > 0 THEN {_short2('g.ma')} ELSE '0' END)
+         || '. Le sujet dominant après l''événement est '''
+         || coalesce(da.topic_label, 'aucun') || '''.' AS explanation
+FROM match_timeline m
+JOIN graded g ON g.event_id = m.event_id AND g.window_minutes = 15
+LEFT JOIN dom db ON db.event_id = m.event_id AND db.side = 'before'
+LEFT JOIN dom da ON da.event_id = m.event_id AND da.side = 'after'
+"""
+
+EVENT_EXPLANATION_SQL = f"SELECT event_id, explanation FROM ({EVENT_REACTION_REPORT_SQL})"

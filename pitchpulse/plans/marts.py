@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pitchpulse.operators import dashboards, documents, marts
 from pitchpulse.operators.upserts import upsert_columns, upsert_replace
-from pitchpulse.plans import enrich
+from pitchpulse.plans import enrich, sql_parts
 from pitchpulse.session import run_dir
 from pitchpulse.sources.snapshots import VersionedTable
 from pitchpulse.sources.tables import read_table
@@ -199,3 +199,116 @@ def strength_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_impact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboards.event_impact_table(merged_correlations(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests.
+
+_HOURLY_DOCS = sql_parts.documents_with_hour()
+
+SENTIMENT_HOURLY_SQL = f"""
+WITH h AS ({_HOURLY_DOCS})
+SELECT hour_ts, match_id,
+       count(*) AS post_count,
+       count(*) FILTER (WHERE sentiment.label = 'positif') AS positive_count,
+       count(*) FILTER (WHERE sentiment.label = 'neutre') AS neutral_count,
+       count(*) FILTER (WHERE sentiment.label = 'négatif') AS negative_count,
+       {sql_parts.round3("sum(" + sql_parts.label_value("sentiment.label") + ")::DOUBLE / count(*)")}
+         AS avg_sentiment
+FROM h GROUP BY hour_ts, match_id
+"""
+
+SENTIMENT_TIMELINE_SQL = f"""
+WITH h AS ({_HOURLY_DOCS}),
+base AS (
+  SELECT hour_ts, match_id, count(*) AS total_posts,
+         {sql_parts.round3("sum(" + sql_parts.label_value("sentiment.label") + ")::DOUBLE / count(*)")}
+           AS sentiment_index
+  FROM h GROUP BY hour_ts, match_id),
+labels AS (
+  SELECT hour_ts, match_id, sentiment.label AS label, count(*) AS n
+  FROM h WHERE sentiment.label IS NOT NULL GROUP BY ALL),
+top AS (
+  SELECT hour_ts, match_id, label FROM (
+    SELECT *, row_number() OVER (PARTITION BY hour_ts, match_id ORDER BY n DESC, label) AS r
+    FROM labels) WHERE r = 1)
+SELECT b.hour_ts, b.match_id, b.sentiment_index, t.label AS dominant_sentiment, b.total_posts
+FROM base b LEFT JOIN top t ON b.hour_ts = t.hour_ts AND b.match_id = t.match_id
+"""
+
+TOPIC_HOURLY_SQL = f"""
+WITH h AS ({_HOURLY_DOCS})
+SELECT hour_ts, match_id, topic.label AS topic, count(*) AS occurrences
+FROM h WHERE topic.label IS NOT NULL AND topic.label <> ''
+GROUP BY hour_ts, match_id, topic.label
+"""
+
+KPI_TOTAL_POSTS_SQL = f"""
+SELECT coalesce(sum(total_posts), 0)::BIGINT AS total_posts FROM ({SENTIMENT_TIMELINE_SQL})
+"""
+
+KPI_AVG_SENTIMENT_SQL = f"""
+SELECT avg(sentiment_index) AS avg_sentiment FROM ({SENTIMENT_TIMELINE_SQL})
+"""
+
+SENTIMENT_EVOLUTION_SQL = f"""
+SELECT hour_ts, avg(sentiment_index) AS sentiment_index
+FROM ({SENTIMENT_TIMELINE_SQL}) GROUP BY hour_ts
+"""
+
+HOURLY_VOLUME_SQL = f"""
+SELECT hour_ts, sum(total_posts)::BIGINT AS total_posts
+FROM ({SENTIMENT_TIMELINE_SQL}) GROUP BY hour_ts
+"""
+
+ACTIVITY_PEAKS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY total_posts DESC, hour_ts) AS INTEGER) AS rank,
+         hour_ts, total_posts
+  FROM ({HOURLY_VOLUME_SQL})) WHERE rank <= 10
+"""
+
+TOPIC_LEADERBOARD_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, topic) AS INTEGER) AS rank,
+         topic, occurrences
+  FROM (SELECT topic, sum(occurrences)::BIGINT AS occurrences
+        FROM ({TOPIC_HOURLY_SQL}) GROUP BY topic)) WHERE rank <= 10
+"""
+
+UPSERT_SENTIMENT_HOURLY_SQL = f"""
+WITH new AS ({SENTIMENT_HOURLY_SQL})
+SELECT s.hour_ts AT TIME ZONE 'UTC' AS hour_ts, s.match_id, s.post_count, s.positive_count,
+       s.neutral_count, s.negative_count, s.avg_sentiment
+FROM hourly_store s
+WHERE NOT EXISTS (SELECT 1 FROM new n
+                  WHERE n.hour_ts = s.hour_ts AT TIME ZONE 'UTC' AND n.match_id = s.match_id)
+UNION ALL
+SELECT * FROM new
+"""
+
+SENTIMENT_BREAKDOWN_SQL = f"""
+SELECT coalesce(sum(positive_count), 0)::BIGINT AS positive,
+       coalesce(sum(neutral_count), 0)::BIGINT AS neutral,
+       coalesce(sum(negative_count), 0)::BIGINT AS negative
+FROM ({UPSERT_SENTIMENT_HOURLY_SQL})
+"""
+
+MATCH_SENTIMENT_SERIES_SQL = f"""
+SELECT hour_ts, match_id, avg_sentiment FROM ({UPSERT_SENTIMENT_HOURLY_SQL})
+"""
+
+COUNT_POSTS_SQL = "SELECT count(*) AS n FROM post_documents"
+
+POSTS_BY_MATCH_SQL = "SELECT * FROM post_documents WHERE match_id = 'aldoria_vs_brevland'"
+
+SEARCH_POSTS_SQL = f"""
+SELECT * FROM post_documents
+WHERE match_id = 'aldoria_vs_brevland' AND sentiment.label = 'négatif'
+  AND {sql_parts.iso_ts('created_at')} >= TIMESTAMP '2030-12-16 20:00:00'
+  AND {sql_parts.iso_ts('created_at')} < TIMESTAMP '2030-12-16 23:00:00'
+"""
+
+LANGUAGE_DISTRIBUTION_SQL = """
+SELECT language, count(*) AS posts FROM post_documents
+WHERE language IS NOT NULL GROUP BY language
+"""
