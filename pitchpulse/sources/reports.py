@@ -45,6 +45,6 @@ def write_texts(df: DataFrame, key_col: str, text_col: str, path: str) -> None:
 
 def read_texts(spark: SparkSession, path: str, key_col: str, text_col: str) -> DataFrame:
     """Read files written by ``write_texts``: one row per file, text unchanged."""
-    df = spark.read.option("wholetext", "true").text(path)
+    df = spark.read.text(path, wholetext=True)
     return df.select(F.col(key_col).cast("string").alias(key_col),
                      F.regexp_replace(F.col("value"), r"\n\z", "").alias(text_col))
