@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchpulse.functions.text import match_slug
-from pitchpulse.sources.tables import require_small
+from pitchpulse.sources.tables import require_small, row_count_at_most
+
+# Sheets up to this many rows are compiled into one generated expression;
+# longer ones are matched by folding over the sheet as an array value.
+MAX_COMPILED_EVENTS = 5_000
 
 EVENT_FIELDS = ["event_order", "match", "event_type", "team", "player"]
-_EVENT_TYPE = ("struct<event_order:int,player_key:string,type_key:string,team_key:string,"
-               "match:string,event_type:string,team:string,player:string>")
 
 
 def _event_array(clock: DataFrame) -> Column:
@@ -40,26 +42,81 @@ def first_match_event(posts: DataFrame, clock: DataFrame, text_col: str = "text_
     text and the event type, or its team is non-empty and a substring of the
     text.  The smallest ``event_order`` wins.  There are no word boundaries.
 
-    The events are folded in order with the text carried in the accumulator,
-    so the text is computed once per row and tests stop at the first hit.
+    A sheet of at most ``MAX_COMPILED_EVENTS`` rows is compiled into a
+    generated expression: one substring test per distinct name, then the
+    events in sheet order.  A longer sheet is folded as an array value.
+    """
+    if row_count_at_most(clock, MAX_COMPILED_EVENTS):
+        return _first_match_compiled(posts, clock, text_col, out_col)
+    return _first_match_folded(posts, clock, text_col, out_col)
+
+
+def _first_match_compiled(posts: DataFrame, clock: DataFrame, text_col: str,
+                          out_col: str) -> DataFrame:
+    # The sheet is small (checked by the caller): its rows become literals.
+    sheet = sorted(clock.select(*EVENT_FIELDS).distinct().collect(),
+                   key=lambda r: (r["event_order"], tuple(str(x) for x in r)))
+    keys: dict[str, str] = {}
+    for r in sheet:
+        for name in (r["player"], r["team"]):
+            if name:
+                keys.setdefault(name.lower(), f"_k{len(keys)}")
+    text = F.lower(F.coalesce(F.col(text_col), F.lit("")))
+    d = posts.withColumn("_text", text)
+    d = d.withColumns({"_goal": F.col("_text").contains("goal"),
+                       **{c: F.col("_text").contains(k) for k, c in keys.items()}})
+    event = None
+    for r in sheet:
+        tests = [F.col(keys[n.lower()]) for n in (r["player"], r["team"]) if n]
+        if "goal" in (r["event_type"] or "").lower():
+            tests.append(F.col("_goal"))
+        if not tests:
+            continue
+        cond = tests[0]
+        for t in tests[1:]:
+            cond = cond | t
+        value = F.struct(F.lit(r["event_order"]).cast("int").alias("event_order"),
+                         *[F.lit(r[c]).cast("string").alias(c) for c in EVENT_FIELDS[1:]])
+        event = F.when(cond, value) if event is None else event.when(cond, value)
+    if event is None:
+        event = F.lit(None).cast("struct<event_order:int,match:string,event_type:string,"
+                                 "team:string,player:string>")
+    return d.withColumn(out_col, event).drop("_text", "_goal", *keys.values())
+
+
+def _first_match_folded(posts: DataFrame, clock: DataFrame, text_col: str = "text_clean",
+                      out_col: str = "event") -> DataFrame:
+    """Add ``out_col``: struct of the first matching sheet event, or null.
+
+    With text and event fields lower-cased, an event matches when its player
+    is non-empty and a substring of the text, or ``goal`` occurs in both the
+    text and the event type, or its team is non-empty and a substring of the
+    text.  The smallest ``event_order`` wins.  There are no word boundaries.
+
+    The sheet is one array value; the text is bound once as a lambda
+    variable (so it is computed once per row even where the optimizer
+    inlines it), each event is tested to a boolean, and the first true
+    position picks the event.
     """
     text = F.lower(F.coalesce(F.col(text_col), F.lit("")))
-    start = F.struct(text.alias("t"), text.contains("goal").alias("g"),
-                     F.lit(None).cast(_EVENT_TYPE).alias("hit"))
-
-    def step(acc: Column, e: Column) -> Column:
-        t = acc["t"]
-        player = (F.length(e["player_key"]) > 0) & t.contains(e["player_key"])
-        goal = acc["g"] & e["type_key"].contains("goal")
-        team = (F.length(e["team_key"]) > 0) & t.contains(e["team_key"])
-        found = acc["hit"].isNull() & (player | goal | team)
-        return F.struct(t.alias("t"), acc["g"].alias("g"),
-                        F.when(found, e).otherwise(acc["hit"]).alias("hit"))
+    events = F.col("_events")
+
+    def first_hit(x: Column) -> Column:
+        t, goal_in_text = x["t"], x["g"]
+
+        def matches(e: Column) -> Column:
+            player = (F.length(e["player_key"]) > 0) & t.contains(e["player_key"])
+            goal = goal_in_text & e["type_key"].contains("goal")
+            team = (F.length(e["team_key"]) > 0) & t.contains(e["team_key"])
+            return player | goal | team
+
+        return F.array_position(F.transform(events, matches), True)
 
+    bound = F.array(F.struct(text.alias("t"), text.contains("goal").alias("g")))
+    position = F.get(F.transform(bound, first_hit), 0)
     d = posts.withColumn("_events", _event_array(clock))
-    hit = F.aggregate(F.col("_events"), start, step)["hit"]
-    return (d.withColumn("_hit", hit)
-            .withColumn(out_col, F.when(F.col("_hit").isNotNull(), F.struct(
+    d = d.withColumn("_hit", F.get(events, (position - 1).cast("int")))
+    return (d.withColumn(out_col, F.when(F.col("_hit").isNotNull(), F.struct(
                 *[F.col("_hit")[c].alias(c) for c in EVENT_FIELDS])))
             .drop("_events", "_hit"))
 

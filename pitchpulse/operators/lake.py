@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pitchpulse.functions.labels import language_group
 from pitchpulse.functions.text import clean_text, long_enough, parse_iso_timestamp
 from pitchpulse.operators.event_tagging import first_match_event
-from pitchpulse.operators.language import stopword_language
+from pitchpulse.operators.language import with_stopword_language
 from pitchpulse.operators.lexicon import lexicon_sentiment
 from pitchpulse.sources.messages import RAW_COLUMNS, RAW_HEADERS
 
@@ -74,19 +74,20 @@ def run_timestamp(run_ts) -> Column:
 
 
 def nlp_posts(silver: DataFrame, lexicon: DataFrame, run_ts=None,
-              language: Column | None = None, topic: Column | None = None) -> DataFrame:
+              detect_language=None, topic: Column | None = None) -> DataFrame:
     """Language, lexicon sentiment and a placeholder topic for silver posts.
 
-    ``language`` defaults to the training-free function-word detector;
-    ``topic`` defaults to ``unknown``.  Likes default to 0.
+    ``detect_language`` maps a DataFrame to one with a ``language`` column;
+    it defaults to the training-free function-word detector.  ``topic``
+    defaults to ``unknown``.  Likes default to 0.
     """
-    lang = language if language is not None else stopword_language(F.col("text_clean"))
-    scored = lexicon_sentiment(silver, lexicon)
+    detect = detect_language or with_stopword_language
+    scored = detect(lexicon_sentiment(silver, lexicon))
     return scored.select(
         "post_id", "created_at", "source",
         F.coalesce(F.col("number_of_likes"), F.lit(0)).cast("bigint").alias("number_of_likes"),
         "text_clean",
-        F.coalesce(lang, F.lit(UNKNOWN)).alias("language"),
+        F.coalesce(F.col("language"), F.lit(UNKNOWN)).alias("language"),
         (topic if topic is not None else F.lit(UNKNOWN)).alias("topic"),
         "sentiment_label", "sentiment_score",
         run_timestamp(run_ts).alias("processed_at"),
@@ -119,15 +120,16 @@ def gold_posts(posts: DataFrame, clock: DataFrame) -> DataFrame:
 
 
 def lake_to_enrich_silver(silver: DataFrame, clock: DataFrame, default_match: str | None = None,
-                          language: Column | None = None) -> DataFrame:
+                          detect_language=None) -> DataFrame:
     """Give lake silver rows the columns enrichment requires.
 
     ``silver`` holds every cleaned row, short ones included.  The match is
     that of the first matching sheet event, else ``default_match``; validity
     is the five-character rule.
     """
-    lang = language if language is not None else stopword_language(F.col("text_clean"))
-    tagged = first_match_event(silver, clock, "text_clean", "_ev")
+    detect = detect_language or with_stopword_language
+    tagged = detect(first_match_event(silver, clock, "text_clean", "_ev"), "text_clean", "_lang")
+    lang = F.col("_lang")
     return tagged.select(
         F.col("post_id").cast("string").alias("post_id"),
         "source", "created_at",

@@ -6,7 +6,7 @@ Two detectors, both scoring each row on its own (no shuffle of posts):
   known languages (multinomial naive Bayes over hashed trigrams and words,
   after Cavnar and Trenkle's n-gram idea).  Training is one distributed pass;
   the fitted model is a small matrix shipped to every task.
-* ``stopword_language`` needs no training: it counts common function words
+* ``with_stopword_language`` needs no training: it counts common function words
   of each language and keeps the best, or ``unknown`` when none occurs.
 
 A text that is null, blank or has no letter gives no evidence: ``unknown``.
@@ -14,6 +14,7 @@ A text that is null, blank or has no letter gives no evidence: ``unknown``.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchpulse.functions.labels import language_group
-from pitchpulse.functions.text import has_text, split_tokens
+from pitchpulse.functions.text import WHITESPACE, has_text
 
 # Unicode white space for SQL regex literals (backslashes doubled).
 _SQL_WHITESPACE = r"\\t-\\r\\x1c-\\x1f\\x85\\p{Z}"
@@ -54,25 +55,38 @@ def has_evidence(text: Column) -> Column:
     return has_text(text) & text.rlike(_LETTER)
 
 
-def stopword_language(text: Column, stopwords: dict[str, list[str]] = STOPWORDS) -> Column:
-    """Language whose function words occur most often; ``unknown`` if none.
+def stopword_counts(text: Column, stopwords: dict[str, list[str]] = STOPWORDS) -> Column:
+    """Per language, how many tokens of the text are its function words.
 
-    One pass over the tokens counts every language's words; ties go to the
-    language listed first.
+    Each language's words are counted with one regular expression matching
+    whole white-space-separated tokens, so the work is code-generated.
     """
-    langs = list(stopwords)
-    vocab = {lang: F.array(*[F.lit(w) for w in words]) for lang, words in stopwords.items()}
-    start = F.struct(*[F.lit(0).alias(lang) for lang in langs])
+    low = F.lower(F.coalesce(text, F.lit("")))
+
+    def count(words: list[str]) -> Column:
+        pattern = (rf"(?<![^{WHITESPACE}])(?:{'|'.join(re.escape(w) for w in words)})"
+                   rf"(?![^{WHITESPACE}])")
+        return F.size(F.regexp_extract_all(low, F.lit(pattern), 0))
+
+    return F.array(*[count(words) for words in stopwords.values()])
 
-    def step(acc: Column, t: Column) -> Column:
-        return F.struct(*[(acc[lang] + F.when(F.array_contains(vocab[lang], t), 1)
-                           .otherwise(0)).alias(lang) for lang in langs])
 
-    counts = F.aggregate(split_tokens(text), start, step)
-    # The best language: the greatest (count, -position) pair.
-    best = F.greatest(*[F.struct(counts[lang].alias("n"), F.lit(-i).alias("p"),
+def with_stopword_language(df: DataFrame, text_col: str = "text_clean",
+                           out_col: str = "language",
+                           stopwords: dict[str, list[str]] = STOPWORDS) -> DataFrame:
+    """Add the language whose function words occur most often, or ``unknown``.
+
+    Ties go to the language listed first.  The counts are computed once in
+    their own column before the best language is picked.
+    """
+    langs = list(stopwords)
+    d = df.withColumn("_sw", stopword_counts(F.col(text_col), stopwords))
+    best = F.greatest(*[F.struct(F.get(F.col("_sw"), i).alias("n"), F.lit(-i).alias("p"),
                                  F.lit(lang).alias("lang")) for i, lang in enumerate(langs)])
-    return F.when(has_evidence(text) & (best["n"] > 0), best["lang"]).otherwise(F.lit(UNKNOWN))
+    d = d.withColumn("_best", best)
+    found = has_evidence(F.col(text_col)) & (F.col("_best.n") > 0)
+    return (d.withColumn(out_col, F.when(found, F.col("_best.lang")).otherwise(F.lit(UNKNOWN)))
+            .drop("_sw", "_best"))
 
 
 def language_features(text_col: str, num_features: int) -> list:

@@ -50,3 +50,28 @@ def test_match_dimensions(spark):
     assert (rows[1]["home_team"], rows[1]["away_team"]) == ("Arland", "Borvia")
     assert match_rows(clock).count() == 2
     assert orphan_events(match_event_rows(clock), match_rows(clock)).count() == 0
+
+
+def brute_force_first_event(text, sheet):
+    t = (text or "").lower()
+    for r in sorted(sheet, key=lambda r: r["event_order"]):
+        player, team = (r["player"] or "").lower(), (r["team"] or "").lower()
+        if (player and player in t) or ("goal" in t and "goal" in (r["event_type"] or "").lower()) \
+                or (team and team in t):
+            return r["event_order"]
+    return None
+
+
+def test_compiled_and_folded_tagging_agree_with_brute_force(spark, odd):
+    from pitchpulse.operators import event_tagging as et
+
+    silver = spark.read.parquet(f"{odd}/silver_posts.parquet").select("post_id", "text_clean")
+    clock = spark.read.parquet(f"{odd}/match_clock.parquet")
+    sheet = clock.collect()
+    compiled = et._first_match_compiled(silver, clock, "text_clean", "ev")
+    folded = et._first_match_folded(silver, clock, "text_clean", "ev")
+    a = compiled.select("post_id", "text_clean", "ev.event_order").collect()
+    b = folded.select("post_id", "text_clean", "ev.event_order").collect()
+    assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+    for r in a:
+        assert r["event_order"] == brute_force_first_event(r["text_clean"], sheet)
