@@ -239,6 +239,19 @@ def event_reaction_window_sweep(spark: SparkSession, tables_dir: str,
                                     _read(spark, tables_dir, "match_timeline"), widths)
 
 
+def match_reaction_summary(spark: SparkSession, tables_dir: str, minutes: int = 15) -> DataFrame:
+    """Per match: events by reaction strength and the mean volume and sentiment change."""
+    report = reaction_report(spark, tables_dir, minutes)
+    grade = F.col("correlation_strength")
+    return (report.filter(F.col("match_id").isNotNull()).groupBy("match_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(grade == reactions.STRONG).alias("strong_events"),
+        F.count_if(grade == reactions.MEDIUM).alias("medium_events"),
+        F.count_if(grade == reactions.WEAK).alias("weak_events"),
+        F.avg("volume_delta").alias("mean_volume_delta"),
+        F.avg("sentiment_delta").alias("mean_sentiment_delta")))
+
+
 def export_reports(spark: SparkSession, tables_dir: str, run_ts=None,
                    out_dir: str | None = None) -> DataFrame:
     """Write the event report and the summaries; return the report as read back."""

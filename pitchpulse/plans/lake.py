@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pitchpulse.functions.labels import to_french_label
 from pitchpulse.functions.rules import keyword_topic
+from pitchpulse.functions.text import hour_floor
 from pitchpulse.operators import dashboards
 from pitchpulse.operators import event_tagging
 from pitchpulse.operators import lake as ops
@@ -212,36 +213,57 @@ def normalize_sentiment_labels(spark: SparkSession, tables_dir: str, run_ts=None
                        to_french_label(F.col("sentiment_label")).alias("label_fr"))
 
 
+# Dashboard queries read the written gold table, as a dashboard would: the
+# write cuts the lineage, so their filters reach the Parquet scan instead of
+# re-running the tagging expressions.
+
 def sentiment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboards.sentiment_distribution(gold_from_raw(spark, tables_dir))
+    return dashboards.sentiment_distribution(lake_raw_to_gold(spark, tables_dir))
 
 
 def sentiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboards.sentiment_summary(gold_from_raw(spark, tables_dir))
+    return dashboards.sentiment_summary(lake_raw_to_gold(spark, tables_dir))
 
 
 def player_popularity(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    return dashboards.player_popularity(gold_from_raw(spark, tables_dir), k)
+    return dashboards.player_popularity(lake_raw_to_gold(spark, tables_dir), k)
 
 
 def match_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboards.match_engagement(gold_from_raw(spark, tables_dir))
+    return dashboards.match_engagement(lake_raw_to_gold(spark, tables_dir))
 
 
 def event_type_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboards.event_type_sentiment(gold_from_raw(spark, tables_dir))
+    return dashboards.event_type_sentiment(lake_raw_to_gold(spark, tables_dir))
 
 
 def topic_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboards.topic_distribution(gold_from_raw(spark, tables_dir))
+    return dashboards.topic_distribution(lake_raw_to_gold(spark, tables_dir))
 
 
 def team_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboards.team_summary(gold_from_raw(spark, tables_dir))
+    return dashboards.team_summary(lake_raw_to_gold(spark, tables_dir))
 
 
 def match_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboards.match_summary(gold_from_raw(spark, tables_dir))
+    return dashboards.match_summary(lake_raw_to_gold(spark, tables_dir))
+
+
+def gold_sentiment_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour and tagged match name: gold posts, lexicon labels and mean score.
+
+    Lets the lake's lexicon sentiment be read next to the marts' model
+    sentiment; posts without a parseable time or a tagged match are left out.
+    """
+    gold = lake_raw_to_gold(spark, tables_dir)
+    label = F.col("sentiment_label")
+    return (gold.filter(F.col("created_at").isNotNull() & F.col("match_name").isNotNull())
+            .groupBy(hour_floor(F.col("created_at")).alias("hour_ts"), "match_name")
+            .agg(F.count(F.lit(1)).alias("posts"),
+                 F.count_if(label == "positive").alias("positive_posts"),
+                 F.count_if(label == "neutral").alias("neutral_posts"),
+                 F.count_if(label == "negative").alias("negative_posts"),
+                 F.avg("sentiment_score").alias("avg_sentiment_score")))
 
 
 def match_event_dimensions(spark: SparkSession, tables_dir: str,
