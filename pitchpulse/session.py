@@ -51,8 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_id() -> str:
-    """A sortable, unique id: UTC ``yyyyMMdd_HHmmss`` plus a random suffix."""
-    now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
+    """A time-sortable, unique id: UTC ``yyyyMMdd_HHmmss_ffffff`` plus a random suffix."""
+    now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d_%H%M%S_%f")
     return f"{now}_{uuid.uuid4().hex[:8]}"
 
 

@@ -11,6 +11,8 @@ Listing folders touches only file metadata on the driver, never rows.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchpulse.session import run_id
@@ -48,8 +50,8 @@ def write_snapshot(df: DataFrame, root: str, fmt: str = "parquet",
                    options: dict[str, str] | None = None) -> str:
     """Write ``df`` as a new committed folder under ``root``; returns its id.
 
-    The default id is ``yyyyMMdd_HHmmss`` in UTC plus a random suffix, so ids
-    sort by time.  The folder is written even when ``df`` is empty.
+    The default id is the UTC time to the microsecond plus a random suffix,
+    so ids sort by time.  The folder is written even when ``df`` is empty.
     """
     sid = snapshot_id or run_id()
     (df.write.mode("overwrite").format(fmt).options(**(options or {}))
@@ -97,5 +99,11 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(f"{self.root}/{self.KEY}={vid}")
 
+    def next_id(self) -> str:
+        """A 20-digit id above every existing one, from the clock in nanoseconds."""
+        current = self.current_id()
+        floor = int(current) + 1 if current and current.isdigit() else 0
+        return f"{max(time.time_ns(), floor):020d}"
+
     def replace(self, df: DataFrame, version: str | None = None) -> str:
-        return write_snapshot(df, self.root, "parquet", version, self.KEY)
+        return write_snapshot(df, self.root, "parquet", version or self.next_id(), self.KEY)
