@@ -21,6 +21,7 @@ from pitchpulse.operators import event_tagging
 from pitchpulse.operators import lake as ops
 from pitchpulse.operators.lexicon import lexicon_sentiment as score_lexicon
 from pitchpulse.operators.lexicon import polarity_sentiment as score_polarity
+from pitchpulse.plans import sql_parts
 from pitchpulse.session import run_dir
 from pitchpulse.sources.messages import decode_messages, publish_messages, raw_to_messages
 from pitchpulse.sources.snapshots import VersionedTable, read_latest, write_snapshot
@@ -289,3 +290,116 @@ def event_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Window.orderBy(F.asc("match_id"), F.asc_nulls_last("minute"), F.asc("event_order"))
     return rows.select(F.row_number().over(w).cast("bigint").alias("position"),
                        "event_order", "match_id", "minute", "event_type", "team", "player")
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests.
+
+RAW_TO_SILVER_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_index AS BIGINT) AS post_id, date_created AS created_at,
+         source_of_tweet AS source, CAST(number_of_likes AS BIGINT) AS number_of_likes,
+         tweet AS text_raw, {sql_parts.clean_text('tweet')} AS text_clean
+  FROM raw_tweets)
+WHERE length(text_clean) >= 5
+"""
+
+FIRST_MATCH_EVENT_JOIN_SQL = """
+WITH p AS (SELECT row_number() OVER () AS rid, post_id, text_clean,
+                  lower(coalesce(text_clean, '')) AS t FROM silver_posts),
+hit AS (
+  SELECT p.rid, min(c.event_order) AS event_order
+  FROM p JOIN match_clock c
+    ON (coalesce(c.player, '') <> '' AND contains(p.t, lower(c.player)))
+    OR (contains(p.t, 'goal') AND contains(lower(c.event_type), 'goal'))
+    OR (coalesce(c.team, '') <> '' AND contains(p.t, lower(c.team)))
+  GROUP BY p.rid),
+ev AS (SELECT DISTINCT event_order, match, event_type, team, player FROM match_clock)
+SELECT p.post_id, p.text_clean, CAST(h.event_order AS INTEGER) AS event_order,
+       ev.match, ev.event_type, ev.team, ev.player
+FROM p LEFT JOIN hit h ON h.rid = p.rid LEFT JOIN ev ON ev.event_order = h.event_order
+"""
+
+MATCH_EVENT_DIMENSIONS_SQL = r"""
+SELECT CAST(event_order AS INTEGER) AS event_order,
+       trim(regexp_replace(lower(match), '[^a-z0-9]+', '_', 'g'), '_') AS match_id,
+       CASE WHEN strpos(match, ' vs ') > 0 THEN substr(match, 1, strpos(match, ' vs ') - 1) END
+         AS home_team,
+       CASE WHEN strpos(match, ' vs ') > 0 THEN substr(match, strpos(match, ' vs ') + 4) END
+         AS away_team,
+       CASE WHEN regexp_matches(event_time, '^00:\d+$')
+            THEN try_cast(substr(event_time, 4) AS INTEGER) END AS minute,
+       event_type, team, player
+FROM match_clock
+"""
+
+EVENT_TIMELINE_SQL = f"""
+SELECT row_number() OVER (ORDER BY match_id, minute NULLS LAST, event_order) AS position,
+       event_order, match_id, minute, event_type, team, player
+FROM ({MATCH_EVENT_DIMENSIONS_SQL})
+"""
+
+# Tokens with their position, lexicon kind and weight, and the kinds of the
+# tokens before them.
+_LEXICON_TOKENS_SQL = f"""
+WITH p AS (
+  SELECT row_number() OVER () AS rid, post_id, text_clean,
+         list_filter(regexp_split_to_array(lower(coalesce(text_clean, '')), '{sql_parts.SQL_WS}+'),
+                     lambda x: x <> '') AS toks
+  FROM silver_posts),
+t AS (SELECT rid, unnest(toks) AS tok, generate_subscripts(toks, 1) AS i FROM p),
+k AS (
+  SELECT t.rid, t.i, l.kind, l.weight,
+         lag(l.kind, 1) OVER w AS k1, lag(l.weight, 1) OVER w AS w1,
+         lag(l.kind, 2) OVER w AS k2, lag(l.kind, 3) OVER w AS k3
+  FROM t LEFT JOIN sentiment_lexicon l ON l.term = t.tok
+  WINDOW w AS (PARTITION BY t.rid ORDER BY t.i))
+"""
+
+LEXICON_SENTIMENT_SQL = _LEXICON_TOKENS_SQL + """,
+v AS (
+  SELECT rid, sum((weight + CASE WHEN k1 = 'booster' THEN w1 * sign(weight) ELSE 0 END)
+                  * CASE WHEN 'negator' IN (k1, k2, k3) THEN -0.74 ELSE 1 END) AS s
+  FROM k WHERE kind = 'valence' GROUP BY rid),
+scored AS (
+  SELECT p.post_id, p.text_clean, coalesce(v.s, 0) / sqrt(coalesce(v.s, 0) ^ 2 + 15)
+           AS sentiment_score
+  FROM p LEFT JOIN v ON v.rid = p.rid)
+SELECT post_id, text_clean, sentiment_score,
+       CASE WHEN sentiment_score >= 0.05 THEN 'positive'
+            WHEN sentiment_score <= -0.05 THEN 'negative' ELSE 'neutral' END AS sentiment_label
+FROM scored
+"""
+
+_POLARITY_SQL = _LEXICON_TOKENS_SQL + """,
+v AS (SELECT rid, sum(CAST(round(weight * 10000) AS BIGINT))::DOUBLE / count(*) / 40000.0
+             AS polarity
+      FROM k WHERE kind = 'valence' GROUP BY rid),
+scored AS (
+  SELECT p.post_id, p.text_clean, coalesce(v.polarity, 0.0) AS polarity
+  FROM p LEFT JOIN v ON v.rid = p.rid),
+labelled AS (
+  SELECT *, CASE WHEN polarity > 0.1 THEN 'positive' WHEN polarity < -0.1 THEN 'negative'
+                 ELSE 'neutral' END AS sentiment_label
+  FROM scored)
+"""
+
+POLARITY_SENTIMENT_SQL = _POLARITY_SQL + """
+SELECT post_id, text_clean, polarity, sentiment_label FROM labelled
+"""
+
+ANNOTATE_POSTS_SQL = _POLARITY_SQL + """
+SELECT post_id, text_clean, sentiment_label AS sentiment,
+  CASE
+    WHEN contains(lower(coalesce(text_clean, '')), 'goal')
+      OR contains(lower(coalesce(text_clean, '')), 'score')
+      OR contains(lower(coalesce(text_clean, '')), 'penalty')
+      OR contains(lower(coalesce(text_clean, '')), 'striker') THEN 'match_action'
+    WHEN contains(lower(coalesce(text_clean, '')), 'referee')
+      OR contains(lower(coalesce(text_clean, '')), 'var')
+      OR contains(lower(coalesce(text_clean, '')), 'offside') THEN 'officiating'
+    WHEN contains(lower(coalesce(text_clean, '')), 'coach')
+      OR contains(lower(coalesce(text_clean, '')), 'manager')
+      OR contains(lower(coalesce(text_clean, '')), 'tactics') THEN 'tactics'
+    ELSE 'general' END AS topic
+FROM labelled
+"""

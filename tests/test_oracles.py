@@ -2,7 +2,7 @@
 
 import pytest
 
-from pitchpulse.plans import enrich, marts
+from pitchpulse.plans import enrich, lake, marts
 from tests.compare import assert_same
 from tests.conftest import duck
 
@@ -41,3 +41,21 @@ CASES = [
 def test_query_matches_reference_sql(spark, request, which, query, sql):
     tables = request.getfixturevalue(which)
     assert_same(query(spark, tables), duck(tables), sql)
+
+
+LAKE_CASES = [
+    (lake.raw_to_silver, lake.RAW_TO_SILVER_SQL),
+    (lake.first_match_event_join, lake.FIRST_MATCH_EVENT_JOIN_SQL),
+    (lake.match_event_dimensions, lake.MATCH_EVENT_DIMENSIONS_SQL),
+    (lake.event_timeline, lake.EVENT_TIMELINE_SQL),
+    (lake.lexicon_sentiment, lake.LEXICON_SENTIMENT_SQL),
+    (lake.polarity_sentiment, lake.POLARITY_SENTIMENT_SQL),
+    (lake.annotate_posts, lake.ANNOTATE_POSTS_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("query,sql", LAKE_CASES, ids=[q.__name__ for q, _ in LAKE_CASES])
+def test_lake_query_matches_reference_sql(spark, request, which, query, sql):
+    tables = request.getfixturevalue(which)
+    assert_same(query(spark, tables), duck(tables), sql)
