@@ -101,7 +101,7 @@ def enrich_sentiment_run(spark: SparkSession, tables_dir: str, run_ts=None,
     elif gate == "input":
         gate_input(quality.prepare_enrich_input(silver, run_ts))
     scored = score_sentiment(spark, tables_dir, run_ts)
-    scored.write.mode("overwrite").parquet(f"{out}/posts_with_sentiment")
+    scored.write.mode("errorifexists").parquet(f"{out}/posts_with_sentiment")
     return spark.read.parquet(f"{out}/posts_with_sentiment")
 
 
@@ -151,7 +151,7 @@ def enrich_topic_run(spark: SparkSession, tables_dir: str, run_ts=None,
     out = out_dir or run_dir(spark, "enrich_topic_run")
     scored = enrich_sentiment_run(spark, tables_dir, run_ts, f"{out}/sentiment")
     enriched = overlay_topics(scored, seed=seed)
-    enriched.write.mode("overwrite").parquet(f"{out}/enriched_posts")
+    enriched.write.mode("errorifexists").parquet(f"{out}/enriched_posts")
     written = spark.read.parquet(f"{out}/enriched_posts")
     write_csv(top_topics_of(written), f"{out}/top_topics", single_file=True)
     return written.select("post_id", "text_clean", "sentiment_label", *TOPIC_COLUMNS)

@@ -76,7 +76,7 @@ def load_enriched_documents(spark: SparkSession, tables_dir: str, on_duplicate:
                                                      on_duplicate)
     written = _replace(spark, collection, f"{out}/posts")
     skipped.agg(F.count(F.lit(1)).alias("skipped_repeated_ids")).write.mode(
-        "overwrite").json(f"{out}/load_counters")
+        "errorifexists").json(f"{out}/load_counters")
     return written
 
 

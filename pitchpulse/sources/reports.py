@@ -24,9 +24,12 @@ CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``df`` as headered UTF-8 CSV under ``path`` (replacing it)."""
+    """Write ``df`` as headered UTF-8 CSV under ``path``, which must not exist.
+
+    ``single_file`` is for small reports (a summary per match), never posts.
+    """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -40,7 +43,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def write_texts(df: DataFrame, key_col: str, text_col: str, path: str) -> None:
     """Write each row's text as its own UTF-8 file under ``<path>/<key_col>=<key>/``."""
     (df.select(key_col, text_col).repartition(key_col)
-     .write.mode("overwrite").partitionBy(key_col).text(path))
+     .write.mode("errorifexists").partitionBy(key_col).text(path))
 
 
 def read_texts(spark: SparkSession, path: str, key_col: str, text_col: str) -> DataFrame:

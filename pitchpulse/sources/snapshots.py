@@ -47,14 +47,17 @@ def latest_committed(spark: SparkSession, root: str, key: str = "snapshot_id",
 
 def write_snapshot(df: DataFrame, root: str, fmt: str = "parquet",
                    snapshot_id: str | None = None, key: str = "snapshot_id",
-                   options: dict[str, str] | None = None) -> str:
+                   options: dict[str, str] | None = None, rewrite: bool = False) -> str:
     """Write ``df`` as a new committed folder under ``root``; returns its id.
 
     The default id is the UTC time to the microsecond plus a random suffix,
     so ids sort by time.  The folder is written even when ``df`` is empty.
+    An existing folder is an error unless ``rewrite`` is set, which a job
+    replaying its own version (a streaming batch) uses.
     """
     sid = snapshot_id or run_id()
-    (df.write.mode("overwrite").format(fmt).options(**(options or {}))
+    mode = "overwrite" if rewrite else "errorifexists"
+    (df.write.mode(mode).format(fmt).options(**(options or {}))
      .save(f"{root.rstrip('/')}/{key}={sid}"))
     return sid
 
@@ -105,5 +108,7 @@ class VersionedTable:
         floor = int(current) + 1 if current and current.isdigit() else 0
         return f"{max(time.time_ns(), floor):020d}"
 
-    def replace(self, df: DataFrame, version: str | None = None) -> str:
-        return write_snapshot(df, self.root, "parquet", version or self.next_id(), self.KEY)
+    def replace(self, df: DataFrame, version: str | None = None, rewrite: bool = False) -> str:
+        """Write ``df`` as a new version (or rewrite ``version`` when replaying it)."""
+        return write_snapshot(df, self.root, "parquet", version or self.next_id(), self.KEY,
+                              rewrite=rewrite)
