@@ -34,3 +34,15 @@ def require_small(df: DataFrame, what: str, limit: int = MAX_BROADCAST_ROWS) ->
     """Refuse to ship ``df`` to every task unless it has at most ``limit`` rows."""
     if not row_count_at_most(df, limit):
         raise ValueError(f"{what} has more than {limit} rows; it cannot be shipped to every task")
+
+
+def run_sql(spark: SparkSession, query: str, tables: dict[str, DataFrame],
+            args: dict | None = None) -> DataFrame:
+    """Run parameterised SQL over named DataFrames.
+
+    Each DataFrame is registered as a temporary view under its name, and
+    ``args`` binds ``:name`` markers, so values never enter the SQL text.
+    """
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query, args=args or {})
