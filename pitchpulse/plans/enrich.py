@@ -471,7 +471,8 @@ dom AS (
   SELECT event_id, side, topic_label FROM (
     SELECT *, row_number() OVER (PARTITION BY event_id, side ORDER BY n DESC, topic_label) AS r
     FROM topics) WHERE r = 1)
-SELECT m.match_id, m.event_id, m.event_time, m.event_minute, m.event_type,
+SELECT m.match_id, m.event_id, m.event_time AT TIME ZONE 'UTC' AS event_time, m.event_minute,
+       m.event_type,
        m.description AS event_description, 15 AS window_minutes,
        g.posts_before, g.posts_after,
        {sql_parts.round3('g.vd')} AS volume_delta, {sql_parts.round3('g.mb')} AS sentiment_before,

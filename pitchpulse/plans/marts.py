@@ -299,10 +299,13 @@ SELECT hour_ts, match_id, avg_sentiment FROM ({UPSERT_SENTIMENT_HOURLY_SQL})
 
 COUNT_POSTS_SQL = "SELECT count(*) AS n FROM post_documents"
 
-POSTS_BY_MATCH_SQL = "SELECT * FROM post_documents WHERE match_id = 'aldoria_vs_brevland'"
+POSTS_BY_MATCH_SQL = """
+SELECT * REPLACE (processed_at AT TIME ZONE 'UTC' AS processed_at)
+FROM post_documents WHERE match_id = 'aldoria_vs_brevland'
+"""
 
 SEARCH_POSTS_SQL = f"""
-SELECT * FROM post_documents
+SELECT * REPLACE (processed_at AT TIME ZONE 'UTC' AS processed_at) FROM post_documents
 WHERE match_id = 'aldoria_vs_brevland' AND sentiment.label = 'négatif'
   AND {sql_parts.iso_ts('created_at')} >= TIMESTAMP '2030-12-16 20:00:00'
   AND {sql_parts.iso_ts('created_at')} < TIMESTAMP '2030-12-16 23:00:00'
