@@ -34,33 +34,44 @@ def normalize_raw_columns(raw: DataFrame) -> DataFrame:
     return raw.withColumnsRenamed(renames) if renames else raw
 
 
+def cleaned_long_enough(text: Column) -> Column:
+    """Generator column: the cleaned text, or no row when it is too short.
+
+    Used with ``select``/``withColumn`` it keeps a row only when its cleaned
+    text has at least five characters.  The text is cleaned once, into a
+    one-element array that is filtered and exploded; filtering on a derived
+    column instead would be pushed below the projection and clean twice.
+    """
+    return F.explode(F.filter(F.array(clean_text(text)), lambda t: long_enough(t)))
+
+
 def raw_to_silver(raw: DataFrame, keep_short: bool = False) -> DataFrame:
     """Rename raw columns, clean the text, and drop texts under 5 characters."""
     r = normalize_raw_columns(raw)
-    silver = r.select(
+    text = clean_text(F.col("tweet")) if keep_short else cleaned_long_enough(F.col("tweet"))
+    return r.select(
         F.col("row_index").cast("bigint").alias("post_id"),
         F.col("date_created").alias("created_at"),
         F.col("source_of_tweet").alias("source"),
         F.col("number_of_likes").cast("bigint").alias("number_of_likes"),
         F.col("tweet").alias("text_raw"),
-        clean_text(F.col("tweet")).alias("text_clean"),
+        text.alias("text_clean"),
     )
-    return silver if keep_short else silver.filter(long_enough("text_clean"))
 
 
 def decoded_to_silver(decoded: DataFrame) -> DataFrame:
     """Silver rows from decoded messages that are JSON objects."""
     return (decoded.filter(F.col("is_object"))
-            .withColumn("text_clean", clean_text(F.col("text_raw")))
-            .filter(long_enough("text_clean"))
+            .withColumn("text_clean", cleaned_long_enough(F.col("text_raw")))
             .select(*SILVER_COLUMNS))
 
 
 def cleaning_counters(decoded: DataFrame) -> DataFrame:
     """One row: messages read, quarantined, skipped as short and saved."""
-    short = F.col("is_object") & ~long_enough(clean_text(F.col("text_raw")))
-    saved = F.col("is_object") & long_enough(clean_text(F.col("text_raw")))
-    return decoded.agg(
+    d = decoded.withColumn("_long", long_enough(clean_text(F.col("text_raw"))))
+    short = F.col("is_object") & ~F.col("_long")
+    saved = F.col("is_object") & F.col("_long")
+    return d.agg(
         F.count(F.lit(1)).alias("messages_read"),
         F.count_if(~F.col("is_object")).alias("quarantined"),
         F.count_if(short).alias("skipped_short"),
