@@ -8,6 +8,7 @@ lower-cased text.  There are no word boundaries, so ``var`` matches inside
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from typing import Any
@@ -15,6 +16,8 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pitchpulse.functions.text import WORD
+
 RULE_TOPIC_METHOD = "rule_based_fallback"
 
 # Nine-class topic rules: (topic id, label, keywords), in priority order.
@@ -42,17 +45,26 @@ KEYWORD_TOPIC_DEFAULT = "general"
 
 
 def first_matching_rule(
-    text: Column, rules: Sequence[tuple[Any, Sequence[str]]], default: Any
+    text: Column, rules: Sequence[tuple[Any, Sequence[str]]], default: Any,
+    whole_word: bool = False,
 ) -> Column:
     """Value of the first rule whose keyword occurs in ``lower(text)``.
 
     Null text is treated as empty.  ``rules`` holds ``(value, keywords)``
-    pairs; a value may be a literal or a ``Column``.
+    pairs; a value may be a literal or a ``Column``.  By default a keyword
+    matches inside words (``var`` in ``alvarez``); ``whole_word`` requires
+    it to stand between non-word characters.
     """
     low = F.lower(F.coalesce(text, F.lit("")))
+
+    def found(keyword: str) -> Column:
+        if not whole_word:
+            return low.contains(keyword)
+        return low.rlike(rf"(?<![{WORD}]){re.escape(keyword)}(?![{WORD}])")
+
     expr = None
     for value, keywords in rules:
-        cond = reduce(lambda a, b: a | b, [low.contains(k) for k in keywords])
+        cond = reduce(lambda a, b: a | b, [found(k) for k in keywords])
         v = value if isinstance(value, Column) else F.lit(value)
         expr = F.when(cond, v) if expr is None else expr.when(cond, v)
     d = default if isinstance(default, Column) else F.lit(default)
@@ -67,12 +79,14 @@ def _topic_struct(topic_id: int, label: str) -> Column:
     )
 
 
-def rule_topic(text: Column, rules=RULE_TOPICS, default=RULE_TOPIC_DEFAULT) -> Column:
+def rule_topic(text: Column, rules=RULE_TOPICS, default=RULE_TOPIC_DEFAULT,
+               whole_word: bool = False) -> Column:
     """Struct ``(topic_id, topic_label, topic_method)`` of the first rule."""
     pairs = [(_topic_struct(i, label), kws) for i, label, kws in rules]
-    return first_matching_rule(text, pairs, _topic_struct(*default))
+    return first_matching_rule(text, pairs, _topic_struct(*default), whole_word)
 
 
-def keyword_topic(text: Column, rules=KEYWORD_TOPICS, default=KEYWORD_TOPIC_DEFAULT) -> Column:
+def keyword_topic(text: Column, rules=KEYWORD_TOPICS, default=KEYWORD_TOPIC_DEFAULT,
+                  whole_word: bool = False) -> Column:
     """Four-class topic label of the annotation step."""
-    return first_matching_rule(text, rules, default)
+    return first_matching_rule(text, rules, default, whole_word)

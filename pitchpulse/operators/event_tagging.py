@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchpulse.functions.text import match_slug
+from pitchpulse.functions.text import clean_text, match_slug
 from pitchpulse.sources.tables import require_small, row_count_at_most
 
 # Sheets up to this many rows are compiled into one generated expression;
@@ -34,7 +34,8 @@ def _event_array(clock: DataFrame) -> Column:
 
 
 def first_match_event(posts: DataFrame, clock: DataFrame, text_col: str = "text_clean",
-                      out_col: str = "event") -> DataFrame:
+                      out_col: str = "event", priority: str = "order",
+                      clean_names: bool = False) -> DataFrame:
     """Add ``out_col``: struct of the first matching sheet event, or null.
 
     With text and event fields lower-cased, an event matches when its player
@@ -42,17 +43,29 @@ def first_match_event(posts: DataFrame, clock: DataFrame, text_col: str = "text_
     text and the event type, or its team is non-empty and a substring of the
     text.  The smallest ``event_order`` wins.  There are no word boundaries.
 
+    ``priority="rule"`` ranks by the kind of match first (any player, then a
+    goal, then any team), each in sheet order, instead of by sheet order
+    alone.  ``clean_names`` cleans player and team names like post texts, so
+    hyphenated or accented names can match cleaned text.
+
     A sheet of at most ``MAX_COMPILED_EVENTS`` rows is compiled into a
     generated expression: one substring test per distinct name, then the
     events in sheet order.  A longer sheet is folded as an array value.
     """
-    if row_count_at_most(clock, MAX_COMPILED_EVENTS):
-        return _first_match_compiled(posts, clock, text_col, out_col)
+    if priority not in ("order", "rule"):
+        raise ValueError("priority must be 'order' or 'rule'")
+    if clean_names:
+        clock = clock.withColumns({"player": clean_text(F.col("player")),
+                                   "team": clean_text(F.col("team"))})
+    if priority == "rule" or row_count_at_most(clock, MAX_COMPILED_EVENTS):
+        return _first_match_compiled(posts, clock, text_col, out_col, priority)
     return _first_match_folded(posts, clock, text_col, out_col)
 
 
 def _first_match_compiled(posts: DataFrame, clock: DataFrame, text_col: str,
-                          out_col: str) -> DataFrame:
+                          out_col: str, priority: str = "order") -> DataFrame:
+    if priority == "rule":
+        require_small(clock, "match event sheet", MAX_COMPILED_EVENTS)
     # The sheet is small (checked by the caller): its rows become literals.
     sheet = sorted(clock.select(*EVENT_FIELDS).distinct().collect(),
                    key=lambda r: (r["event_order"], tuple(str(x) for x in r)))
@@ -65,19 +78,30 @@ def _first_match_compiled(posts: DataFrame, clock: DataFrame, text_col: str,
     d = posts.withColumn("_text", text)
     d = d.withColumns({"_goal": F.col("_text").contains("goal"),
                        **{c: F.col("_text").contains(k) for k, c in keys.items()}})
+    def tests_of(r, kinds) -> list[Column]:
+        out = []
+        if "player" in kinds and r["player"]:
+            out.append(F.col(keys[r["player"].lower()]))
+        if "goal" in kinds and "goal" in (r["event_type"] or "").lower():
+            out.append(F.col("_goal"))
+        if "team" in kinds and r["team"]:
+            out.append(F.col(keys[r["team"].lower()]))
+        return out
+
+    passes = [("player", "goal", "team")] if priority == "order" else \
+        [("player",), ("goal",), ("team",)]
     event = None
-    for r in sheet:
-        tests = [F.col(keys[n.lower()]) for n in (r["player"], r["team"]) if n]
-        if "goal" in (r["event_type"] or "").lower():
-            tests.append(F.col("_goal"))
-        if not tests:
-            continue
-        cond = tests[0]
-        for t in tests[1:]:
-            cond = cond | t
-        value = F.struct(F.lit(r["event_order"]).cast("int").alias("event_order"),
-                         *[F.lit(r[c]).cast("string").alias(c) for c in EVENT_FIELDS[1:]])
-        event = F.when(cond, value) if event is None else event.when(cond, value)
+    for kinds in passes:
+        for r in sheet:
+            tests = tests_of(r, kinds)
+            if not tests:
+                continue
+            cond = tests[0]
+            for t in tests[1:]:
+                cond = cond | t
+            value = F.struct(F.lit(r["event_order"]).cast("int").alias("event_order"),
+                             *[F.lit(r[c]).cast("string").alias(c) for c in EVENT_FIELDS[1:]])
+            event = F.when(cond, value) if event is None else event.when(cond, value)
     if event is None:
         event = F.lit(None).cast("struct<event_order:int,match:string,event_type:string,"
                                  "team:string,player:string>")

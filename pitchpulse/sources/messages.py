@@ -24,6 +24,20 @@ RAW_COLUMNS = ["row_index", "date_created", "number_of_likes", "source_of_tweet"
 _VALUE_SCHEMA = ", ".join(f"`{h}` STRING" for h in RAW_HEADERS)
 
 
+RAW_CSV_SCHEMA = ("`Unnamed: 0` BIGINT, `Date Created` STRING, `Number of Likes` BIGINT, "
+                  "`Source of Tweet` STRING, `Tweet` STRING")
+
+
+def read_raw_csv(spark, path: str) -> DataFrame:
+    """Read the collected post file: headered CSV with quoted multi-line fields.
+
+    Columns keep the file's headers; ``normalize_raw_columns`` renames them.
+    Such files cannot be split, so convert them to Parquet early.
+    """
+    return spark.read.schema(RAW_CSV_SCHEMA).csv(path, header=True, multiLine=True,
+                                                  escape='"', quote='"', encoding="UTF-8")
+
+
 def raw_to_messages(raw: DataFrame, topic: str = RAW_POSTS_TOPIC) -> DataFrame:
     """One message per raw row: ``row_index``, ``topic`` and JSON ``value``.
 

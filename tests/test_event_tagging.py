@@ -75,3 +75,17 @@ def test_compiled_and_folded_tagging_agree_with_brute_force(spark, odd):
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
     for r in a:
         assert r["event_order"] == brute_force_first_event(r["text_clean"], sheet)
+
+
+def test_rule_priority_and_clean_names(spark):
+    clock = spark.createDataFrame(CLOCK, SCHEMA)
+    posts = spark.createDataFrame([(0, "lio marsh saves arland"), (1, "jean luc petit booked"),
+                                   (2, "goal by ola venn")], "post_id int, text_clean string")
+    def orders(df):
+        return {r["post_id"]: r["event"]["event_order"] if r["event"] else None
+                for r in df.collect()}
+
+    by_rule = orders(first_match_event(posts, clock, priority="rule"))
+    assert by_rule == {0: 2, 1: None, 2: 5}
+    cleaned = orders(first_match_event(posts, clock, clean_names=True))
+    assert cleaned[1] == 3

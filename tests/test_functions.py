@@ -108,3 +108,9 @@ def test_is_blank(spark):
     df = spark.createDataFrame([("",), (" \t　",), ("a",), (None,)], "x string")
     got = [r[0] for r in df.select(text.is_blank("x")).collect()]
     assert got == [True, True, False, None]
+
+
+@pytest.mark.parametrize("txt,topic", [("alvarez", "general"), ("var check", "officiating"),
+                                       ("scored twice", "match_action"), ("goalie", "general")])
+def test_keyword_topic_whole_words(spark, txt, topic):
+    assert one(spark, lambda c: rules.keyword_topic(c, whole_word=True), txt) == topic
