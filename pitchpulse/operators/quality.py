@@ -112,12 +112,22 @@ def head_posts(silver: DataFrame, n: int = 3000) -> DataFrame:
 
     File order is the file path, then the row index within the file, both
     from the scan's metadata, so the choice does not depend on partitioning.
-    Only ``n`` rows ever reach the final ordering step.
+    Valid rows are counted per file (one row per file), a running sum over
+    files finds the files that hold the first ``n``, and only rows of those
+    files are ranked, at most ``n`` per file; no task gathers rows from
+    every partition.
     """
-    order = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
-    ordered = (valid_posts(silver)
-               .select(*REQUIRED_COLUMNS, order[0].alias("_file"), order[1].alias("_row"))
-               .orderBy("_file", "_row").limit(n))
-    w = Window.orderBy("_file", "_row")
-    return ordered.select(F.row_number().over(w).cast("bigint").alias("position"),
-                          *REQUIRED_COLUMNS)
+    valid = valid_posts(silver).select(
+        *REQUIRED_COLUMNS, F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.row_index").alias("_row"))
+    per_file = valid.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))
+    # Files whose first valid row is within the first n: at most n of them.
+    starts = (per_file.withColumn("_before", F.coalesce(before, F.lit(0)))
+              .filter(F.col("_before") < n).select("_file", "_before"))
+    in_file = F.row_number().over(Window.partitionBy("_file").orderBy("_row"))
+    ranked = (valid.join(F.broadcast(starts), "_file")
+              .withColumn("_in_file", in_file).filter(F.col("_in_file") <= n)
+              .withColumn("position", (F.col("_before") + F.col("_in_file")).cast("bigint"))
+              .filter(F.col("position") <= n))
+    return ranked.select("position", *REQUIRED_COLUMNS)

@@ -33,3 +33,24 @@ def test_head_posts_follows_file_order(spark, sf001):
     valid = [r for r in silver.collect() if (r["is_valid"] or "").lower() == "true"
              and r["text_clean"] is not None and r["text_clean"].strip() != ""][:50]
     assert [r["post_id"] for r in head] == [r["post_id"] for r in valid]
+
+
+def test_head_posts_across_files(spark, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    # Made-up silver rows spread over several files; every third is invalid.
+    rows = [(f"id{i}", "s", "c", "M", "text" if i % 3 else " ", "en", "en", "true")
+            for i in range(60)]
+    spark.createDataFrame(rows, COLS).repartition(5).write.parquet(f"{scratch}/silver")
+    silver = spark.read.parquet(f"{scratch}/silver")
+    want = []
+    for path in sorted(glob.glob(f"{scratch}/silver/*.parquet")):
+        for r in pq.read_table(path).to_pylist():
+            if r["is_valid"].lower() == "true" and r["text_clean"].strip():
+                want.append(r["post_id"])
+    for n in (1, 7, 25, 100):
+        got = head_posts(silver, n).orderBy("position").collect()
+        assert [r["post_id"] for r in got] == want[:n]
+        assert [r["position"] for r in got] == list(range(1, min(n, len(want)) + 1))
