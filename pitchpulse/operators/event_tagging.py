@@ -90,7 +90,7 @@ def _first_match_compiled(posts: DataFrame, clock: DataFrame, text_col: str,
 
     passes = [("player", "goal", "team")] if priority == "order" else \
         [("player",), ("goal",), ("team",)]
-    event = None
+    order = None
     for kinds in passes:
         for r in sheet:
             tests = tests_of(r, kinds)
@@ -99,13 +99,17 @@ def _first_match_compiled(posts: DataFrame, clock: DataFrame, text_col: str,
             cond = tests[0]
             for t in tests[1:]:
                 cond = cond | t
-            value = F.struct(F.lit(r["event_order"]).cast("int").alias("event_order"),
-                             *[F.lit(r[c]).cast("string").alias(c) for c in EVENT_FIELDS[1:]])
-            event = F.when(cond, value) if event is None else event.when(cond, value)
-    if event is None:
-        event = F.lit(None).cast("struct<event_order:int,match:string,event_type:string,"
-                                 "team:string,player:string>")
-    return d.withColumn(out_col, event).drop("_text", "_goal", *keys.values())
+            value = F.lit(r["event_order"]).cast("int")
+            order = F.when(cond, value) if order is None else order.when(cond, value)
+    if order is None:
+        order = F.lit(None).cast("int")
+    # The CASE WHEN yields only the event's order; its fields come from the
+    # sheet by a broadcast join (the sheet's size is checked above).
+    events = (clock.groupBy(F.col("event_order").cast("int").alias("_order"))
+              .agg(F.struct(F.col("_order").alias("event_order"),
+                            *[F.min(c).alias(c) for c in EVENT_FIELDS[1:]]).alias(out_col)))
+    tagged = d.withColumn("_order", order).drop("_text", "_goal", *keys.values())
+    return tagged.join(F.broadcast(events), "_order", "left").drop("_order")
 
 
 def _first_match_folded(posts: DataFrame, clock: DataFrame, text_col: str = "text_clean",
