@@ -304,7 +304,7 @@ WHERE length(text_clean) >= 5
 """
 
 FIRST_MATCH_EVENT_JOIN_SQL = """
-WITH p AS (SELECT row_number() OVER () AS rid, post_id, text_clean,
+WITH p AS MATERIALIZED (SELECT row_number() OVER () AS rid, post_id, text_clean,
                   lower(coalesce(text_clean, '')) AS t FROM silver_posts),
 hit AS (
   SELECT p.rid, min(c.event_order) AS event_order
@@ -338,28 +338,32 @@ SELECT row_number() OVER (ORDER BY match_id, minute NULLS LAST, event_order) AS
 FROM ({MATCH_EVENT_DIMENSIONS_SQL})
 """
 
-# Tokens with their position, lexicon kind and weight, and the kinds of the
-# tokens before them.
-_LEXICON_TOKENS_SQL = f"""
-WITH p AS (
-  SELECT row_number() OVER () AS rid, post_id, text_clean,
+def _lexicon_tokens_sql(posts_sql: str) -> str:
+    """CTEs ``p`` (posts with a row id) and ``k`` (each token with its lexicon
+    kind and weight and the kinds of the three tokens before it)."""
+    return f"""
+WITH p AS MATERIALIZED (
+  SELECT row_number() OVER () AS rid, *,
          list_filter(regexp_split_to_array(lower(coalesce(text_clean, '')), '{sql_parts.SQL_WS}+'),
                      lambda x: x <> '') AS toks
-  FROM silver_posts),
+  FROM ({posts_sql})),
 t AS (SELECT rid, unnest(toks) AS tok, generate_subscripts(toks, 1) AS i FROM p),
 k AS (
   SELECT t.rid, t.i, l.kind, l.weight,
          lag(l.kind, 1) OVER w AS k1, lag(l.weight, 1) OVER w AS w1,
          lag(l.kind, 2) OVER w AS k2, lag(l.kind, 3) OVER w AS k3
   FROM t LEFT JOIN sentiment_lexicon l ON l.term = t.tok
-  WINDOW w AS (PARTITION BY t.rid ORDER BY t.i))
-"""
-
-LEXICON_SENTIMENT_SQL = _LEXICON_TOKENS_SQL + """,
+  WINDOW w AS (PARTITION BY t.rid ORDER BY t.i)),
 v AS (
   SELECT rid, sum((weight + CASE WHEN k1 = 'booster' THEN w1 * sign(weight) ELSE 0 END)
                   * CASE WHEN 'negator' IN (k1, k2, k3) THEN -0.74 ELSE 1 END) AS s
-  FROM k WHERE kind = 'valence' GROUP BY rid),
+  FROM k WHERE kind = 'valence' GROUP BY rid)
+"""
+
+
+_LEXICON_TOKENS_SQL = _lexicon_tokens_sql("SELECT post_id, text_clean FROM silver_posts")
+
+LEXICON_SENTIMENT_SQL = _LEXICON_TOKENS_SQL + """,
 scored AS (
   SELECT p.post_id, p.text_clean, coalesce(v.s, 0) / sqrt(coalesce(v.s, 0) ^ 2 + 15)
            AS sentiment_score
@@ -371,12 +375,12 @@ FROM scored
 """
 
 _POLARITY_SQL = _LEXICON_TOKENS_SQL + """,
-v AS (SELECT rid, sum(CAST(round(weight * 10000) AS BIGINT))::DOUBLE / count(*) / 40000.0
+pol AS (SELECT rid, sum(CAST(round(weight * 10000) AS BIGINT))::DOUBLE / count(*) / 40000.0
              AS polarity
-      FROM k WHERE kind = 'valence' GROUP BY rid),
+        FROM k WHERE kind = 'valence' GROUP BY rid),
 scored AS (
-  SELECT p.post_id, p.text_clean, coalesce(v.polarity, 0.0) AS polarity
-  FROM p LEFT JOIN v ON v.rid = p.rid),
+  SELECT p.post_id, p.text_clean, coalesce(pol.polarity, 0.0) AS polarity
+  FROM p LEFT JOIN pol ON pol.rid = p.rid),
 labelled AS (
   SELECT *, CASE WHEN polarity > 0.1 THEN 'positive' WHEN polarity < -0.1 THEN 'negative'
                  ELSE 'neutral' END AS sentiment_label
@@ -403,3 +407,86 @@ SELECT post_id, text_clean, sentiment_label AS sentiment,
     ELSE 'general' END AS topic
 FROM labelled
 """
+
+# Gold rows from the raw file: cleaned posts of at least five characters,
+# lexicon-scored and tagged with their earliest matching sheet event.
+# Language is left out: its values are open.
+_GOLD_SQL = _lexicon_tokens_sql(f"""
+SELECT * FROM (
+  SELECT CAST(row_index AS BIGINT) AS post_id, date_created, source_of_tweet AS source,
+         number_of_likes, {sql_parts.clean_text('tweet')} AS text_clean
+  FROM raw_tweets) WHERE length(text_clean) >= 5""") + f""",
+hit AS (
+  SELECT p.rid, min(c.event_order) AS event_order
+  FROM p JOIN match_clock c
+    ON (coalesce(c.player, '') <> '' AND contains(lower(p.text_clean), lower(c.player)))
+    OR (contains(lower(p.text_clean), 'goal') AND contains(lower(c.event_type), 'goal'))
+    OR (coalesce(c.team, '') <> '' AND contains(lower(p.text_clean), lower(c.team)))
+  GROUP BY p.rid),
+ev AS (SELECT event_order, min(match) AS match, min(event_type) AS event_type,
+              min(team) AS team, min(player) AS player FROM match_clock GROUP BY event_order),
+gold AS (
+  SELECT p.post_id, {sql_parts.iso_ts('p.date_created')} AS created_at, p.text_clean,
+         coalesce(v.s, 0) / sqrt(coalesce(v.s, 0) ^ 2 + 15) AS sentiment_score,
+         'unknown' AS topic, CAST(coalesce(p.number_of_likes, 0) AS INTEGER) AS likes,
+         p.source, ev.match AS match_name, ev.team, ev.player, ev.event_type
+  FROM p LEFT JOIN v ON v.rid = p.rid LEFT JOIN hit ON hit.rid = p.rid
+  LEFT JOIN ev ON ev.event_order = hit.event_order),
+labelled AS (
+  SELECT *, CASE WHEN sentiment_score >= 0.05 THEN 'positive'
+                 WHEN sentiment_score <= -0.05 THEN 'negative' ELSE 'neutral' END
+              AS sentiment_label
+  FROM gold)
+"""
+
+SENTIMENT_SUMMARY_SQL = _GOLD_SQL + """
+SELECT sentiment_label, count(*) AS total_posts FROM labelled
+WHERE sentiment_label IS NOT NULL GROUP BY sentiment_label
+"""
+
+SENTIMENT_DISTRIBUTION_SQL = _GOLD_SQL + """
+SELECT sentiment_label, count(*) AS posts,
+       count(*)::DOUBLE / sum(count(*)) OVER () AS share
+FROM labelled WHERE sentiment_label IS NOT NULL GROUP BY sentiment_label
+"""
+
+PLAYER_POPULARITY_SQL = _GOLD_SQL + """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, player) AS INTEGER) AS rank,
+         player, count(*) AS posts
+  FROM labelled WHERE player IS NOT NULL GROUP BY player) WHERE rank <= 10
+"""
+
+MATCH_ENGAGEMENT_SQL = _GOLD_SQL + """
+SELECT match_name, count(*) AS posts, coalesce(sum(likes), 0)::BIGINT AS likes
+FROM labelled WHERE match_name IS NOT NULL GROUP BY match_name
+"""
+
+EVENT_TYPE_SENTIMENT_SQL = _GOLD_SQL + """
+SELECT event_type, count(*) AS posts, avg(sentiment_score) AS avg_sentiment
+FROM labelled WHERE event_type IS NOT NULL GROUP BY event_type
+"""
+
+TOPIC_DISTRIBUTION_SQL = _GOLD_SQL + """
+SELECT topic, count(*) AS posts FROM labelled WHERE topic IS NOT NULL GROUP BY topic
+"""
+
+TEAM_SUMMARY_SQL = _GOLD_SQL + """
+SELECT team, count(*) AS total_posts, avg(sentiment_score) AS avg_sentiment
+FROM labelled WHERE team IS NOT NULL GROUP BY team
+"""
+
+MATCH_SUMMARY_SQL = _GOLD_SQL + """
+SELECT match_name, count(*) AS total_posts,
+       count(*) FILTER (WHERE sentiment_label = 'positive') AS positive_posts,
+       count(*) FILTER (WHERE sentiment_label = 'negative') AS negative_posts
+FROM labelled WHERE match_name IS NOT NULL GROUP BY match_name
+"""
+
+NORMALIZE_SENTIMENT_LABELS_SQL = _GOLD_SQL + """
+SELECT post_id, sentiment_label,
+       CASE WHEN lower(sentiment_label) IN ('positive', 'label_2') THEN 'positif'
+            WHEN lower(sentiment_label) IN ('negative', 'label_0') THEN 'négatif'
+            ELSE 'neutre' END AS label_fr
+FROM labelled
+"""

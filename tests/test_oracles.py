@@ -51,6 +51,15 @@ LAKE_CASES = [
     (lake.lexicon_sentiment, lake.LEXICON_SENTIMENT_SQL),
     (lake.polarity_sentiment, lake.POLARITY_SENTIMENT_SQL),
     (lake.annotate_posts, lake.ANNOTATE_POSTS_SQL),
+    (lake.sentiment_summary, lake.SENTIMENT_SUMMARY_SQL),
+    (lake.sentiment_distribution, lake.SENTIMENT_DISTRIBUTION_SQL),
+    (lake.player_popularity, lake.PLAYER_POPULARITY_SQL),
+    (lake.match_engagement, lake.MATCH_ENGAGEMENT_SQL),
+    (lake.event_type_sentiment, lake.EVENT_TYPE_SENTIMENT_SQL),
+    (lake.topic_distribution, lake.TOPIC_DISTRIBUTION_SQL),
+    (lake.team_summary, lake.TEAM_SUMMARY_SQL),
+    (lake.match_summary, lake.MATCH_SUMMARY_SQL),
+    (lake.normalize_sentiment_labels, lake.NORMALIZE_SENTIMENT_LABELS_SQL),
 ]
 
 
