@@ -495,3 +495,22 @@ LEFT JOIN dom da ON da.event_id = m.event_id AND da.side = 'after'
 """
 
 EVENT_EXPLANATION_SQL = f"SELECT event_id, explanation FROM ({EVENT_REACTION_REPORT_SQL})"
+
+HEAD_POSTS_SQL = f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY file_row) AS position, post_id, source, created_at,
+         match_name, text_clean, language, language_group, is_valid
+  FROM (SELECT row_number() OVER () AS file_row, * FROM silver_posts)
+  WHERE lower(is_valid) = 'true' AND text_clean IS NOT NULL
+    AND NOT regexp_matches(text_clean, '^{sql_parts.SQL_WS}*$'))
+WHERE position <= 3000
+"""
+
+MATCH_REACTION_SUMMARY_SQL = f"""
+SELECT match_id, count(*) AS events,
+       count(*) FILTER (WHERE correlation_strength = 'forte') AS strong_events,
+       count(*) FILTER (WHERE correlation_strength = 'moyenne') AS medium_events,
+       count(*) FILTER (WHERE correlation_strength = 'faible') AS weak_events,
+       avg(volume_delta) AS mean_volume_delta, avg(sentiment_delta) AS mean_sentiment_delta
+FROM ({EVENT_REACTION_REPORT_SQL}) WHERE match_id IS NOT NULL GROUP BY match_id
+"""

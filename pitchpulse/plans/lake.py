@@ -490,3 +490,44 @@ SELECT post_id, sentiment_label,
             ELSE 'neutre' END AS label_fr
 FROM labelled
 """
+
+GOLD_SENTIMENT_HOURLY_SQL = _GOLD_SQL + """
+SELECT date_trunc('hour', created_at) AS hour_ts, match_name, count(*) AS posts,
+       count(*) FILTER (WHERE sentiment_label = 'positive') AS positive_posts,
+       count(*) FILTER (WHERE sentiment_label = 'neutral') AS neutral_posts,
+       count(*) FILTER (WHERE sentiment_label = 'negative') AS negative_posts,
+       avg(sentiment_score) AS avg_sentiment_score
+FROM labelled WHERE created_at IS NOT NULL AND match_name IS NOT NULL
+GROUP BY ALL
+"""
+
+
+def _whole_number(field: str) -> str:
+    text = f"json_extract_string(value, '$.\"{field}\"')"
+    return rf"try_cast(regexp_replace(trim({text}), '\.0*$', '') AS BIGINT)"
+
+
+# Raw post messages decoded by key; values that are not JSON objects are left out.
+_DECODED_SQL = f"""
+SELECT * FROM (
+  SELECT {_whole_number('Unnamed: 0')} AS post_id,
+         json_extract_string(value, '$."Date Created"') AS created_at,
+         json_extract_string(value, '$."Source of Tweet"') AS source,
+         {_whole_number('Number of Likes')} AS number_of_likes,
+         json_extract_string(value, '$."Tweet"') AS text_raw
+  FROM tweet_stream
+  WHERE topic = 'raw_posts' AND json_valid(value) AND json_type(value) = 'OBJECT')
+"""
+
+CLEAN_STREAM_TO_SILVER_SQL = f"""
+SELECT * FROM (
+  SELECT post_id, created_at, source, number_of_likes, text_raw,
+         {sql_parts.clean_text('text_raw')} AS text_clean
+  FROM ({_DECODED_SQL}))
+WHERE length(text_clean) >= 5
+"""
+
+STREAM_BOUNDED_DRAIN_SQL = """
+SELECT partition, "offset", "timestamp" AT TIME ZONE 'UTC' AS "timestamp", value
+FROM tweet_stream WHERE topic = 'raw_posts'
+"""

@@ -315,3 +315,35 @@ LANGUAGE_DISTRIBUTION_SQL = """
 SELECT language, count(*) AS posts FROM post_documents
 WHERE language IS NOT NULL GROUP BY language
 """
+
+LOAD_EVENT_CORRELATIONS_SQL = f"""
+WITH r AS ({enrich.EVENT_REACTION_REPORT_SQL}),
+s AS (SELECT * REPLACE (event_time AT TIME ZONE 'UTC' AS event_time) FROM correlation_store)
+SELECT coalesce(s.event_id, r.event_id) AS event_id,
+       CASE WHEN s.event_id IS NOT NULL THEN s.match_id ELSE r.match_id END AS match_id,
+       CASE WHEN s.event_id IS NOT NULL THEN s.event_time ELSE r.event_time END AS event_time,
+       CASE WHEN s.event_id IS NOT NULL THEN s.event_type ELSE r.event_type END AS event_type,
+       CASE WHEN r.event_id IS NOT NULL THEN r.volume_delta ELSE s.volume_delta END
+         AS volume_delta,
+       CASE WHEN r.event_id IS NOT NULL THEN r.sentiment_delta ELSE s.sentiment_delta END
+         AS sentiment_delta,
+       CASE WHEN r.event_id IS NOT NULL THEN r.dominant_topic_after ELSE s.dominant_topic_after END
+         AS dominant_topic_after,
+       CASE WHEN r.event_id IS NOT NULL THEN r.correlation_strength
+            ELSE s.correlation_strength END AS correlation_strength,
+       CASE WHEN r.event_id IS NOT NULL THEN r.explanation ELSE s.explanation END AS explanation
+FROM s FULL OUTER JOIN r ON s.event_id = r.event_id
+"""
+
+KPI_EVENT_COUNT_SQL = f"SELECT count(event_id) AS event_count FROM ({LOAD_EVENT_CORRELATIONS_SQL})"
+
+STRENGTH_DISTRIBUTION_SQL = f"""
+SELECT correlation_strength, count(event_id) AS event_count
+FROM ({LOAD_EVENT_CORRELATIONS_SQL}) WHERE correlation_strength IS NOT NULL
+GROUP BY correlation_strength
+"""
+
+EVENT_IMPACT_TABLE_SQL = f"""
+SELECT event_id, event_type, volume_delta, sentiment_delta, correlation_strength
+FROM ({LOAD_EVENT_CORRELATIONS_SQL})
+"""

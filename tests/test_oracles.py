@@ -33,6 +33,12 @@ CASES = [
     (enrich.event_reaction_window_sweep, enrich.EVENT_REACTION_WINDOW_SWEEP_SQL),
     (enrich.event_reaction_report, enrich.EVENT_REACTION_REPORT_SQL),
     (enrich.event_explanation, enrich.EVENT_EXPLANATION_SQL),
+    (enrich.head_posts, enrich.HEAD_POSTS_SQL),
+    (enrich.match_reaction_summary, enrich.MATCH_REACTION_SUMMARY_SQL),
+    (marts.load_event_correlations, marts.LOAD_EVENT_CORRELATIONS_SQL),
+    (marts.kpi_event_count, marts.KPI_EVENT_COUNT_SQL),
+    (marts.strength_distribution, marts.STRENGTH_DISTRIBUTION_SQL),
+    (marts.event_impact_table, marts.EVENT_IMPACT_TABLE_SQL),
 ]
 
 
@@ -60,6 +66,8 @@ LAKE_CASES = [
     (lake.team_summary, lake.TEAM_SUMMARY_SQL),
     (lake.match_summary, lake.MATCH_SUMMARY_SQL),
     (lake.normalize_sentiment_labels, lake.NORMALIZE_SENTIMENT_LABELS_SQL),
+    (lake.gold_sentiment_hourly, lake.GOLD_SENTIMENT_HOURLY_SQL),
+    (lake.clean_stream_to_silver, lake.CLEAN_STREAM_TO_SILVER_SQL),
 ]
 
 
