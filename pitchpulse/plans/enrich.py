@@ -514,3 +514,28 @@ SELECT match_id, count(*) AS events,
        avg(volume_delta) AS mean_volume_delta, avg(sentiment_delta) AS mean_sentiment_delta
 FROM ({EVENT_REACTION_REPORT_SQL}) WHERE match_id IS NOT NULL GROUP BY match_id
 """
+
+LABEL_TOPICS_SQL = """
+WITH e AS (SELECT topic_id, text_clean FROM enriched_posts
+           WHERE topic_method = 'embedding_clusters'),
+classes AS (SELECT DISTINCT topic_id FROM e),
+toks AS (
+  SELECT topic_id, unnest(regexp_extract_all(lower(coalesce(text_clean, '')),
+                                             '[\\p{L}\\p{N}_]{2,}')) AS token FROM e),
+n_tc AS (SELECT topic_id, token, count(*) AS n FROM toks GROUP BY ALL),
+w AS (
+  SELECT topic_id, token,
+         n * ln(1 + ((SELECT sum(n) FROM n_tc)::DOUBLE / (SELECT count(*) FROM classes))
+                    / sum(n) OVER (PARTITION BY token)) AS weight
+  FROM n_tc),
+top AS (
+  SELECT topic_id, token,
+         row_number() OVER (PARTITION BY topic_id ORDER BY weight DESC, token) AS r
+  FROM w),
+names AS (
+  SELECT topic_id, string_agg(token, ' / ' ORDER BY r) AS label FROM top WHERE r <= 4
+  GROUP BY topic_id)
+SELECT CAST(c.topic_id AS INTEGER) AS topic_id,
+       CASE WHEN c.topic_id = -1 OR n.label IS NULL THEN 'autre' ELSE n.label END AS topic_label
+FROM classes c LEFT JOIN names n ON n.topic_id = c.topic_id
+"""

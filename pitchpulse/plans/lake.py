@@ -531,3 +531,27 @@ STREAM_BOUNDED_DRAIN_SQL = """
 SELECT partition, "offset", "timestamp" AT TIME ZONE 'UTC' AS "timestamp", value
 FROM tweet_stream WHERE topic = 'raw_posts'
 """
+
+RUN_COUNTERS_SQL = f"""
+WITH m AS MATERIALIZED (
+  SELECT row_number() OVER () AS rid, value,
+         CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
+           AS is_object
+  FROM tweet_stream WHERE topic = 'raw_posts'),
+obj AS MATERIALIZED (
+  SELECT rid, json_extract_string(value, '$."Tweet"') AS tweet FROM m WHERE is_object),
+c AS (SELECT rid, {sql_parts.clean_text('tweet')} AS text_clean FROM obj),
+saved AS (SELECT * FROM c WHERE length(text_clean) >= 5),
+hit AS (
+  SELECT s.rid FROM saved s JOIN match_clock k
+    ON (coalesce(k.player, '') <> '' AND contains(lower(s.text_clean), lower(k.player)))
+    OR (contains(lower(s.text_clean), 'goal') AND contains(lower(k.event_type), 'goal'))
+    OR (coalesce(k.team, '') <> '' AND contains(lower(s.text_clean), lower(k.team)))
+  GROUP BY s.rid)
+SELECT (SELECT count(*) FROM m) AS messages_read,
+       (SELECT count(*) FROM m WHERE NOT is_object) AS quarantined,
+       (SELECT count(*) FROM c WHERE length(text_clean) < 5) AS skipped_short,
+       (SELECT count(*) FROM saved) AS saved,
+       (SELECT count(*) FROM saved) AS gold_inserted,
+       (SELECT count(*) FROM hit) AS gold_matched
+"""

@@ -347,3 +347,19 @@ EVENT_IMPACT_TABLE_SQL = f"""
 SELECT event_id, event_type, volume_delta, sentiment_delta, correlation_strength
 FROM ({LOAD_EVENT_CORRELATIONS_SQL})
 """
+
+LOAD_ENRICHED_DOCUMENTS_SQL = """
+WITH new AS (
+  SELECT post_id, match_id, match_name, source, CAST(created_at AS VARCHAR) AS created_at,
+         CAST(NULL AS VARCHAR) AS text_raw, text_clean, coalesce(language, lang) AS language,
+         struct_pack(label := sentiment_label, score := CAST(sentiment_score AS DOUBLE),
+                     method := sentiment_method) AS sentiment,
+         struct_pack(id := CAST(topic_id AS INTEGER), label := topic_label,
+                     method := topic_method) AS topic,
+         processed_at AT TIME ZONE 'UTC' AS processed_at
+  FROM enriched_posts
+  WHERE post_id NOT IN (SELECT post_id FROM post_documents WHERE post_id IS NOT NULL))
+SELECT * REPLACE (processed_at AT TIME ZONE 'UTC' AS processed_at) FROM post_documents
+UNION ALL
+SELECT * FROM new
+"""

@@ -39,6 +39,8 @@ CASES = [
     (marts.kpi_event_count, marts.KPI_EVENT_COUNT_SQL),
     (marts.strength_distribution, marts.STRENGTH_DISTRIBUTION_SQL),
     (marts.event_impact_table, marts.EVENT_IMPACT_TABLE_SQL),
+    (marts.load_enriched_documents, marts.LOAD_ENRICHED_DOCUMENTS_SQL),
+    (enrich.label_topics, enrich.LABEL_TOPICS_SQL),
 ]
 
 
@@ -68,6 +70,7 @@ LAKE_CASES = [
     (lake.normalize_sentiment_labels, lake.NORMALIZE_SENTIMENT_LABELS_SQL),
     (lake.gold_sentiment_hourly, lake.GOLD_SENTIMENT_HOURLY_SQL),
     (lake.clean_stream_to_silver, lake.CLEAN_STREAM_TO_SILVER_SQL),
+    (lake.run_counters, lake.RUN_COUNTERS_SQL),
 ]
 
 
