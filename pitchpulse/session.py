@@ -30,23 +30,28 @@ def build_session(app_name: str = "pitchpulse", master: str | None = None,
     return builder.getOrCreate()
 
 
+# Local folders taken for applications that name no checkpoint folder.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting must be given.  Only when it is unset on a
-    local master is a fresh temporary folder taken and recorded in the session.
+    local master is a fresh temporary folder taken, once per application.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or \
+        spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="pitchpulse-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
+        root = _LOCAL_ROOTS.get(sc.applicationId)
+        if root is None:
+            root = _LOCAL_ROOTS.setdefault(sc.applicationId,
+                                           tempfile.mkdtemp(prefix="pitchpulse-"))
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")
 
 
