@@ -539,3 +539,40 @@ SELECT CAST(c.topic_id AS INTEGER) AS topic_id,
        CASE WHEN c.topic_id = -1 OR n.label IS NULL THEN 'autre' ELSE n.label END AS topic_label
 FROM classes c LEFT JOIN names n ON n.topic_id = c.topic_id
 """
+
+
+def _counts_list_sql(value: str, k: int | None, where: str = "") -> str:
+    limit = f"WHERE r <= {k}" if k else ""
+    return f"""
+SELECT match_id, list(struct_pack(label := {value}, n := n) ORDER BY r) AS l FROM (
+  SELECT match_id, {value}, n,
+         row_number() OVER (PARTITION BY match_id ORDER BY n DESC, {value}) AS r
+  FROM (SELECT match_id, {value}, count(*) AS n FROM enriched_posts
+        WHERE match_id IS NOT NULL AND {value} IS NOT NULL {where} GROUP BY ALL)) {limit}
+GROUP BY match_id"""
+
+
+TREND_CONTEXT_SQL = f"""
+WITH base AS (
+  SELECT match_id, min({sql_parts.iso_ts('created_at')}) AS start_date,
+         max({sql_parts.iso_ts('created_at')}) AS end_date, count(*) AS total_posts
+  FROM enriched_posts WHERE match_id IS NOT NULL GROUP BY match_id),
+names AS (
+  SELECT match_id, match_name FROM (
+    SELECT match_id, match_name,
+           row_number() OVER (PARTITION BY match_id ORDER BY count(*) DESC, match_name) AS r
+    FROM enriched_posts WHERE match_id IS NOT NULL AND match_name IS NOT NULL
+    GROUP BY match_id, match_name) WHERE r = 1),
+sc AS ({_counts_list_sql('sentiment_label', None)}),
+tt AS ({_counts_list_sql('topic_label', 5)}),
+nt AS ({_counts_list_sql('topic_label', 3, "AND sentiment_label = 'négatif'")}),
+ts AS ({_counts_list_sql('source', 5)})
+SELECT b.match_id, n.match_name, b.start_date, b.end_date, b.total_posts,
+       coalesce(sc.l, CAST([] AS STRUCT(label VARCHAR, n BIGINT)[])) AS sentiment_counts,
+       coalesce(sc.l[1].label, 'non disponible') AS dominant_sentiment,
+       coalesce(tt.l, CAST([] AS STRUCT(label VARCHAR, n BIGINT)[])) AS top_topics,
+       coalesce(nt.l, CAST([] AS STRUCT(label VARCHAR, n BIGINT)[])) AS negative_topics,
+       coalesce(ts.l, CAST([] AS STRUCT(label VARCHAR, n BIGINT)[])) AS top_sources
+FROM base b LEFT JOIN names n USING (match_id) LEFT JOIN sc USING (match_id)
+LEFT JOIN tt USING (match_id) LEFT JOIN nt USING (match_id) LEFT JOIN ts USING (match_id)
+"""

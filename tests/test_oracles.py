@@ -41,6 +41,7 @@ CASES = [
     (marts.event_impact_table, marts.EVENT_IMPACT_TABLE_SQL),
     (marts.load_enriched_documents, marts.LOAD_ENRICHED_DOCUMENTS_SQL),
     (enrich.label_topics, enrich.LABEL_TOPICS_SQL),
+    (enrich.trend_context, enrich.TREND_CONTEXT_SQL),
 ]
 
 
