@@ -29,33 +29,33 @@ def with_hour(docs: DataFrame, created_col: str = "created_at") -> DataFrame:
             .withColumn("hour_ts", hour_floor(F.col("_ts"))).drop("_ts"))
 
 
-def hourly_sentiment_stats(docs: DataFrame, label_col: str = "sentiment.label") -> DataFrame:
-    """Per hour and match: counts, signed sum and most frequent label."""
-    label = F.col(label_col)
-    return with_hour(docs).groupBy(*HOURLY_KEYS).agg(
+def _hourly_measures(label) -> list:
+    """Post count, exact-label counts and the signed sum of a group."""
+    return [
         F.count(F.lit(1)).alias("post_count"),
         F.count_if(label == POSITIVE_FR).alias("positive_count"),
         F.count_if(label == NEUTRAL_FR).alias("neutral_count"),
         F.count_if(label == NEGATIVE_FR).alias("negative_count"),
         F.sum(sentiment_value(label)).alias("_value_sum"),
-        F.mode(label, True).alias("dominant_sentiment"),
-    ).withColumn("avg_sentiment",
-                 round_half_even(F.col("_value_sum") / F.col("post_count"), 3))
+    ]
+
+
+def _with_mean(agg: DataFrame) -> DataFrame:
+    return agg.withColumn("avg_sentiment",
+                          round_half_even(F.col("_value_sum") / F.col("post_count"), 3))
+
+
+def hourly_sentiment_stats(docs: DataFrame, label_col: str = "sentiment.label") -> DataFrame:
+    """Per hour and match: counts, signed mean and most frequent label."""
+    label = F.col(label_col)
+    return _with_mean(with_hour(docs).groupBy(*HOURLY_KEYS).agg(
+        *_hourly_measures(label), F.mode(label, True).alias("dominant_sentiment")))
 
 
 def sentiment_hourly(docs: DataFrame) -> DataFrame:
     """Post count, exact-label counts and mean signed sentiment (3 places)."""
-    label = F.col("sentiment.label")
-    agg = with_hour(docs).groupBy(*HOURLY_KEYS).agg(
-        F.count(F.lit(1)).alias("post_count"),
-        F.count_if(label == POSITIVE_FR).alias("positive_count"),
-        F.count_if(label == NEUTRAL_FR).alias("neutral_count"),
-        F.count_if(label == NEGATIVE_FR).alias("negative_count"),
-        F.sum(sentiment_value(label)).alias("_value_sum"),
-    )
-    return agg.withColumn(
-        "avg_sentiment", round_half_even(F.col("_value_sum") / F.col("post_count"), 3)
-    ).select(*SENTIMENT_HOURLY_COLUMNS)
+    agg = with_hour(docs).groupBy(*HOURLY_KEYS).agg(*_hourly_measures(F.col("sentiment.label")))
+    return _with_mean(agg).select(*SENTIMENT_HOURLY_COLUMNS)
 
 
 def sentiment_timeline(docs: DataFrame) -> DataFrame:

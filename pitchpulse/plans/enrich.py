@@ -6,7 +6,7 @@ Rows held out for model quality checks are those whose ``post_id`` ends in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchpulse.functions.rules import rule_topic as rule_topic_struct
@@ -16,7 +16,7 @@ from pitchpulse.operators.language import train_language_model, with_language_gr
 from pitchpulse.operators.rankings import ranked_counts
 from pitchpulse.plans import sql_parts
 from pitchpulse.session import run_dir
-from pitchpulse.sources.reports import read_csv, read_texts, write_csv, write_texts
+from pitchpulse.sources.reports import read_csv, write_csv, write_texts
 from pitchpulse.sources.tables import read_table
 
 HELD_OUT_SUFFIX = "f"
@@ -139,7 +139,6 @@ def top_topics_of(enriched: DataFrame) -> DataFrame:
     grouped = (enriched.filter(keys[0] & keys[1] & keys[2]).groupBy(*TOPIC_COLUMNS)
                .agg(F.count("post_id").alias("topic_post_count"),
                     F.avg("sentiment_score").alias("avg_sentiment_score")))
-    from pyspark.sql import Window
     w = Window.orderBy(F.desc("topic_post_count"), "topic_method", "topic_id", "topic_label")
     return grouped.withColumn("rank", F.row_number().over(w).cast("int")).select(
         *TOP_TOPICS_COLUMNS)
@@ -256,9 +255,7 @@ def export_reports(spark: SparkSession, tables_dir: str, run_ts=None,
                    out_dir: str | None = None) -> DataFrame:
     """Write the event report and the summaries; return the report as read back."""
     out = out_dir or run_dir(spark, "export_reports")
-    summary = trend_summary_report(spark, tables_dir, run_ts, None, f"{out}/summaries")
-    read_texts(spark, f"{out}/summaries/summary_texts", "match_id", "summary_text")
-    del summary
+    trend_summary_report(spark, tables_dir, run_ts, None, f"{out}/summaries")
     return event_reaction_report(spark, tables_dir, 15, f"{out}/events")
 
 

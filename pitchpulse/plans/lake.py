@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pitchpulse.functions.labels import to_french_label
 from pitchpulse.functions.rules import keyword_topic
-from pitchpulse.functions.text import hour_floor
+from pitchpulse.functions.text import clean_text, hour_floor, long_enough
 from pitchpulse.operators import dashboards
 from pitchpulse.operators import event_tagging
 from pitchpulse.operators import lake as ops
@@ -193,14 +193,14 @@ def annotate_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaning and gold counters of one run over all messages, in one pass."""
     decoded = decode_messages(_read(spark, tables_dir, "tweet_stream"))
-    cleaned = decoded.withColumn("text_clean", ops.clean_text(F.col("text_raw")))
+    cleaned = decoded.withColumn("text_clean", clean_text(F.col("text_raw")))
     tagged = event_tagging.first_match_event(cleaned, _read(spark, tables_dir, "match_clock"))
     obj = F.col("is_object")
-    saved = obj & ops.long_enough("text_clean")
+    saved = obj & long_enough("text_clean")
     return tagged.agg(
         F.count(F.lit(1)).alias("messages_read"),
         F.count_if(~obj).alias("quarantined"),
-        F.count_if(obj & ~ops.long_enough("text_clean")).alias("skipped_short"),
+        F.count_if(obj & ~long_enough("text_clean")).alias("skipped_short"),
         F.count_if(saved).alias("saved"),
         F.count_if(saved).alias("gold_inserted"),
         F.count_if(saved & F.col("event.event_type").isNotNull()).alias("gold_matched"),
