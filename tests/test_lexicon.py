@@ -2,6 +2,7 @@ import math
 
 from pitchpulse.operators.lexicon import lexicon_sentiment, polarity_sentiment
 
+# A made-up lexicon for the test, with each kind of entry.
 LEXICON = [("good", "valence", 1.9), ("bad", "valence", -2.5), ("love", "valence", 3.2),
            ("not", "negator", -0.74), ("never", "negator", -0.74),
            ("very", "booster", 0.293), ("slightly", "booster", -0.293)]

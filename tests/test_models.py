@@ -11,8 +11,8 @@ def test_language_detection_floor(spark, sf001):
     silver = spark.read.parquet(f"{sf001}/silver_posts.parquet")
     model = train_language_model(training_rows(silver))
     scored = model.predict(held_out_rows(silver), "predicted")
-    judged = scored.filter(F.col("language").isin("en", "fr", "es", "pt", "de"))
-    acc = judged.agg(F.avg((F.col("predicted") == F.col("language")).cast("int"))).first()[0]
+    comparable = scored.filter(F.col("language").isin("en", "fr", "es", "pt", "de"))
+    acc = comparable.agg(F.avg((F.col("predicted") == F.col("language")).cast("int"))).first()[0]
     assert acc >= 0.75
     blank = model.predict(spark.createDataFrame([(None,), ("  ",), ("123 456",)], "text_clean string"))
     assert {r["language"] for r in blank.collect()} == {"unknown"}
@@ -25,8 +25,8 @@ def test_sentiment_model_floor(spark, sf001):
     model = models.train_sentiment_model(training_rows(enriched))
     held = held_out_rows(enriched).withColumn("given", models.training_label(F.col("sentiment_label")))
     scored = model.score(held.drop("sentiment_label", "sentiment_score", "sentiment_method"))
-    judged = scored.filter(F.col("given").isNotNull())
-    acc = judged.agg(F.avg((F.col("sentiment_label") == F.col("given")).cast("int"))).first()[0]
+    comparable = scored.filter(F.col("given").isNotNull())
+    acc = comparable.agg(F.avg((F.col("sentiment_label") == F.col("given")).cast("int"))).first()[0]
     assert acc >= 0.60
     assert {r[0] for r in scored.select("sentiment_label").distinct().collect()} == set(models.SENTIMENT_LABELS)
     lo, hi = scored.agg(F.min("sentiment_score"), F.max("sentiment_score")).first()

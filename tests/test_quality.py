@@ -4,6 +4,7 @@ COLS = "post_id string, source string, created_at string, match_name string, tex
 
 
 def test_duplicate_ids_and_first_failure(spark):
+    # Made-up silver rows with repeated and missing ids and texts.
     rows = [("1", "s", "c", "M", "text", "en", "en", "True")] * 3
     r = validate_silver(spark.createDataFrame(rows, COLS)).first()
     assert r["duplicate_ids"] == 2 and r["first_failure"] == "duplicate_ids"

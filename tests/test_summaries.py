@@ -29,6 +29,7 @@ def test_summary_methods_and_fallbacks(spark, sf001):
     assert {r["summary_method"] for r in template} == {summaries.METHOD_TEMPLATE}
     assert all("Posts analysés" in r["summary_text"] for r in template)
 
+    # Made-up generators: one answers, one answers nothing, one fails.
     def echo(prompts: pd.Series) -> pd.Series:
         return prompts.str.len().astype(str)
 

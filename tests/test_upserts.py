@@ -7,6 +7,7 @@ from pitchpulse.operators.upserts import upsert_columns, upsert_replace
 
 
 def test_upsert_columns_keeps_and_updates(spark):
+    # Made-up stored and new reaction rows.
     store = spark.createDataFrame([("e1", "m1", "GOAL", 0.5), ("e2", "m2", "Corner", 0.1)],
                                   "event_id string, match_id string, event_type string, delta double")
     new = spark.createDataFrame([("e1", "mX", "Goal", None), ("e3", "m3", "Goal", 0.9)],
