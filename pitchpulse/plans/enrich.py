@@ -61,6 +61,24 @@ def detect_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("post_id", "text_clean", "language", "language_group")
 
 
+def language_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per given language, how often the trained detector agrees on held-out posts.
+
+    The detector learns from silver posts whose id does not end in the
+    held-out suffix and is measured on those that do; rows with no given
+    language or ``unknown`` are left out.
+    """
+    silver = _read(spark, tables_dir, "silver_posts")
+    model = train_language_model(training_rows(silver))
+    held = held_out_rows(silver).filter(F.col("language").isNotNull()
+                                        & (F.col("language") != "unknown"))
+    scored = model.predict(held, "predicted_language")
+    agree = F.col("predicted_language") == F.col("language")
+    return (scored.groupBy("language")
+            .agg(F.count(F.lit(1)).alias("posts"), F.count_if(agree).alias("agreeing"))
+            .withColumn("agreement", F.col("agreeing") / F.col("posts")))
+
+
 def rule_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver = _read(spark, tables_dir, "silver_posts")
     return silver.select("post_id", "text_clean",

@@ -64,3 +64,13 @@ def test_overlay_keeps_rows_and_rule_topics_below_threshold(spark, sf001):
     assert full.count() == enriched.count()
     methods = {r[0] for r in full.select("topic_method").distinct().collect()}
     assert "cluster_sample" in methods
+
+
+def test_language_quality_report(spark, sf001):
+    from pitchpulse.plans.enrich import language_quality
+
+    rows = {r["language"]: r for r in language_quality(spark, sf001).collect()}
+    assert "unknown" not in rows and None not in rows
+    assert all(0 <= r["agreeing"] <= r["posts"] for r in rows.values())
+    en = rows["en"]
+    assert en["agreement"] == en["agreeing"] / en["posts"] and en["agreement"] >= 0.75
