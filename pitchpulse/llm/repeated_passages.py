@@ -38,7 +38,7 @@ def _cut(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.n
 def _probes(block: int, buckets: int):
     """Rolling block hashes by bucket, each once (twice if it repeats), and the anchors."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 16 << 20):
+        for batch in slices(batches, "text", 6 << 20):
             hashes, bounds = hash_words(split_words(batch.column("text")))
             rolling, inside = window_hashes(hashes, block), _inside(bounds, block)
             sent, times = np.unique(rolling[inside], return_counts=True)
@@ -204,9 +204,8 @@ def repeated_passages(documents: DataFrame, window: int = 35,
 
     # Texts with repeated blocks, one copy of each, in packs of bounded size.
     packs = buckets * 4
-    rows.join(flagged, KEY).groupBy(*KEY).agg(
-        F.count("*").alias("n"), F.first("text").alias("text"), F.first("blocks").alias("blocks")) \
-        .groupBy(F.pmod("k1", F.lit(packs)).alias("pack")).agg(
+    rows.groupBy(*KEY).agg(F.count("*").alias("n"), F.first("text").alias("text")) \
+        .join(flagged, KEY).groupBy(F.pmod("k1", F.lit(packs)).alias("pack")).agg(
             F.collect_list(F.struct("k1", "k2", "text", "n", "blocks")).alias("x")) \
         .select("pack", F.col("x.k1").alias("k1"), F.col("x.k2").alias("k2"),
                 F.col("x.text").alias("texts"), F.col("x.n").alias("counts"),
