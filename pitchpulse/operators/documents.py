@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchpulse.functions.text import parse_iso_timestamp
@@ -66,7 +66,12 @@ def append_documents(stored: DataFrame, new_docs: DataFrame,
         if clash:
             raise DuplicatePostError("the batch holds post ids that are repeated or already stored")
     added = first_of_id.select("post_id", "_d.*").select(*DOCUMENT_COLUMNS)
-    skipped = new_docs.join(added.select("post_id"), "post_id", "left_anti")
+    # Every row beyond the first of an id that is added, and all rows of stored ids.
+    again = F.row_number().over(Window.partitionBy("post_id").orderBy(
+        "processed_at", "text_clean", "created_at"))
+    skipped = new_docs.join(stored.select("post_id").withColumn("_stored", F.lit(True)),
+                            "post_id", "left").withColumn("_again", again) \
+        .where("_stored OR _again > 1").drop("_stored", "_again")
     collection = stored.select(*DOCUMENT_COLUMNS).unionByName(added)
     return collection, skipped
 

@@ -1,36 +1,33 @@
 """Match event sheet: tagging posts by text, and the match dimensions.
 
-The event sheet is a small, ordered dimension.  Tagging ships it to every
-task once, as one array sorted by ``event_order`` (a scalar subquery), and
-each post takes the first event whose player, goal keyword or team occurs in
-its text.  Posts are never shuffled.
+Tagging reduces the sheet to its distinct names, each with the first event that
+it stands for, and looks for all of them in one scan of a post's text.  The
+scan's cost does not grow with the sheet.  Posts are never shuffled.
 """
 
 from __future__ import annotations
 
+import ahocorasick
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchpulse.functions.text import clean_text, match_slug
-from pitchpulse.sources.tables import require_small, row_count_at_most
-
-# Sheets up to this many rows are compiled into one generated expression;
-# longer ones are matched by folding over the sheet as an array value.
-MAX_COMPILED_EVENTS = 5_000
 
 EVENT_FIELDS = ["event_order", "match", "event_type", "team", "player"]
 
 
-def _event_array(clock: DataFrame) -> Column:
-    require_small(clock, "match event sheet")
-    e = F.struct(
-        F.col("event_order").cast("int").alias("event_order"),
-        F.lower(F.coalesce(F.col("player"), F.lit(""))).alias("player_key"),
-        F.lower(F.coalesce(F.col("event_type"), F.lit(""))).alias("type_key"),
-        F.lower(F.coalesce(F.col("team"), F.lit(""))).alias("team_key"),
-        *[F.col(c) for c in EVENT_FIELDS[1:]],
-    )
-    return clock.agg(F.sort_array(F.collect_list(e))).scalar()
+def _sheet_terms(clock: DataFrame, by_rule: bool) -> list:
+    """Distinct lower-cased terms, each with its best (kind of match, event order)."""
+    kinds = [F.col("player"), F.when(F.lower("event_type").contains("goal"), "goal"),
+             F.col("team")]
+    found = F.explode(F.array(*[F.struct(
+        F.lower(term).alias("term"),
+        F.struct(F.lit(i if by_rule else 0).alias("kind"),
+                 F.col("event_order").cast("long").alias("order")).alias("best"))
+        for i, term in enumerate(kinds)]))
+    return clock.where("event_order IS NOT NULL").select(found.alias("t")).where("t.term <> ''") \
+        .groupBy("t.term").agg(F.min("t.best").alias("best")).collect()
 
 
 def first_match_event(posts: DataFrame, clock: DataFrame, text_col: str = "text_clean",
@@ -47,106 +44,31 @@ def first_match_event(posts: DataFrame, clock: DataFrame, text_col: str = "text_
     goal, then any team), each in sheet order, instead of by sheet order
     alone.  ``clean_names`` cleans player and team names like post texts, so
     hyphenated or accented names can match cleaned text.
-
-    A sheet of at most ``MAX_COMPILED_EVENTS`` rows is compiled into a
-    generated expression: one substring test per distinct name, then the
-    events in sheet order.  A longer sheet is folded as an array value.
     """
     if priority not in ("order", "rule"):
         raise ValueError("priority must be 'order' or 'rule'")
     if clean_names:
         clock = clock.withColumns({"player": clean_text(F.col("player")),
                                    "team": clean_text(F.col("team"))})
-    if priority == "rule" or row_count_at_most(clock, MAX_COMPILED_EVENTS):
-        return _first_match_compiled(posts, clock, text_col, out_col, priority)
-    return _first_match_folded(posts, clock, text_col, out_col)
-
-
-def _first_match_compiled(posts: DataFrame, clock: DataFrame, text_col: str,
-                          out_col: str, priority: str = "order") -> DataFrame:
-    if priority == "rule":
-        require_small(clock, "match event sheet", MAX_COMPILED_EVENTS)
-    # The sheet is small (checked by the caller): its rows become literals.
-    sheet = sorted(clock.select(*EVENT_FIELDS).distinct().collect(),
-                   key=lambda r: (r["event_order"], tuple(str(x) for x in r)))
-    keys: dict[str, str] = {}
-    for r in sheet:
-        for name in (r["player"], r["team"]):
-            if name:
-                keys.setdefault(name.lower(), f"_k{len(keys)}")
-    text = F.lower(F.coalesce(F.col(text_col), F.lit("")))
-    d = posts.withColumn("_text", text)
-    d = d.withColumns({"_goal": F.col("_text").contains("goal"),
-                       **{c: F.col("_text").contains(k) for k, c in keys.items()}})
-    def tests_of(r, kinds) -> list[Column]:
-        out = []
-        if "player" in kinds and r["player"]:
-            out.append(F.col(keys[r["player"].lower()]))
-        if "goal" in kinds and "goal" in (r["event_type"] or "").lower():
-            out.append(F.col("_goal"))
-        if "team" in kinds and r["team"]:
-            out.append(F.col(keys[r["team"].lower()]))
-        return out
-
-    passes = [("player", "goal", "team")] if priority == "order" else \
-        [("player",), ("goal",), ("team",)]
-    order = None
-    for kinds in passes:
-        for r in sheet:
-            tests = tests_of(r, kinds)
-            if not tests:
-                continue
-            cond = tests[0]
-            for t in tests[1:]:
-                cond = cond | t
-            value = F.lit(r["event_order"]).cast("int")
-            order = F.when(cond, value) if order is None else order.when(cond, value)
-    if order is None:
-        order = F.lit(None).cast("int")
-    # The CASE WHEN yields only the event's order; its fields come from the
-    # sheet by a broadcast join (the sheet's size is checked above).
-    events = (clock.groupBy(F.col("event_order").cast("int").alias("_order"))
-              .agg(F.struct(F.col("_order").alias("event_order"),
-                            *[F.min(c).alias(c) for c in EVENT_FIELDS[1:]]).alias(out_col)))
-    tagged = d.withColumn("_order", order).drop("_text", "_goal", *keys.values())
-    return tagged.join(F.broadcast(events), "_order", "left").drop("_order")
-
-
-def _first_match_folded(posts: DataFrame, clock: DataFrame, text_col: str = "text_clean",
-                      out_col: str = "event") -> DataFrame:
-    """Add ``out_col``: struct of the first matching sheet event, or null.
-
-    With text and event fields lower-cased, an event matches when its player
-    is non-empty and a substring of the text, or ``goal`` occurs in both the
-    text and the event type, or its team is non-empty and a substring of the
-    text.  The smallest ``event_order`` wins.  There are no word boundaries.
+    terms = ahocorasick.Automaton()
+    for row in _sheet_terms(clock, priority == "rule"):
+        terms.add_word(row["term"], tuple(row["best"]))
+    terms.make_automaton()
+    shared = posts.sparkSession.sparkContext.broadcast(terms) if len(terms) else None
+
+    @F.pandas_udf("long")
+    def first_order(texts: pd.Series) -> pd.Series:
+        scan = shared.value.iter
+        best = [min((value for _, value in scan(t)), default=(0, None))[1] for t in texts]
+        return pd.Series(best, dtype="Int64")
 
-    The sheet is one array value; the text is bound once as a lambda
-    variable (so it is computed once per row even where the optimizer
-    inlines it), each event is tested to a boolean, and the first true
-    position picks the event.
-    """
     text = F.lower(F.coalesce(F.col(text_col), F.lit("")))
-    events = F.col("_events")
-
-    def first_hit(x: Column) -> Column:
-        t, goal_in_text = x["t"], x["g"]
-
-        def matches(e: Column) -> Column:
-            player = (F.length(e["player_key"]) > 0) & t.contains(e["player_key"])
-            goal = goal_in_text & e["type_key"].contains("goal")
-            team = (F.length(e["team_key"]) > 0) & t.contains(e["team_key"])
-            return player | goal | team
-
-        return F.array_position(F.transform(events, matches), True)
-
-    bound = F.array(F.struct(text.alias("t"), text.contains("goal").alias("g")))
-    position = F.get(F.transform(bound, first_hit), 0)
-    d = posts.withColumn("_events", _event_array(clock))
-    d = d.withColumn("_hit", F.get(events, (position - 1).cast("int")))
-    return (d.withColumn(out_col, F.when(F.col("_hit").isNotNull(), F.struct(
-                *[F.col("_hit")[c].alias(c) for c in EVENT_FIELDS])))
-            .drop("_events", "_hit"))
+    # Marked nondeterministic so that later filters do not repeat the scan.
+    order = first_order.asNondeterministic()(text) if shared else F.lit(None).cast("long")
+    events = (clock.groupBy(F.col("event_order").cast("long").alias("_order"))
+              .agg(F.struct(F.col("_order").cast("int").alias("event_order"),
+                            *[F.min(c).alias(c) for c in EVENT_FIELDS[1:]]).alias(out_col)))
+    return posts.withColumn("_order", order).join(events, "_order", "left").drop("_order")
 
 
 def tag_posts(posts: DataFrame, clock: DataFrame, text_col: str = "text_clean") -> DataFrame:

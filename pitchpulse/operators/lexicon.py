@@ -1,48 +1,75 @@
-"""Lexicon sentiment scoring, as Spark column expressions.
+"""Lexicon sentiment scoring with hashed lookups.
 
-The lexicon (``term``, ``kind``, ``weight``) is folded into three maps by a
-scalar subquery that Spark evaluates once and hands to every task, so posts
-are scored row by row with no join and no shuffle.  Weights are held as
-scaled integers so that a post's sum does not depend on summation order.
+The lexicon (``term``, ``kind``, ``weight``) becomes three dictionaries that
+every executor holds once; posts are scored in Arrow batches with no join and
+no shuffle.  A post's cost depends on its length, not on the lexicon's size.
+Weights are used as given, and sums do not depend on the order of words.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from decimal import Decimal
+
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchpulse.functions.labels import compound_label, polarity_label
 from pitchpulse.functions.text import split_tokens
-from pitchpulse.sources.tables import require_small
 
 # Factor applied once to a term preceded by a negator within three tokens.
-NEGATION_FACTOR_PERCENT = -74
+NEGATION_FACTOR = -0.74
 # Normalisation constant of the compound score s / sqrt(s^2 + alpha).
 NORMALIZATION_ALPHA = 15.0
-# Lexicon weights are stored as integers in units of 1e-4.
-_WEIGHT_SCALE = 10_000
 # Polarity is the mean valence divided by this, to land in [-1, 1].
-POLARITY_DIVISOR = 4.0
+POLARITY_DIVISOR = 4
+
+
+def _dictionaries(lexicon: DataFrame) -> dict[str, dict]:
+    """Term weights by kind."""
+    kinds: dict[str, dict[str, float]] = {"valence": {}, "booster": {}, "negator": {}}
+    for row in lexicon.select("term", "kind", F.col("weight").cast("double")).toLocalIterator():
+        kinds.setdefault(row[1], {})[row[0]] = row[2]
+    # As decimals, a mean that lies on a label's threshold is found to lie there.
+    kinds["exact"] = {t: Decimal(repr(w)) for t, w in kinds["valence"].items()}
+    return kinds
+
+
+def compound_score(tokens: list[str], kinds: dict[str, dict[str, float]]) -> float:
+    """A token list's compound score; see :func:`lexicon_sentiment`."""
+    valence, booster, negator = kinds["valence"], kinds["booster"], kinds["negator"]
+    parts = []
+    for i, token in enumerate(tokens):
+        weight = valence.get(token)
+        if not weight:
+            continue
+        if i:
+            boost = booster.get(tokens[i - 1], 0.0)
+            weight += boost if weight > 0 else -boost
+        if any(t in negator for t in tokens[max(0, i - 3):i]):
+            weight *= NEGATION_FACTOR
+        parts.append(weight)
+    total = math.fsum(parts)
+    return total / math.sqrt(total * total + NORMALIZATION_ALPHA)
 
 
-def lexicon_maps(lexicon: DataFrame) -> Column:
-    """Scalar subquery: struct of ``valence``, ``booster`` and ``negator`` maps."""
-    require_small(lexicon, "sentiment lexicon")
-    scaled = F.round(F.col("weight") * _WEIGHT_SCALE).cast("long")
+def mean_polarity(tokens: list[str], kinds: dict[str, dict[str, float]]) -> float:
+    """The mean valence of a token list's lexicon words over 4; 0 without any."""
+    found = [w for w in map(kinds["exact"].get, tokens) if w is not None]
+    return float(sum(found) / (len(found) * POLARITY_DIVISOR)) if found else 0.0
 
-    def kind_map(kind: str) -> Column:
-        entry = F.when(F.col("kind") == kind, F.struct(F.col("term"), scaled))
-        return F.map_from_entries(F.collect_list(entry))
 
-    return lexicon.agg(F.struct(
-        kind_map("valence").alias("valence"),
-        kind_map("booster").alias("booster"),
-        kind_map("negator").alias("negator"),
-    )).scalar()
+def _scored(df: DataFrame, lexicon: DataFrame, text_col: str, rule):
+    shared = df.sparkSession.sparkContext.broadcast(_dictionaries(lexicon))
 
+    @F.pandas_udf("double")
+    def score(tokens: pd.Series) -> pd.Series:
+        kinds = shared.value
+        return pd.Series([rule(t.tolist(), kinds) for t in tokens], dtype="float64")
 
-def _with_tokens(df: DataFrame, lexicon: DataFrame, text_col: str) -> DataFrame:
-    return df.withColumns({"_lex": lexicon_maps(lexicon), "_tok": split_tokens(text_col)})
+    # Marked nondeterministic so that labels and filters do not score again.
+    return score.asNondeterministic()(split_tokens(text_col))
 
 
 def lexicon_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "text_clean",
@@ -55,34 +82,8 @@ def lexicon_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "text_c
     multiplied by -0.74 once if a negator is among the three tokens before it.
     With s the sum, the score is ``s / sqrt(s*s + 15)``.
     """
-    d = _with_tokens(df, lexicon, text_col)
-    valence, booster, negator = (F.col("_lex.valence"), F.col("_lex.booster"),
-                                 F.col("_lex.negator"))
-    zero = F.lit(0).cast("long")
-    none = F.lit(None).cast("string")
-    start = F.struct(zero.alias("s"), none.alias("p1"), none.alias("p2"), none.alias("p3"))
-
-    def is_negator(tok: Column) -> Column:
-        return F.coalesce(F.map_contains_key(negator, tok), F.lit(False))
-
-    def step(acc: Column, t: Column) -> Column:
-        # p1, p2, p3: the one, two and three tokens before t.
-        w = F.element_at(valence, t)
-        boost = F.coalesce(F.element_at(booster, F.coalesce(acc["p1"], F.lit(""))), zero)
-        boosted = w + F.signum(w).cast("long") * boost
-        negated = is_negator(acc["p1"]) | is_negator(acc["p2"]) | is_negator(acc["p3"])
-        factor = F.when(negated, F.lit(NEGATION_FACTOR_PERCENT)).otherwise(F.lit(100))
-        v = F.when(w.isNull(), zero).otherwise(boosted * factor)
-        return F.struct((acc["s"] + v).alias("s"), t.alias("p1"), acc["p1"].alias("p2"),
-                        acc["p2"].alias("p3"))
-
-    # Units of 1e-6: weights in 1e-4 times a factor in percent.
-    total = F.aggregate(F.col("_tok"), start, step)["s"]
-    s = total / F.lit(float(_WEIGHT_SCALE * 100))
-    score = s / F.sqrt(s * s + F.lit(NORMALIZATION_ALPHA))
-    return (d.withColumn(score_col, score)
-            .withColumn(label_col, compound_label(F.col(score_col)))
-            .drop("_lex", "_tok"))
+    return df.withColumn(score_col, _scored(df, lexicon, text_col, compound_score)) \
+        .withColumn(label_col, compound_label(F.col(score_col)))
 
 
 def polarity_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "text_clean",
@@ -93,20 +94,5 @@ def polarity_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "text_
     Every occurrence counts; negators and boosters play no part; 0 when no
     word is a valence term.  The label uses strict 0.1 thresholds.
     """
-    d = _with_tokens(df, lexicon, text_col)
-    valence = F.col("_lex.valence")
-    zero = F.lit(0).cast("long")
-    start = F.struct(zero.alias("s"), zero.alias("n"))
-
-    def step(acc: Column, t: Column) -> Column:
-        w = F.element_at(valence, t)
-        return F.struct((acc["s"] + F.coalesce(w, zero)).alias("s"),
-                        (acc["n"] + F.when(w.isNotNull(), 1).otherwise(0)).alias("n"))
-
-    folded = F.aggregate(F.col("_tok"), start, step)
-    d = d.withColumn("_fold", folded)
-    mean = F.col("_fold.s") / F.col("_fold.n") / F.lit(_WEIGHT_SCALE * POLARITY_DIVISOR)
-    polarity = F.when(F.col("_fold.n") > 0, mean).otherwise(F.lit(0.0))
-    return (d.withColumn(polarity_col, polarity)
-            .withColumn(label_col, polarity_label(F.col(polarity_col)))
-            .drop("_lex", "_tok", "_fold"))
+    return df.withColumn(polarity_col, _scored(df, lexicon, text_col, mean_polarity)) \
+        .withColumn(label_col, polarity_label(F.col(polarity_col)))

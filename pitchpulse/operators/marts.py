@@ -7,7 +7,7 @@ match or hour only adds rows to combine, not to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchpulse.functions.labels import (NEGATIVE_FR, NEUTRAL_FR, POSITIVE_FR,
@@ -75,3 +75,18 @@ def topic_hourly(docs: DataFrame, label_col: str = "topic.label") -> DataFrame:
     return (with_hour(docs).filter(label.isNotNull() & (label != ""))
             .groupBy("hour_ts", "match_id", label.alias("topic"))
             .agg(F.count(F.lit(1)).alias("occurrences")))
+
+
+def trending_topics(hourly: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` topics with the largest gain per hour and match.
+
+    ``hourly`` comes from :func:`topic_hourly`.  A topic's gain is its posts
+    less those of exactly one hour before, or less 0 without such a row.
+    """
+    before = hourly.select((F.col("hour_ts") + F.expr("INTERVAL 1 HOUR")).alias("hour_ts"),
+                           "match_id", "topic", F.col("occurrences").alias("_before"))
+    gained = hourly.join(before, ["hour_ts", "match_id", "topic"], "left").withColumn(
+        "gain", F.col("occurrences") - F.coalesce("_before", F.lit(0))).where("gain > 0")
+    best = Window.partitionBy("hour_ts", "match_id").orderBy(F.desc("gain"), "topic")
+    return gained.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
+        .select("hour_ts", "match_id", "rank", "topic", "occurrences", "gain")

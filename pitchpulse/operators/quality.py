@@ -72,7 +72,7 @@ _FAILURE_COUNT = {"empty": "total_rows", "null_post_id": "null_post_ids",
 
 # Checks that make scoring impossible: no columns to read, nothing to score,
 # or no text to score.
-SCORING_CHECKS = ("missing_columns", "empty", "null_text", "blank_text")
+SCORING_CHECKS = ("missing_columns", "empty")
 ALL_CHECKS = ("missing_columns", "empty", "null_post_id", "null_text", "duplicate_ids",
               "blank_text")
 

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from pitchpulse.functions.labels import round_half_even, sentiment_value, short_decimal
 from pitchpulse.functions.text import parse_iso_timestamp
-from pitchpulse.sources.tables import broadcast_if_small
 
 DEFAULT_WINDOW_MINUTES = 15
 DEFAULT_SWEEP_MINUTES = (2, 5, 15)
@@ -64,7 +63,7 @@ def window_pairs(posts: DataFrame, events: DataFrame, max_minutes: int) -> DataF
               F.floor((F.col("_t_us") + width - 1) / width)))))
     p = posts.withColumns({"_p_us": F.unix_micros(F.col("created_ts"))})
     p = p.withColumn("_bin", F.floor(F.col("_p_us") / width))
-    pairs = p.join(broadcast_if_small(ev), ["match_id", "_bin"])
+    pairs = p.join(ev, ["match_id", "_bin"])
     offset = F.col("_p_us") - F.col("_t_us")
     return (pairs.withColumn("offset_us", offset)
             .filter((F.col("offset_us") >= -width) & (F.col("offset_us") < width))

@@ -114,18 +114,22 @@ def trend_summaries(ctx: DataFrame, generated_at=None,
         out = base.select("match_id", "match_name", F.col("_template").alias("summary_text"),
                           F.lit(METHOD_TEMPLATE).alias("summary_method"))
     else:
+        def one_summary(prompt, template):
+            """One prompt at a time, so a failure costs only its own summary."""
+            try:
+                text = pd.Series(generator(pd.Series([prompt]))).iloc[0]
+            except Exception:
+                return template, METHOD_TEMPLATE_ERROR
+            if pd.isna(text) or not str(text).strip():
+                return template, METHOD_TEMPLATE_EMPTY
+            return str(text), METHOD_GENERATED
+
         def generate(batches):
             for pdf in batches:
-                try:
-                    texts = pd.Series(generator(pdf["_prompt"]), index=pdf.index).astype("object")
-                    empty = texts.isna() | (texts.astype(str).str.strip() == "")
-                    method = empty.map({True: METHOD_TEMPLATE_EMPTY, False: METHOD_GENERATED})
-                    texts = texts.where(~empty, pdf["_template"])
-                except Exception:
-                    texts = pdf["_template"]
-                    method = pd.Series(METHOD_TEMPLATE_ERROR, index=pdf.index)
+                told = [one_summary(*row) for row in zip(pdf["_prompt"], pdf["_template"])]
                 yield pd.DataFrame({"match_id": pdf["match_id"], "match_name": pdf["match_name"],
-                                    "summary_text": texts, "summary_method": method})
+                                    "summary_text": [text for text, _ in told],
+                                    "summary_method": [method for _, method in told]})
 
         out = base.mapInPandas(generate, "match_id string, match_name string, "
                                          "summary_text string, summary_method string")

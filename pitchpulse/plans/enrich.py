@@ -86,14 +86,17 @@ def rule_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
         "post_id", "text_clean", "_t.topic_id", "_t.topic_label", "_t.topic_method")
 
 
-def gate_input(prepared: DataFrame) -> dict:
-    """Stop the run unless the rows about to be scored can be scored.
+def gate_silver(silver: DataFrame, out_dir: str, strict: bool = False) -> dict:
+    """Check the silver table, keep the report with the run, and stop on a failure.
 
-    The six checks run on those rows; missing columns, no rows, null or
-    blank texts stop the run.  Null and repeated ids are reported, not
-    fatal: rows are scored one by one and never joined back by id.
+    Missing columns and an empty table stop every run, by name.  The other
+    checks stop it if ``strict``: rows without a usable text are left out
+    before scoring, and no row is joined back by its id.
     """
-    return quality.require_valid(quality.validate_silver(prepared), quality.SCORING_CHECKS)
+    report = quality.validate_silver(silver)
+    report.coalesce(1).write.mode("errorifexists").json(f"{out_dir}/validation")
+    return quality.require_valid(
+        report, quality.ALL_CHECKS if strict else quality.SCORING_CHECKS)
 
 
 def score_sentiment(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
@@ -108,16 +111,14 @@ def enrich_sentiment_run(spark: SparkSession, tables_dir: str, run_ts=None,
                          out_dir: str | None = None, gate: str = "input") -> DataFrame:
     """Validate, score every valid silver post, and write the scored file.
 
-    ``gate`` chooses the checks: ``input`` (those scoring needs, on the valid
-    rows about to be scored), ``silver`` (all six on every silver row, as a
-    strict gate) or ``none``.
+    All six checks run on the silver table and their report is written with the
+    run.  ``gate`` says which of them stop it: ``input`` (missing columns, no
+    rows), ``silver`` (any) or ``none``.
     """
     out = out_dir or run_dir(spark, "enrich_sentiment_run")
     silver = _read(spark, tables_dir, "silver_posts")
-    if gate == "silver":
-        quality.require_valid(quality.validate_silver(silver))
-    elif gate == "input":
-        gate_input(quality.prepare_enrich_input(silver, run_ts))
+    if gate != "none":
+        gate_silver(silver, out, gate == "silver")
     scored = score_sentiment(spark, tables_dir, run_ts)
     scored.write.mode("errorifexists").parquet(f"{out}/posts_with_sentiment")
     return spark.read.parquet(f"{out}/posts_with_sentiment")
@@ -293,13 +294,13 @@ def enrich_full_run(spark: SparkSession, tables_dir: str, run_ts=None,
             status.append((name, "ok", rows, detail))
             return True
         except Exception as exc:
-            status.append((name, "failed", None, f"{type(exc).__name__}: {exc}"[:500]))
+            status.append((name, "failed", None, f"{type(exc).__name__}: {exc}"))
             return False
 
     def validation():
         silver = _read(spark, tables_dir, "silver_posts")
-        row = gate_input(quality.prepare_enrich_input(silver, run_ts))
-        return row["total_rows"], "checks passed on the rows to score"
+        row = gate_silver(silver, out)
+        return row["total_rows"], f"{out}/validation"
 
     def topics():
         enriched = enrich_topic_run(spark, tables_dir, run_ts, f"{out}/topics")

@@ -63,6 +63,12 @@ def collect_raw_posts(spark: SparkSession, tables_dir: str, out_dir: str | None
         f"{out}/messages/raw_posts")
 
 
+def _keep_counters(spark: SparkSession, counters: dict, path: str) -> None:
+    """Write a run's counters as one JSON row beside its data."""
+    spark.createDataFrame([tuple(counters.values())], list(counters)).coalesce(1) \
+        .write.mode("append").json(path)
+
+
 def clean_messages(spark: SparkSession, messages: DataFrame, out_dir: str) -> dict:
     """Decode, clean and filter one batch of messages into a silver snapshot.
 
@@ -78,7 +84,9 @@ def clean_messages(spark: SparkSession, messages: DataFrame, out_dir: str) -> di
         counters = ops.cleaning_counters(decoded).first().asDict()
     finally:
         decoded.unpersist()
-    return {"snapshot_id": sid, **counters}
+    counters = {"snapshot_id": sid, **counters}
+    _keep_counters(spark, counters, f"{out_dir}/cleaning_counters")
+    return counters
 
 
 def _latest_silver(spark: SparkSession, out_dir: str) -> DataFrame | None:
@@ -133,7 +141,9 @@ def gold_refresh(spark: SparkSession, tables_dir: str, run_ts=None,
     """Gold posts from the NLP posts of the message stream, fully reloaded."""
     out = out_dir or run_dir(spark, "gold_refresh")
     posts = nlp_posts_refresh(spark, tables_dir, run_ts, out)
-    gold, _ = refresh_gold(spark, posts, _read(spark, tables_dir, "match_clock"), f"{out}/gold")
+    gold, counters = refresh_gold(spark, posts, _read(spark, tables_dir, "match_clock"),
+                                  f"{out}/gold")
+    _keep_counters(spark, counters, f"{out}/gold_counters")
     return gold
 
 
@@ -214,49 +224,63 @@ def normalize_sentiment_labels(spark: SparkSession, tables_dir: str, run_ts=None
                        to_french_label(F.col("sentiment_label")).alias("label_fr"))
 
 
-# Dashboard queries read the written gold table, as a dashboard would: the
-# write cuts the lineage, so their filters reach the Parquet scan instead of
-# re-running the tagging expressions.
+def _gold(spark: SparkSession, tables_dir: str, gold_dir: str | None) -> DataFrame:
+    """The newest gold version in ``gold_dir``, or gold rows from the raw file.
+
+    Nothing is written, and Spark computes only the columns that a chart uses.
+    """
+    stored = VersionedTable(spark, gold_dir).read() if gold_dir else None
+    return stored if stored is not None else gold_from_raw(spark, tables_dir)
+
 
-def sentiment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboards.sentiment_distribution(lake_raw_to_gold(spark, tables_dir))
+def sentiment_distribution(spark: SparkSession, tables_dir: str,
+                           gold_dir: str | None = None) -> DataFrame:
+    return dashboards.sentiment_distribution(_gold(spark, tables_dir, gold_dir))
 
 
-def sentiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboards.sentiment_summary(lake_raw_to_gold(spark, tables_dir))
+def sentiment_summary(spark: SparkSession, tables_dir: str,
+                      gold_dir: str | None = None) -> DataFrame:
+    return dashboards.sentiment_summary(_gold(spark, tables_dir, gold_dir))
 
 
-def player_popularity(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    return dashboards.player_popularity(lake_raw_to_gold(spark, tables_dir), k)
+def player_popularity(spark: SparkSession, tables_dir: str, k: int = 10,
+                      gold_dir: str | None = None) -> DataFrame:
+    return dashboards.player_popularity(_gold(spark, tables_dir, gold_dir), k)
 
 
-def match_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboards.match_engagement(lake_raw_to_gold(spark, tables_dir))
+def match_engagement(spark: SparkSession, tables_dir: str,
+                     gold_dir: str | None = None) -> DataFrame:
+    return dashboards.match_engagement(_gold(spark, tables_dir, gold_dir))
 
 
-def event_type_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboards.event_type_sentiment(lake_raw_to_gold(spark, tables_dir))
+def event_type_sentiment(spark: SparkSession, tables_dir: str,
+                         gold_dir: str | None = None) -> DataFrame:
+    return dashboards.event_type_sentiment(_gold(spark, tables_dir, gold_dir))
 
 
-def topic_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboards.topic_distribution(lake_raw_to_gold(spark, tables_dir))
+def topic_distribution(spark: SparkSession, tables_dir: str,
+                       gold_dir: str | None = None) -> DataFrame:
+    return dashboards.topic_distribution(_gold(spark, tables_dir, gold_dir))
 
 
-def team_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboards.team_summary(lake_raw_to_gold(spark, tables_dir))
+def team_summary(spark: SparkSession, tables_dir: str,
+                 gold_dir: str | None = None) -> DataFrame:
+    return dashboards.team_summary(_gold(spark, tables_dir, gold_dir))
 
 
-def match_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboards.match_summary(lake_raw_to_gold(spark, tables_dir))
+def match_summary(spark: SparkSession, tables_dir: str,
+                  gold_dir: str | None = None) -> DataFrame:
+    return dashboards.match_summary(_gold(spark, tables_dir, gold_dir))
 
 
-def gold_sentiment_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+def gold_sentiment_hourly(spark: SparkSession, tables_dir: str,
+                          gold_dir: str | None = None) -> DataFrame:
     """Per hour and tagged match name: gold posts, lexicon labels and mean score.
 
     Lets the lake's lexicon sentiment be read next to the marts' model
     sentiment; posts without a parseable time or a tagged match are left out.
     """
-    gold = lake_raw_to_gold(spark, tables_dir)
+    gold = _gold(spark, tables_dir, gold_dir)
     label = F.col("sentiment_label")
     return (gold.filter(F.col("created_at").isNotNull() & F.col("match_name").isNotNull())
             .groupBy(hour_floor(F.col("created_at")).alias("hour_ts"), "match_name")

@@ -67,6 +67,53 @@ def upsert_sentiment_hourly(spark: SparkSession, tables_dir: str,
     return _replace(spark, merged_hourly(spark, tables_dir), f"{out}/sentiment_hourly")
 
 
+def _stored_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A topic table as of the last load: the stored hours, all under ``autre``."""
+    return _read(spark, tables_dir, "hourly_store").select(
+        "hour_ts", "match_id", F.lit("autre").alias("topic"),
+        F.col("post_count").alias("occurrences"))
+
+
+def _stored_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A timeline as of the last load: the stored hours, all ``neutre``."""
+    return _read(spark, tables_dir, "hourly_store").select(
+        "hour_ts", "match_id", F.col("avg_sentiment").alias("sentiment_index"),
+        F.lit("neutre").alias("dominant_sentiment"), F.col("post_count").alias("total_posts"))
+
+
+def merged_topics(spark: SparkSession, tables_dir: str, docs: DataFrame) -> DataFrame:
+    """The stored topic table after upserting the hours of ``docs`` (lazy)."""
+    return upsert_replace(_stored_topics(spark, tables_dir), marts.topic_hourly(docs),
+                          ["hour_ts", "match_id", "topic"])
+
+
+def merged_timeline(spark: SparkSession, tables_dir: str, docs: DataFrame) -> DataFrame:
+    """The stored timeline after upserting the hours of ``docs`` (lazy)."""
+    return upsert_replace(_stored_timeline(spark, tables_dir), marts.sentiment_timeline(docs),
+                          marts.HOURLY_KEYS)
+
+
+def upsert_topic_hourly(spark: SparkSession, tables_dir: str,
+                        out_dir: str | None = None) -> DataFrame:
+    """Recompute hourly topic counts and upsert them by hour, match and topic."""
+    out = out_dir or run_dir(spark, "upsert_topic_hourly")
+    return _replace(spark, merged_topics(spark, tables_dir, _docs(spark, tables_dir)),
+                    f"{out}/topic_hourly")
+
+
+def upsert_sentiment_timeline(spark: SparkSession, tables_dir: str,
+                              out_dir: str | None = None) -> DataFrame:
+    """Recompute the hourly sentiment timeline and upsert it by hour and match."""
+    out = out_dir or run_dir(spark, "upsert_sentiment_timeline")
+    return _replace(spark, merged_timeline(spark, tables_dir, _docs(spark, tables_dir)),
+                    f"{out}/sentiment_timeline")
+
+
+def trending_topics(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Per match and hour, the topics that gained most posts over the hour before."""
+    return marts.trending_topics(marts.topic_hourly(_docs(spark, tables_dir)), k)
+
+
 def load_enriched_documents(spark: SparkSession, tables_dir: str, on_duplicate: str = "skip",
                             out_dir: str | None = None) -> DataFrame:
     """Append enriched posts as documents, skipping ids already stored."""
@@ -120,15 +167,17 @@ def marts_full_refresh(spark: SparkSession, tables_dir: str, run_ts=None,
         "posts": docs,
         "sentiment_hourly": _replace(spark, upsert_replace(
             store, marts.sentiment_hourly(docs), marts.HOURLY_KEYS), f"{out}/sentiment_hourly"),
-        "sentiment_timeline": _replace(spark, marts.sentiment_timeline(docs),
+        "sentiment_timeline": _replace(spark, merged_timeline(spark, tables_dir, docs),
                                        f"{out}/sentiment_timeline"),
-        "topic_hourly": _replace(spark, marts.topic_hourly(docs), f"{out}/topic_hourly"),
+        "topic_hourly": _replace(spark, merged_topics(spark, tables_dir, docs),
+                                 f"{out}/topic_hourly"),
         "trend_summary": _replace(spark, merged_summaries(spark, tables_dir, run_ts),
                                   f"{out}/trend_summary"),
         "event_correlations": _replace(spark, merged_correlations(spark, tables_dir),
                                        f"{out}/event_correlations"),
     }
-    rows = [(name, df.count(), f"{out}/{name}") for name, df in results.items()]
+    places = {"posts": "documents/posts"}
+    rows = [(name, df.count(), f"{out}/{places.get(name, name)}") for name, df in results.items()]
     return spark.createDataFrame(rows, "table string, rows bigint, location string")
 
 
@@ -363,3 +412,32 @@ SELECT * REPLACE (processed_at AT TIME ZONE 'UTC' AS processed_at) FROM post_doc
 UNION ALL
 SELECT * FROM new
 """
+
+UPSERT_TOPIC_HOURLY_SQL = f"""
+WITH fresh AS ({TOPIC_HOURLY_SQL}),
+stored AS (SELECT hour_ts, match_id, 'autre' AS topic, post_count AS occurrences FROM hourly_store)
+SELECT * FROM fresh
+UNION ALL SELECT * FROM stored s WHERE NOT EXISTS (
+  SELECT 1 FROM fresh f WHERE f.hour_ts = s.hour_ts AND f.match_id = s.match_id
+                          AND f.topic = s.topic)
+"""
+
+UPSERT_SENTIMENT_TIMELINE_SQL = f"""
+WITH fresh AS ({SENTIMENT_TIMELINE_SQL}),
+stored AS (SELECT hour_ts, match_id, avg_sentiment AS sentiment_index,
+                  'neutre' AS dominant_sentiment, post_count AS total_posts FROM hourly_store)
+SELECT * FROM fresh
+UNION ALL SELECT * FROM stored s WHERE NOT EXISTS (
+  SELECT 1 FROM fresh f WHERE f.hour_ts = s.hour_ts AND f.match_id = s.match_id)
+"""
+
+TRENDING_TOPICS_SQL = f"""
+WITH t AS ({TOPIC_HOURLY_SQL}),
+g AS (SELECT t.*, t.occurrences - coalesce(p.occurrences, 0) AS gain
+      FROM t LEFT JOIN t p ON p.match_id = t.match_id AND p.topic = t.topic
+                          AND p.hour_ts = t.hour_ts - INTERVAL 1 HOUR)
+SELECT hour_ts, match_id, CAST(rank AS INT) AS rank, topic, occurrences, gain
+FROM (SELECT *, row_number() OVER (PARTITION BY hour_ts, match_id
+                                   ORDER BY gain DESC, topic) AS rank FROM g WHERE gain > 0)
+WHERE rank <= 5
+"""

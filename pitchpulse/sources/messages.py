@@ -54,12 +54,11 @@ def raw_to_messages(raw: DataFrame, topic: str = RAW_POSTS_TOPIC) -> DataFrame:
 
 def publish_messages(messages: DataFrame, fmt: str = "kafka", path: str | None = None,
                      options: dict[str, str] | None = None) -> None:
-    """Write ``topic`` and ``value`` columns to a message sink, unkeyed."""
-    w = messages.select("topic", "value").write.format(fmt).options(**(options or {}))
+    """Write messages to a sink, unkeyed: ``topic`` and ``value``, or all columns to files."""
     if path is None:
-        w.save()
+        messages.select("topic", "value").write.format(fmt).options(**(options or {})).save()
     else:
-        w.mode("append").save(path)
+        messages.write.format(fmt).options(**(options or {})).mode("append").save(path)
 
 
 def whole_number(text: Column) -> Column:
@@ -67,6 +66,18 @@ def whole_number(text: Column) -> Column:
     return F.regexp_replace(F.trim(text), r"\.0*$", "").try_cast("bigint")
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object.
+
+    Spark's JSON functions stop reading after the first value; inside an array
+    and inside an object, anything that follows it shows.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    inside = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.coalesce(alone & (F.size(inside) == 1) & F.json_object_keys(text).isNotNull(),
+                      F.lit(False))
+
+
 def decode_messages(messages: DataFrame, topic: str = RAW_POSTS_TOPIC) -> DataFrame:
     """Decode the messages of ``topic`` into raw post fields.
 
@@ -77,7 +88,7 @@ def decode_messages(messages: DataFrame, topic: str = RAW_POSTS_TOPIC) -> DataFr
     parsed = F.from_json(F.col("value"), _VALUE_SCHEMA)
     return (
         on_topic
-        .withColumn("is_object", F.json_object_keys("value").isNotNull())
+        .withColumn("is_object", is_json_object(F.col("value")))
         .withColumn("_m", parsed)
         .withColumns({
             "post_id": whole_number(F.col("_m")["Unnamed: 0"]),

@@ -1,14 +1,8 @@
-"""Reading the input tables, and size checks for dimension tables."""
+"""Reading the input tables, and SQL over them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Upper bound on the rows of a dimension that is shipped whole to every task
-# (match events, lexicons, per-event windows).  Bigger inputs take a shuffle
-# path or are refused.
-MAX_BROADCAST_ROWS = 200_000
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -16,26 +10,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads at most limit+1."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def broadcast_if_small(df: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is proven small.
-
-    Otherwise the join falls back to a shuffle, where adaptive execution
-    splits skewed partitions.
-    """
-    return F.broadcast(df) if row_count_at_most(df, limit) else df
-
-
-def require_small(df: DataFrame, what: str, limit: int = MAX_BROADCAST_ROWS) -> None:
-    """Refuse to ship ``df`` to every task unless it has at most ``limit`` rows."""
-    if not row_count_at_most(df, limit):
-        raise ValueError(f"{what} has more than {limit} rows; it cannot be shipped to every task")
-
-
 def run_sql(spark: SparkSession, query: str, tables: dict[str, DataFrame],
             args: dict | None = None) -> DataFrame:
     """Run parameterised SQL over named DataFrames.

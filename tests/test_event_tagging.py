@@ -62,21 +62,28 @@ def brute_force_first_event(text, sheet):
     return None
 
 
-def test_compiled_and_folded_tagging_agree_with_brute_force(spark, odd):
-    from pitchpulse.operators import event_tagging as et
-
+def test_tagging_agrees_with_brute_force_on_odd_tables(spark, odd):
     silver = spark.read.parquet(f"{odd}/silver_posts.parquet").select("post_id", "text_clean")
     clock = spark.read.parquet(f"{odd}/match_clock.parquet")
     sheet = clock.collect()
-    compiled = et._first_match_compiled(silver, clock, "text_clean", "ev")
-    folded = et._first_match_folded(silver, clock, "text_clean", "ev")
-    a = compiled.select("post_id", "text_clean", "ev.event_order").collect()
-    b = folded.select("post_id", "text_clean", "ev.event_order").collect()
-    assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
-    for r in a:
+    tagged = first_match_event(silver, clock).select("text_clean", "event.event_order").collect()
+    assert len(tagged) == silver.count()
+    for r in tagged:
         assert r["event_order"] == brute_force_first_event(r["text_clean"], sheet)
 
 
+def test_long_sheet_gives_the_same_answers(spark):
+    # 6,000 made-up events whose names overlap, so that the scan must see every substring.
+    rows = [(i, "A vs B", "Red Card", f"team{i % 700}", f"player {i}") for i in range(1, 6001)]
+    clock = spark.createDataFrame(rows, "event_order int, match string, event_type string, "
+                                        "team string, player string")
+    posts = spark.createDataFrame([(0, "player 5999 of team12"), (1, "no one"), (2, None),
+                                   (3, "xplayer 4321")], "post_id int, text_clean string")
+    got = {r["post_id"]: r["event"] and r["event"]["event_order"]
+           for r in first_match_event(posts, clock).collect()}
+    assert got == {0: 1, 1: None, 2: None, 3: 4}
+
+
 def test_rule_priority_and_clean_names(spark):
     clock = spark.createDataFrame(CLOCK, SCHEMA)
     posts = spark.createDataFrame([(0, "lio marsh saves arland"), (1, "jean luc petit booked"),

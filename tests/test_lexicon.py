@@ -59,3 +59,12 @@ def test_polarity(spark):
     assert got[2]["polarity"] == 0.0 and got[2]["sentiment_label"] == "neutral"
     assert got[3]["polarity"] == 0.0
     assert got[4]["sentiment_label"] == "positive"
+
+
+def test_weights_count_exactly_and_large_lexicons_work(spark):
+    # Made-up filler terms and a weight of six decimals.
+    rows = [(f"term{i}", "valence", 1.0) for i in range(7500)] + [("fine", "valence", 1.234567)]
+    lex = spark.createDataFrame(rows, "term string, kind string, weight double")
+    posts = spark.createDataFrame([("fine",), ("term7 fine",)], "text_clean string")
+    got = [r["polarity"] for r in polarity_sentiment(posts, lex).collect()]
+    assert got == [1.234567 / 4, (1.0 + 1.234567) / 2 / 4]

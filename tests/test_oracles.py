@@ -17,6 +17,9 @@ CASES = [
     (marts.activity_peaks, marts.ACTIVITY_PEAKS_SQL),
     (marts.topic_leaderboard, marts.TOPIC_LEADERBOARD_SQL),
     (marts.upsert_sentiment_hourly, marts.UPSERT_SENTIMENT_HOURLY_SQL),
+    (marts.upsert_topic_hourly, marts.UPSERT_TOPIC_HOURLY_SQL),
+    (marts.upsert_sentiment_timeline, marts.UPSERT_SENTIMENT_TIMELINE_SQL),
+    (marts.trending_topics, marts.TRENDING_TOPICS_SQL),
     (marts.sentiment_breakdown, marts.SENTIMENT_BREAKDOWN_SQL),
     (marts.match_sentiment_series, marts.MATCH_SENTIMENT_SERIES_SQL),
     (marts.count_posts, marts.COUNT_POSTS_SQL),
