@@ -98,20 +98,21 @@ def benchmark_overlap(documents: DataFrame, items: DataFrame, length: int = 10,
         .join(postings, ["id", "term", "pos"]).select("id", "phrase", "start").distinct()
     found = both.join(phrases.select("phrase", "terms", "items"), "phrase").groupBy("id").agg(
         F.collect_list(F.struct((F.col("start") + 1).alias("start"), F.size("terms").alias("size"),
-                                "items", "terms")).alias("maybe"))
+                                "items", "terms")).alias("__maybe")) \
+        .withColumnRenamed("id", "__id")
 
     added = ["n_words", "hits", "items", "n_hit"]
     kept = [c for c in documents.columns if c not in added]
     if slack:
-        near = "slice(w, greatest(m.start - {0}, 1), m.size + 2 * {0})".format(slack)
+        near = "slice(__words, greatest(m.start - {0}, 1), m.size + 2 * {0})".format(slack)
         test = f"size(array_except(m.terms, transform({near}, x -> {_LOWER_SQL}))) = 0"
     else:
-        test = ("m.start >= 1 and transform(slice(w, greatest(m.start, 1), m.size), "
+        test = ("m.start >= 1 and transform(slice(__words, greatest(m.start, 1), m.size), "
                 f"x -> {_LOWER_SQL}) = m.terms")
-    rows = documents.select(*kept, word_array(F.col(text_col)).alias("w")) \
-        .join(found, F.col(id_col) == F.col("id"), "left") \
-        .select(*kept, count_words(F.col("w")).alias("n_words"), F.expr(
-            f"array_sort(transform(filter(coalesce(maybe, array()), m -> {test}), "
+    rows = documents.select(*kept, word_array(F.col(text_col)).alias("__words")) \
+        .join(found, F.col(id_col) == F.col("__id"), "left") \
+        .select(*kept, count_words(F.col("__words")).alias("n_words"), F.expr(
+            f"array_sort(transform(filter(coalesce(__maybe, array()), m -> {test}), "
             "m -> named_struct('start', m.start, 'size', m.size, 'items', m.items)))")
             .alias("hits"))
     covered = ("aggregate(hits, named_struct('end', 0, 'n', 0L), (a, h) -> named_struct("

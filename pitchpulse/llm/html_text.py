@@ -93,7 +93,7 @@ def main_text(html: str | None) -> str:
     """The page's article: white space runs as one space, blocks joined by one space.
 
     The parser's events become lines, one per block.  A line's ratio of text
-    to tags is smoothed with its neighbours'; lines at or above the spread of
+    to tags is smoothed with its region's neighbours; lines at or above the spread of
     all ratios mark content.  The content lines' regions (an ``article`` or
     ``main`` element, or else the nearest section) are returned whole, so short
     lines inside an article stay.  Null and pages without text give ``""``.
@@ -109,10 +109,14 @@ def main_text(html: str | None) -> str:
         lines = [x for x in lines if x[1]]
     if not lines:
         return ""
+    regions = np.array([x[0] for x in lines])
     ratio = np.array([len(text) / max(1, tags) for _, _, text, tags in lines])
-    weight = np.convolve(np.ones(len(ratio)), SMOOTHING)[2:-2]
-    smooth = np.convolve(ratio, SMOOTHING)[2:-2] / weight
-    chosen = {lines[i][0] for i in np.flatnonzero(smooth >= min(smooth.std(), smooth.max()))}
+    smooth = np.empty(len(lines))
+    for region in np.unique(regions):
+        own = regions == region
+        smooth[own] = np.convolve(ratio[own], SMOOTHING)[2:-2] \
+            / np.convolve(np.ones(own.sum()), SMOOTHING)[2:-2]
+    chosen = set(regions[smooth >= min(smooth.std(), smooth.max())].tolist())
     return " ".join(text for region, _, text, _ in lines if region in chosen)
 
 

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from itertools import chain
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchpulse.llm.words import mix, slices
+from pitchpulse.llm.words import kept, mix, slices
 
 FEATURES = 1 << 18
 # Consecutive words labelled as one chain; a text is a row of such chains.
 CHAIN = 64
 # Words whose scores a worker process remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 
 
 @dataclass
@@ -27,33 +27,48 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray
     transitions: np.ndarray
-    # Scores of words met before, kept by a worker process.
-    known: dict[str, int] = field(default_factory=dict, repr=False)
-    table: np.ndarray | None = field(default=None, repr=False)
+
+
+class _WordTable:
+    """A worker's table of word scores under one model."""
+
+    def __init__(self, model: LanguageModel) -> None:
+        self.model = model
+        self.known: dict[str, int] = {}
+        self.table = np.zeros((0, len(model.languages)), np.float32)
 
     def word_scores(self, texts: list[list[str]]) -> tuple[list[np.ndarray], np.ndarray]:
         """For every text the table rows of its words with letters, and the table."""
-        if self.table is None or len(self.known) > REMEMBERED:
-            self.known.clear()
-            self.table = np.zeros((0, len(self.languages)), np.float32)
-        known = self.known
-        new = set(chain.from_iterable(texts)).difference(known)
-        known.update(dict.fromkeys(new, -1))
-        if new := sorted(w for w in new if _has_letter(w)):
-            known.update(zip(new, range(len(self.table), len(self.table) + len(new))))
-            self.table = np.concatenate(
-                [self.table, emissions(new, self.weights).astype(np.float32)])
-        rows = [np.fromiter(map(known.__getitem__, w), np.int64, len(w)) for w in texts]
-        return [r[r >= 0] for r in rows], self.table
-
-
-def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        known, table = self.known, self.table
+        rows = [np.fromiter((known.get(w, -2) for w in t), np.int64, len(t)) for t in texts]
+        gaps = [np.flatnonzero(r == -2) for r in rows]
+        new = sorted({t[i] for t, gap in zip(texts, gaps) for i in gap.tolist()})
+        letters = [w for w in new if _has_letter(w)]
+        if letters:
+            scores = emissions(letters, self.model.weights)
+            table = np.concatenate([table, scores.astype(np.float32)])
+        places = dict.fromkeys(new, -1) | dict(zip(letters, range(len(self.table), len(table))))
+        for t, r, gap in zip(texts, rows, gaps):
+            r[gap] = [places[t[i]] for i in gap.tolist()]
+        # The first words met hold the frequent ones; later ones are not kept.
+        if len(known) < REMEMBERED:
+            known.update(places)
+            self.table = table
+        return [r[r >= 0] for r in rows], table
+
+
+def word_features(words: list[str], at_once: int = 10_000) -> tuple[np.ndarray, np.ndarray]:
     """Hashed features of non-empty words, and where each word's features start.
 
     Features are the runs of 1 to 4 characters of the word between two edge
     marks (those with a mark are its affixes) and the whole word, whose
-    weight acts as a learned lexicon.
+    weight acts as a learned lexicon.  ``at_once`` words are worked on together.
     """
+    if len(words) > at_once:
+        parts = [word_features(words[i:i + at_once]) for i in range(0, len(words), at_once)]
+        moved = np.cumsum([0] + [len(f) for f, _ in parts])
+        return np.concatenate([f for f, _ in parts]), \
+            np.concatenate([s + m for (_, s), m in zip(parts, moved)])
     text = "".join(f"\x02{w}\x03" for w in words)
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     sizes = np.array([len(w) + 2 for w in words])
@@ -75,14 +90,17 @@ def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     owner = np.concatenate(owners)
     order = np.argsort(owner, kind="stable")
     starts = np.searchsorted(owner[order], np.arange(len(words)))
-    return (np.concatenate(found)[order] % np.uint64(FEATURES)).astype(np.int64), starts
+    return (np.concatenate(found)[order] % np.uint64(FEATURES)).astype(np.int32), starts
 
 
 def emissions(words: list[str], weights: np.ndarray) -> np.ndarray:
     """Each word's mean feature weight per language, times four."""
-    features, starts = word_features(words)
-    sizes = np.diff(np.append(starts, len(features)))
-    return np.add.reduceat(weights[features], starts, axis=0) * (4 / sizes[:, None])
+    found = []
+    for i in range(0, len(words), 10_000):
+        features, starts = word_features(words[i:i + 10_000])
+        sizes = np.diff(np.append(starts, len(features)))
+        found.append(np.add.reduceat(weights[features], starts, axis=0) * (4 / sizes[:, None]))
+    return np.concatenate(found)
 
 
 def forward_backward(scores: np.ndarray, sizes: np.ndarray, transitions: np.ndarray) -> np.ndarray:
@@ -128,7 +146,8 @@ def fit_languages(documents: DataFrame, lang_col: str = "lang", text_col: str =
     """
     rows = documents.select(F.col(lang_col).alias("lang"),
                             F.substring(text_col, 1, sample_chars).alias("text"),
-                            F.xxhash64(order).alias("rank")).where("lang IS NOT NULL AND text <> ''")
+                            F.xxhash64(order).alias("rank")) \
+        .where("lang IS NOT NULL AND text <> ''")
     first = Window.partitionBy("lang").orderBy("rank", "text")
     rows = rows.withColumn("n", F.row_number().over(first)).where(F.col("n") <= per_language)
     sample = sorted((r["rank"], r["lang"], r["text"]) for r in rows.collect())
@@ -176,11 +195,14 @@ def fit_languages(documents: DataFrame, lang_col: str = "lang", text_col: str =
 
 
 def _labels(shared):
+    key = ("languages", uuid.uuid4().hex)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
+        words = kept(key, lambda: _WordTable(model))
         kinds = len(model.languages)
-        for batch in slices(batches, "text"):
-            rows, table = model.word_scores(
+        for batch in slices(batches, "text", 2 << 20):
+            rows, table = words.word_scores(
                 [letter_words(t) for t in batch.column("text").to_pylist()])
             # Every text is cut into chains of its own.
             sizes = [np.minimum(CHAIN, len(r) - np.arange(0, len(r), CHAIN)) for r in rows]

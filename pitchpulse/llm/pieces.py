@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from os.path import commonprefix
 
 import numpy as np
@@ -12,13 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchpulse.llm.words import slices
+from pitchpulse.llm.words import kept, slices
 
 MARK = "▁"  # stands for a space
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
-# Encoded words that a worker process remembers.
-REMEMBERED = 1_000_000
+# Encoded words, and pairs of pieces, that a worker process remembers.
+REMEMBERED = 300_000
 
 
 class PieceModel:
@@ -62,13 +62,16 @@ class PieceModel:
 
     def merged(self, text: str) -> list[str]:
         """A short text by the BPE rule itself: join the best pair, the first among equals."""
-        parts = list(text)
-        while len(parts) > 1:
-            best = max(range(len(parts) - 1), key=lambda i: (
-                self.scores.get(parts[i] + parts[i + 1], -np.inf), -i))
-            if parts[best] + parts[best + 1] not in self.scores:
-                break
-            parts[best:best + 2] = [parts[best] + parts[best + 1]]
+        parts, score, never = list(text), self.scores.get, -np.inf
+        gains = [score(a + b, never) for a, b in zip(parts, parts[1:])]
+        while gains and (best := max(gains)) > never:
+            i = gains.index(best)
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del gains[i]
+            if i:
+                gains[i - 1] = score(parts[i - 1] + parts[i], never)
+            if i < len(gains):
+                gains[i] = score(parts[i] + parts[i + 1], never)
         return parts
 
     def stays(self, left: str, right: str) -> bool:
@@ -126,17 +129,19 @@ class PieceModel:
     def encode_texts(self, texts: list[str | None]) -> list[bytes]:
         """The ids of every text as 32-bit integers, by way of its distinct words."""
         words = [self.marked_words(t) if t else [] for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        if len(self.pairs) > REMEMBERED:
+            self.pairs.clear()
         known = self.known
         found = [list(map(known.get, w)) for w in words]
         gaps = [[i for i, ids in enumerate(f) if ids is None] for f in found]
-        new = {w[i] for w, gap in zip(words, gaps) for i in gap}
-        known.update((w, np.array(ids, np.int32).tobytes())
-                     for w, ids in self.encode_words(list(new)))
+        new = {w: array("i", ids).tobytes() for w, ids in self.encode_words(
+            list({w[i] for w, gap in zip(words, gaps) for i in gap}))}
         for w, f, gap in zip(words, found, gaps):
             for i in gap:
-                f[i] = known[w[i]]
+                f[i] = new[w[i]]
+        # The first words met hold the frequent ones; later ones are not kept.
+        if len(known) < REMEMBERED:
+            known.update(new)
         return [b"".join(f) for f in found]
 
     def piece_ids(self, pieces) -> list[int]:
@@ -157,15 +162,14 @@ class PieceModel:
         return text[1:] if self.leading_mark and text.startswith(" ") else text
 
 
-@lru_cache(maxsize=2)
 def _model(path: str) -> PieceModel:
-    return PieceModel(path)
+    return kept(("pieces", path), lambda: PieceModel(path))
 
 
 def _encoded(path: str, position: int, name: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(path)
-        for batch in slices(batches, name):
+        for batch in slices(batches, name, 2 << 20):
             ids = model.encode_texts(batch.column(position).to_pylist())
             ends = np.cumsum([0] + [len(x) // 4 for x in ids]).astype(np.int32)
             lists = pa.ListArray.from_arrays(

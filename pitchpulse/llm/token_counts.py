@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchpulse.llm.words import slices
+from pitchpulse.llm.words import kept, slices
 
 # A single space between two visible characters always starts a new token, so
 # the parts of a text cut there can be encoded on their own.
@@ -45,15 +44,14 @@ class _Counter:
         return [n + sum(filter(None, f)) for n, f in zip(self.encode(rest), found)]
 
 
-@lru_cache(maxsize=2)
 def _counter(path: str) -> _Counter:
-    return _Counter(path)
+    return kept(("token counts", path), lambda: _Counter(path))
 
 
 def _counts(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(path)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 2 << 20):
             sums = counter.count(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("n_bytes"), pa.array(sums, pa.int64())],

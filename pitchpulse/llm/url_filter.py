@@ -66,8 +66,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url",
                                          F.col("rule_verdict").alias("verdict"),
                                          rule.alias("rule"))).alias("best"))
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    fits = fits.toDF("__u", "__best")
     left = pages.select(*[pages[c] for c in kept], pages[url_col].alias("__url"))
-    return left.join(fits, F.col("__url") == F.col("u"), "left").select(
+    return left.join(fits, F.col("__url") == F.col("__u"), "left").select(
         *kept, url_host(F.col("__url")).alias("host"), url_path(F.col("__url")).alias("path"),
-        F.col("best.rule").alias("rule"),
-        F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
+        F.col("__best.rule").alias("rule"),
+        F.coalesce("__best.verdict", F.lit(default)).alias("verdict"))

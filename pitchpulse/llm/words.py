@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -14,6 +14,21 @@ import pyarrow.compute as pc
 SLICE_BYTES = 4 << 20
 
 
+_KEPT: dict = {}
+
+
+def kept(key: tuple, make: Callable[[], object]):
+    """An object that this worker process keeps between tasks.
+
+    Only the last one is kept: workers outlive jobs, and the models and word
+    tables of several operators would add up.
+    """
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = make()
+    return _KEPT[key]
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str,
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``limit`` bytes of ``column`` at most."""
