@@ -18,7 +18,7 @@ MARK = "▁"  # stands for a space
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 # Encoded words, and pairs of pieces, that a worker process remembers.
-REMEMBERED = 300_000
+REMEMBERED, REMEMBERED_PAIRS = 150_000, 300_000
 
 
 class PieceModel:
@@ -38,6 +38,7 @@ class PieceModel:
         self.leading_mark = norm.add_dummy_prefix
         self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == NORMAL}
         self.scores = {p.piece: p.score for p in proto.pieces if p.type == NORMAL}
+        self.names = {p: p for p in self.ids}  # so that pairs share their strings
         self.bytes = [i for i, p in enumerate(proto.pieces) if p.type == BYTE]
         self.unknown = next(i for i, p in enumerate(proto.pieces) if p.type == UNKNOWN)
         if any(MARK in p.lstrip(MARK) for p in self.ids):
@@ -77,7 +78,8 @@ class PieceModel:
     def stays(self, left: str, right: str) -> bool:
         """Whether BPE leaves two neighbouring pieces as they are."""
         pair = [left, right] if left else [right]
-        known = self.pairs[left, right] = self.merged(left + right) == pair
+        known = self.merged(left + right) == pair
+        self.pairs[self.names.get(left, left), self.names.get(right, right)] = known
         return known
 
     def last_piece(self, word: str, end: int, last: list[str]) -> str:
@@ -129,7 +131,7 @@ class PieceModel:
     def encode_texts(self, texts: list[str | None]) -> list[bytes]:
         """The ids of every text as 32-bit integers, by way of its distinct words."""
         words = [self.marked_words(t) if t else [] for t in texts]
-        if len(self.pairs) > REMEMBERED:
+        if len(self.pairs) > REMEMBERED_PAIRS:
             self.pairs.clear()
         known = self.known
         found = [list(map(known.get, w)) for w in words]

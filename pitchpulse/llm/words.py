@@ -41,6 +41,9 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
             stop = max(start + 1, int(np.searchsorted(ends, base + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+        # Arrow would keep the freed memory, and workers outlive their tasks.
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array, lower: bool = False) -> list[list[bytes]]:
