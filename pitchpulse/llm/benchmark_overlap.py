@@ -111,7 +111,8 @@ def benchmark_overlap(documents: DataFrame, items: DataFrame, length: int = 10,
                 f"x -> {_LOWER_SQL}) = m.terms")
     # Texts are split after the join: word arrays take several times their text's bytes.
     rows = documents.select(*kept).join(found, F.col(id_col) == F.col("__id"), "left") \
-        .withColumn("__words", word_array(F.col(text_col))).select(*kept, count_words(F.col("__words")).alias("n_words"), F.expr(
+        .withColumn("__words", word_array(F.col(text_col))) \
+        .select(*kept, count_words(F.col("__words")).alias("n_words"), F.expr(
             f"array_sort(transform(filter(coalesce(__maybe, array()), m -> {test}), "
             "m -> named_struct('start', m.start, 'size', m.size, 'items', m.items)))")
             .alias("hits"))
