@@ -16,6 +16,8 @@ from pitchpulse.llm.words import kept, mix, slices
 FEATURES = 1 << 18
 # Consecutive words labelled as one chain; a text is a row of such chains.
 CHAIN = 64
+# Chains that are labelled together; each takes CHAIN scores per language in several arrays.
+CHAINS_AT_ONCE = 1024
 # Words whose scores a worker process remembers.
 REMEMBERED = 200_000
 
@@ -200,7 +202,7 @@ def _labels(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         words = kept(key, lambda: _WordTable(model))
-        kinds = len(model.languages)
+        kinds, transitions = len(model.languages), model.transitions.astype(np.float32)
         for batch in slices(batches, "text", 2 << 20):
             rows, table = words.word_scores(
                 [letter_words(t) for t in batch.column("text").to_pylist()])
@@ -209,13 +211,14 @@ def _labels(shared):
             owner = np.repeat(np.arange(len(rows)), [len(s) for s in sizes])
             sizes = np.concatenate([np.empty(0, np.int64), *sizes])
             total = np.zeros((len(rows), kinds))
-            if len(sizes) and kinds:
-                filled = np.arange(CHAIN)[None, :] < sizes[:, None]
+            places = np.concatenate([np.empty(0, np.int64), *rows])
+            for i in range(0, len(sizes) if kinds else 0, CHAINS_AT_ONCE):
+                some = sizes[i:i + CHAINS_AT_ONCE]
+                filled = np.arange(CHAIN)[None, :] < some[:, None]
                 index = np.zeros(filled.shape, np.int64)
-                index[filled] = np.concatenate(rows)
-                chance = forward_backward(table[index], sizes, model.transitions
-                                          .astype(np.float32)) * filled[:, :, None]
-                np.add.at(total, owner, chance.sum(axis=1))
+                index[filled], places = np.split(places, [some.sum()])
+                chance = forward_backward(table[index], some, transitions) * filled[:, :, None]
+                np.add.at(total, owner[i:i + CHAINS_AT_ONCE], chance.sum(axis=1))
             count = np.array([len(r) for r in rows])
             best = total.argmax(axis=1) if kinds else np.zeros(len(rows), int)
             langs = [model.languages[b] if c and kinds else "und" for b, c in zip(best, count)]
