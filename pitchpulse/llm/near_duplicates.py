@@ -16,15 +16,17 @@ from pitchpulse.llm.words import hash_words, mix, slices, split_words, window_ha
 from pitchpulse.session import run_dir
 
 # Registers of a sketch: 40 bands of 6.  Two sets at a similarity of 0.8 share
-# no band with a probability of 5e-6, and fewer than two with 8e-5.
+# no band with a probability of 5e-6.
 BANDS, BAND_WIDTH = 40, 6
 REGISTERS = BANDS * BAND_WIDTH
 # Base of the register scale: neighbouring values lie 0.1 % apart.
 BASE_LOG = math.log(1.001)
 # Shingles that meet in one comparison task, give or take one document.
 BLOCK_SHINGLES = 200_000
+# Members of a bucket that meet at once, and rows of buckets in one task.
+BUCKET_ROWS, PACK_ROWS = 1000, 20_000
 
-SKETCH_SCHEMA = "id long, n long, set_hash long, set_sum long, registers binary"
+SKETCH_SCHEMA = "id long, n long, set_hash long, set_sum long, low binary, high binary"
 SET_SCHEMA = "id long, n long, registers binary, shingles binary"
 
 
@@ -95,37 +97,49 @@ def _sketches(size: int, full: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = shingle_sets(batch.column("text"), size)
-            registers = [r.tobytes() for r in sketch_sets(sets)]
+            registers = sketch_sets(sets)
             out = {"id": batch.column("id"), "n": pa.array([len(s) for s in sets], pa.int64())}
             if full:
-                out |= {"registers": pa.array(registers, pa.binary()),
+                out |= {"registers": pa.array([r.tobytes() for r in registers], pa.binary()),
                         "shingles": pa.array([s.tobytes() for s in sets], pa.binary())}
             else:
                 xor = [int(np.bitwise_xor.reduce(mix(s))) if len(s) else 0 for s in sets]
                 total = [int(s.sum(dtype=np.uint64)) if len(s) else 0 for s in sets]
                 out |= {"set_hash": pa.array(np.array(xor, np.uint64).view(np.int64)),
                         "set_sum": pa.array(np.array(total, np.uint64).view(np.int64)),
-                        "registers": pa.array(registers, pa.binary())}
+                        "low": pa.array([r.astype(np.uint8).tobytes() for r in registers],
+                                        pa.binary()),
+                        "high": pa.array([(r >> 8).astype(np.uint8).tobytes()
+                                          for r in registers], pa.binary())}
             yield pa.RecordBatch.from_pydict(out)
     return run
 
 
+def _floor(similarity: float) -> float:
+    """Five standard errors of an estimate below the wanted similarity."""
+    return similarity - 5 * math.sqrt(similarity * (1 - similarity) / REGISTERS)
+
+
+def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sets have at least ``percent`` of their union in common."""
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * shared >= percent * (len(a) + len(b) - shared)
+
+
 def _links(similarity: float):
     """Confirmed links that join the groups of one block, at most one per join."""
-    percent = round(similarity * 100)
-    # Five standard errors of the estimate below the wanted similarity.
-    floor = similarity - 5 * math.sqrt(similarity * (1 - similarity) / REGISTERS)
+    percent, floor = round(similarity * 100), _floor(similarity)
 
     def run(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("id")
         ids, n = block["id"].to_numpy(), block["n"].to_numpy().astype(float)
-        seeks, group = block["seeks"].to_numpy(), block["part"].to_numpy().copy()
+        group = ids.copy()
         registers = np.stack([np.frombuffer(r, np.uint16) for r in block["registers"]])
         sets = [np.frombuffer(s, np.uint64) for s in block["shingles"]]
         found = []
         for i in range(len(ids) - 1):
             rest = np.arange(i + 1, len(ids))
-            rest = rest[(group[rest] != group[i]) & (seeks[rest] | seeks[i])
+            rest = rest[(ids[rest] != ids[i])
                         & (np.minimum(n[rest], n[i]) >= similarity * np.maximum(n[rest], n[i]))]
             if not len(rest):
                 continue
@@ -137,14 +151,117 @@ def _links(similarity: float):
         for _, i, j in sorted(found, reverse=True):
             if group[i] == group[j]:
                 continue
-            shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * shared >= percent * (len(sets[i]) + len(sets[j]) - shared):
+            if _alike(sets[i], sets[j], percent):
                 links.append((ids[i], ids[j]))
                 group[group == group[j]] = group[i]
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
     return run
 
 
+def _likely_pairs(similarity: float):
+    """Pairs of one bucket, not yet in one component, whose registers agree often enough.
+
+    Only the registers' low bytes are compared.  Unequal registers agree there
+    now and then, so the share of equal bytes never lies below that of equal registers.
+    """
+    least = math.floor(_floor(similarity) * REGISTERS)
+
+    def run(pack: pd.DataFrame) -> pd.DataFrame:
+        pack = pack.sort_values(["bucket", "row", "col"])
+        ids, n, part, chunk = (pack[c].to_numpy() for c in ("id", "n", "part", "chunk"))
+        row, col = pack["row"].to_numpy(), pack["col"].to_numpy()
+        low = np.frombuffer(b"".join(pack["low"]), np.uint8).reshape(len(pack), REGISTERS)
+        new = np.any([np.diff(pack[c].to_numpy()) != 0 for c in ("bucket", "row", "col")], axis=0)
+        cell = np.concatenate([[0], np.cumsum(new)])
+        found, at, step = [np.empty((0, 4), np.int64)], np.arange(len(pack)), 0
+        while len(at):
+            step += 1
+            at = at[at + step < len(pack)]
+            at = at[cell[at] == cell[at + step]]
+            to = at + step
+            open_ = (part[at] != part[to]) & ((chunk[at] != chunk[to]) | (row[at] == col[at])) \
+                & (np.minimum(n[at], n[to]) >= similarity * np.maximum(n[at], n[to]))
+            i, j = at[open_], to[open_]
+            near = (low[i] == low[j]).sum(axis=1) >= least
+            i, j = i[near], j[near]
+            i, j = np.where(ids[i] < ids[j], i, j), np.where(ids[i] < ids[j], j, i)
+            found.append(np.stack([ids[i], ids[j], part[i], part[j]], axis=1))
+        return pd.DataFrame(np.unique(np.concatenate(found), axis=0),
+                            columns=["a", "b", "part_a", "part_b"])
+    return run
+
+
+def _confirmed(similarity: float):
+    """The pairs that hold on full sets, at most one per join of two components."""
+    percent = round(similarity * 100)
+
+    def run(pairs: pd.DataFrame, documents: pd.DataFrame) -> pd.DataFrame:
+        sets = {i: np.frombuffer(s, np.uint64)
+                for i, s in zip(documents["id"], documents["shingles"])}
+        head, links = {}, []
+
+        def top(x: int) -> int:
+            while x in head:
+                x = head[x]
+            return x
+        for a, b, p, q in pairs[["a", "b", "part_a", "part_b"]].itertuples(index=False):
+            p, q = top(p), top(q)
+            if p != q and _alike(sets[a], sets[b], percent):
+                links.append((a, b))
+                head[max(p, q)] = min(p, q)
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+    return run
+
+
+def _bucket_pairs(members: DataFrame, parts: DataFrame, sketches: DataFrame,
+                  similarity: float) -> DataFrame:
+    """Likely pairs among all members of a bucket that lie in different components.
+
+    The members outside a bucket's largest component meet each other and that
+    component.  Large buckets are cut into chunks, and two chunks meet in a cell.
+    """
+    rows = members.join(parts, "id", "left") \
+        .select("bucket", "id", "n", F.coalesce("component", "id").alias("part"))
+    mixed = rows.groupBy("bucket", "part").agg(F.count("*").alias("size")).groupBy("bucket").agg(
+        F.max(F.struct("size", "part")).alias("core"), F.sum("size").alias("size"),
+        F.count("*").alias("parts")).where("parts > 1")
+    whole = F.col("size") <= BUCKET_ROWS
+    outer = F.when(whole, 1).otherwise(F.ceil((F.col("size") - F.col("core.size")) / BUCKET_ROWS))
+    inner = F.when(whole, 0).otherwise(F.ceil(F.col("core.size") / BUCKET_ROWS))
+    rows = rows.join(mixed.select("bucket", F.col("core.part").alias("core"),
+                                  outer.cast("long").alias("outer"),
+                                  inner.cast("long").alias("inner")), "bucket")
+    inside = (F.col("part") == F.col("core")) & (F.col("inner") > 0)
+    deal = F.xxhash64("id", "bucket")
+    rows = rows.withColumn("chunk", F.when(inside, F.col("outer") + F.pmod(deal, "inner"))
+                           .otherwise(F.pmod(deal, "outer"))) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.when(
+            inside, F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1))) \
+        .select("bucket", "id", "n", "part", "chunk", F.least("chunk", "other").alias("row"),
+                F.greatest("chunk", "other").alias("col"))
+    folder = run_dir(members.sparkSession, "bucket_pairs")
+    rows.write.parquet(f"{folder}/cells")
+    rows = members.sparkSession.read.schema(rows.schema).parquet(f"{folder}/cells")
+    packs = rows.count() // PACK_ROWS + 1
+    return rows.join(sketches.select("id", "low"), "id") \
+        .groupBy(F.pmod(F.xxhash64("bucket", "row", "col"), F.lit(packs)).alias("pack")) \
+        .applyInPandas(_likely_pairs(similarity), "a long, b long, part_a long, part_b long") \
+        .distinct()
+
+
+def _confirm_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links among ``pairs``; documents are dealt into blocks, and two blocks meet in a task."""
+    total = sets.agg(F.sum("n")).first()[0] or 0
+    blocks = F.lit(total // BLOCK_SHINGLES + 1)
+    x, y = (F.pmod(F.xxhash64(c), blocks) for c in ("a", "b"))
+    pairs = pairs.withColumn("row", F.least(x, y)).withColumn("col", F.greatest(x, y))
+    needed = pairs.select(F.col("row").alias("i"), F.col("col").alias("j"),
+                          F.explode(F.array("a", "b")).alias("id")).distinct() \
+        .join(sets.select("id", "shingles"), "id")
+    return pairs.groupBy("row", "col").cogroup(needed.groupBy("i", "j")) \
+        .applyInPandas(_confirmed(similarity), "a long, b long")
+
+
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """One row per document with its near-duplicate component.
@@ -158,8 +275,10 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     bring together those that share bands of registers; in every bucket tie
     the members to the one that shares most buckets overall; compare each such
     group in blocks of bounded size, by the likelihood estimate and then on
-    full sets.  Members of a large group that stay unlinked visit the group's
-    other blocks.  No pair list is built, only links that join components.
+    full sets.  This joins large groups of copies without a list of their pairs.
+    Then all members of a bucket that are still in different components meet
+    each other, again in blocks of bounded size, and likely pairs are confirmed
+    on full sets.  So no pair that shares a band goes uncompared.
 
     Documents with a null or empty text have no shingles and link to nothing.
     Rows without an id keep a null component and count as kept; repeated ids
@@ -180,8 +299,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     # One row per band: which document has which register values there.
     band = F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
-        lambda k: F.xxhash64(k, F.substring("registers", k * 2 * BAND_WIDTH + 1,
-                                            F.lit(2 * BAND_WIDTH)))))
+        lambda k: F.xxhash64(k, *(F.substring(c, k * BAND_WIDTH + 1, F.lit(BAND_WIDTH))
+                                  for c in ("low", "high")))))
     bands = heads.select("id", "n", band.alias("bucket"))
     shared = bands.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     bands.join(shared, "bucket").write.parquet(f"{folder}/shared")
@@ -198,39 +317,30 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     spokes = spark.read.schema("centre long, id long, hits long, n long") \
         .parquet(f"{folder}/spokes")
 
-    # Full sets of the documents that may have a partner.
-    near = spokes.select("id").union(spokes.select("centre")).distinct()
-    texts.join(near, "id", "left_semi").mapInArrow(_sketches(shingle_words, True), SET_SCHEMA) \
-        .write.parquet(f"{folder}/sets")
-    sets = spark.read.schema(SET_SCHEMA).parquet(f"{folder}/sets")
+    def full_sets(ids: DataFrame, name: str) -> DataFrame:
+        texts.join(ids, "id", "left_semi").mapInArrow(_sketches(shingle_words, True), SET_SCHEMA) \
+            .write.parquet(f"{folder}/{name}")
+        return spark.read.schema(SET_SCHEMA).parquet(f"{folder}/{name}")
 
+    sets = full_sets(spokes.select("id").union(spokes.select("centre")).distinct(), "sets")
     blocks = spokes.groupBy("centre").agg(
         F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     placed = spokes.join(blocks, "centre").select(
-        "centre", "id", "blocks", F.pmod(F.xxhash64("id", "centre"), "blocks").alias("block"))
+        "centre", "id", F.pmod(F.xxhash64("id", "centre"), "blocks").alias("block"))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1))
-    middle = blocks.select("centre", F.col("centre").alias("id"), "blocks", every.alias("block"))
-    first = placed.union(middle).withColumn("part", F.col("id")).withColumn("seeks", F.lit(True))
-
-    def compared(rows: DataFrame) -> DataFrame:
-        return rows.join(sets, "id").groupBy("centre", "block") \
-            .applyInPandas(_links(similarity), "a long, b long")
-
-    compared(first).write.parquet(f"{folder}/links")
+    middle = blocks.select("centre", F.col("centre").alias("id"), every.alias("block"))
+    placed.union(middle).join(sets, "id").groupBy("centre", "block") \
+        .applyInPandas(_links(similarity), "a long, b long").write.parquet(f"{folder}/links")
     links = spark.read.schema("a long, b long").parquet(f"{folder}/links")
     parts = connected_components(spark, links)
 
-    # In groups of several blocks, members apart from the centre visit the other blocks.
-    wide = placed.union(middle.where("block = 0")).where("blocks > 1") \
-        .join(parts, "id", "left").withColumn("part", F.coalesce("component", "id"))
-    core = wide.where("id = centre").select("centre", F.col("part").alias("core"))
-    apart = wide.join(core, "centre").where("part <> core")
-    visits = apart.select("centre", "id", "blocks", "part", F.col("block").alias("home"),
-                          every.alias("block")).where("block <> home") \
-        .select("centre", "id", "block", "part", F.lit(True).alias("seeks"))
-    stay = wide.select("centre", "id", "block", "part", F.lit(False).alias("seeks"))
-    if not apart.isEmpty():
-        compared(visits.union(stay)).write.parquet(f"{folder}/late_links")
+    _bucket_pairs(members, parts, sketches, similarity).write.parquet(f"{folder}/pairs")
+    pairs = spark.read.schema("a long, b long, part_a long, part_b long") \
+        .parquet(f"{folder}/pairs")
+    if not pairs.isEmpty():
+        sets = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(),
+                         "pair_sets")
+        _confirm_pairs(pairs, sets, similarity).write.parquet(f"{folder}/late_links")
         links = links.union(spark.read.schema("a long, b long").parquet(f"{folder}/late_links"))
         parts = connected_components(spark, links)
 

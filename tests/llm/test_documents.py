@@ -119,6 +119,42 @@ def test_large_group_of_copies_is_linked_across_blocks(spark, monkeypatch):
     assert found == {i: c for i, (_, c) in brute_components(texts, 2).items()}
 
 
+def test_pairs_among_half_similar_documents_are_found(spark):
+    import random
+
+    draw = random.Random(3)
+    pool = [f"p{i}" for i in range(500)]
+    # Made-up word lists: 300 of 500 common words each, and after every tenth a near copy.
+    texts = {}
+    for k in range(0, 6000, 2):
+        own = draw.sample(pool, 300)
+        texts[k] = " ".join(own)
+        if k % 20 == 0:
+            spare = draw.sample(sorted(set(pool) - set(own)), 29)
+            texts[k + 1] = " ".join(own[29:] + spare)
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(df, shingle_words=1).collect()}
+    assert all(found[k + 1] == found[k] for k in range(0, 6000, 20))
+    assert sum(i == c for i, c in found.items()) == 3000
+
+
+def test_large_buckets_are_compared_in_chunks(spark, monkeypatch):
+    import random
+
+    from pitchpulse.llm import near_duplicates as module
+    monkeypatch.setattr(module, "BLOCK_SHINGLES", 2_000)
+    monkeypatch.setattr(module, "BUCKET_ROWS", 4)
+    monkeypatch.setattr(module, "PACK_ROWS", 50)
+    draw = random.Random(8)
+    base = [f"w{i}" for i in range(200)]
+    # Made-up variants of one text, most of them too far from it and from each other.
+    texts = {k: " ".join(f"z{draw.random()}" if draw.random() < 0.003 * (k % 60) else w
+                         for w in base) for k in range(1, 200)}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(df, shingle_words=1).collect()}
+    assert found == {i: c for i, (_, c) in brute_components(texts, 1).items()}
+
+
 def test_repeated_passages(spark, odd):
     for df in (rows_with_odd_texts(spark), spark.read.parquet(f"{odd}/documents.parquet")):
         found = repeated_passages(df)
