@@ -251,7 +251,8 @@ def _bucket_pairs(members: DataFrame, parts: DataFrame, sketches: DataFrame,
 
 def _confirm_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Links among ``pairs``; documents are dealt into blocks, and two blocks meet in a task."""
-    total = sets.agg(F.sum("n")).first()[0] or 0
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    total = sets.select("id", "n").join(ids, "id", "left_semi").agg(F.sum("n")).first()[0] or 0
     blocks = F.lit(total // BLOCK_SHINGLES + 1)
     x, y = (F.pmod(F.xxhash64(c), blocks) for c in ("a", "b"))
     pairs = pairs.withColumn("row", F.least(x, y)).withColumn("col", F.greatest(x, y))
@@ -317,12 +318,12 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     spokes = spark.read.schema("centre long, id long, hits long, n long") \
         .parquet(f"{folder}/spokes")
 
-    def full_sets(ids: DataFrame, name: str) -> DataFrame:
-        texts.join(ids, "id", "left_semi").mapInArrow(_sketches(shingle_words, True), SET_SCHEMA) \
-            .write.parquet(f"{folder}/{name}")
-        return spark.read.schema(SET_SCHEMA).parquet(f"{folder}/{name}")
+    # Full sets of the documents that may have a partner.
+    near = members.select("id").distinct()
+    texts.join(near, "id", "left_semi").mapInArrow(_sketches(shingle_words, True), SET_SCHEMA) \
+        .write.parquet(f"{folder}/sets")
+    sets = spark.read.schema(SET_SCHEMA).parquet(f"{folder}/sets")
 
-    sets = full_sets(spokes.select("id").union(spokes.select("centre")).distinct(), "sets")
     blocks = spokes.groupBy("centre").agg(
         F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     placed = spokes.join(blocks, "centre").select(
@@ -338,8 +339,6 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     pairs = spark.read.schema("a long, b long, part_a long, part_b long") \
         .parquet(f"{folder}/pairs")
     if not pairs.isEmpty():
-        sets = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(),
-                         "pair_sets")
         _confirm_pairs(pairs, sets, similarity).write.parquet(f"{folder}/late_links")
         links = links.union(spark.read.schema("a long, b long").parquet(f"{folder}/late_links"))
         parts = connected_components(spark, links)
