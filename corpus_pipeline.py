@@ -21,13 +21,15 @@ from pitchpulse.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents with a recognisable language, and fill in languages not given.
+    """Keep documents that are written in some language, and fill in languages not given.
 
     Texts that are null or have no letter go; a weak score alone rejects none.
+    Languages stay null if no text is labelled to learn from.
     """
     found = identify_languages(docs, fit_languages(docs))
-    return found.where("lang_pred <> 'und'") \
-        .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return found.where(F.col("text").rlike(r"\p{L}")) \
+        .withColumn("lang", F.coalesce("lang", F.expr("nullif(lang_pred, 'und')"))) \
+        .select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
