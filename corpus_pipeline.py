@@ -33,9 +33,23 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of every near-duplicate group, that with the smallest id.
+
+    Rows are told apart by id and text, so repeated and missing ids lose no
+    document.  A row without an id stays only if none in its group has one.
+    """
+    rows = docs.withColumn("row_key", F.xxhash64(
+        F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), "text"))
+    groups = near_duplicates(rows, id_col="row_key").groupBy("row_key") \
+        .agg(F.first("component_id").alias("component"), F.count("*").alias("copies"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "copies"))
+    kept = rows.select("row_key", "doc_id").distinct().join(groups, "row_key") \
+        .groupBy("component").agg(first.alias("first")).select("first.row_key", "first.copies")
+    kept.write.parquet(path := f"{run_dir(spark, 'one_of_each')}/kept")
+    kept = spark.read.schema("row_key long, copies long").parquet(path)
+    once = rows.join(kept.where("copies = 1"), "row_key", "left_semi")
+    again = rows.join(kept.where("copies > 1"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return once.union(again).select(docs.columns)
 
 
 def no_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
