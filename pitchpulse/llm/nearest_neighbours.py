@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchpulse.session import run_dir
+
 # Index tables, projections per table, and rows that one task holds on either side.
 TABLES, PROJECTIONS = 4, 8
 PART_ROWS, QUERY_ROWS = 1000, 2000
@@ -22,6 +24,7 @@ class HashIndex:
     shifts: np.ndarray
     width: float
     reach: float
+    farthest: float = np.inf  # distance up to which the reach is fitted
 
     def places(self, vectors: np.ndarray) -> np.ndarray:
         """Positions on every projection, in cells."""
@@ -56,7 +59,8 @@ def fit_index(rows: DataFrame, neighbours: int = 10, sample_rows: int = 4000,
 
     Neighbours in a sample lie farther apart than in the whole table, so a
     reach that finds ``recall`` of them finds at least as many there.  Cells are
-    as wide as half the median distance to these neighbours.
+    as wide as half the median distance to these neighbours.  The reach says
+    nothing about neighbours farther away than nearly all in the sample.
     """
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).toPandas()
     if not len(sample):
@@ -75,6 +79,7 @@ def fit_index(rows: DataFrame, neighbours: int = 10, sample_rows: int = 4000,
         return index
     distance = np.sqrt(np.maximum(np.take_along_axis(far, near, axis=1), 0))
     index.width = float(np.median(distance)) / 2 or 1.0
+    index.farthest = float(np.quantile(distance[:, -1], 0.99))
     index.shifts = random.uniform(0, index.width, TABLES * PROJECTIONS)
     places = index.places(points)
     x, low = places[:len(queries), None], np.floor(places)[near]
@@ -113,9 +118,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
     give fewer rows.
 
     Every vector has a bucket in each of several tables of p-stable hashes.  A
-    query visits buckets in the order of their distance, up to a reach fitted
-    on a bounded sample; candidates of all tables are merged and reranked on the
-    original vectors.  Vectors are dealt into parts of bounded size and meet
+    query visits all buckets within a reach fitted on a bounded sample;
+    candidates of all tables are merged and reranked on the original vectors.
+    Queries that find too few, or only vectors farther away than the reach was
+    fitted for, are compared with every vector.  Vectors are dealt into parts of bounded size and meet
     the queries block by block; a part returns its nearest ones only, so equal
     vectors or a crowded bucket cannot gather in one task.
 
@@ -132,18 +138,28 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
     rows = rows.where(same)
     asked = usable_vectors(queries, id_col, vector_col).where(same)
     parts = rows.count() // PART_ROWS + 1
-    blocks = asked.count() // QUERY_ROWS + 1
 
     def every(n: int):
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    left = asked.select("id", "v", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
-                        .alias("block"), every(parts).alias("part"))
-    right = rows.select("id", "v", every(blocks).alias("block"),
-                        F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part"))
-    found = left.groupBy("part", "block").cogroup(right.groupBy("part", "block")) \
-        .applyInPandas(_closest(index, neighbours), empty)
-    best = F.slice(F.array_sort(F.collect_set(F.struct("score", "vec_id"))), 1, neighbours)
-    return found.groupBy("query_id").agg(best.alias("best")) \
-        .select("query_id", F.posexplode("best").alias("place", "x")) \
+    def search(asked: DataFrame, index: HashIndex) -> DataFrame:
+        blocks = asked.count() // QUERY_ROWS + 1
+        left = asked.select("id", "v", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+                            .alias("block"), every(parts).alias("part"))
+        right = rows.select("id", "v", every(blocks).alias("block"),
+                            F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part"))
+        found = left.groupBy("part", "block").cogroup(right.groupBy("part", "block")) \
+            .applyInPandas(_closest(index, neighbours), empty)
+        best = F.slice(F.array_sort(F.collect_set(F.struct("score", "vec_id"))), 1, neighbours)
+        return found.groupBy("query_id").agg(best.alias("best"))
+
+    first = search(asked, index)
+    first.write.parquet(path := f"{run_dir(rows.sparkSession, 'nearest_neighbours')}/first")
+    first = rows.sparkSession.read.schema(first.schema).parquet(path)
+    sure = first.where((F.size("best") == neighbours)
+                       & (F.element_at("best", -1)["score"] <= index.farthest))
+    open_ = asked.join(sure.select(F.col("query_id").alias("id")), "id", "left_anti")
+    if not open_.isEmpty():
+        sure = sure.union(search(open_, replace(index, reach=np.inf)))
+    return sure.select("query_id", F.posexplode("best").alias("place", "x")) \
         .select("query_id", (F.col("place") + 1).alias("rank"), "x.vec_id", "x.score")

@@ -73,3 +73,17 @@ def test_neighbours_against_brute_force(spark):
     assert hits >= 0.9 * 10 * len(found)
     assert found[100] == list(range(101, 111))
     assert nearest_neighbours(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_outlying_queries_get_all_their_neighbours(spark):
+    points = np.random.default_rng(2).normal(size=(1500, 24))
+    points[::100] *= np.linspace(2, 50, 15)[:, None]
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)],
+                               "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_neighbours(df, df.where("vec_id % 100 = 0")).orderBy("rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    for i in range(0, 1500, 100):
+        far = np.sqrt(((points - points[i]) ** 2).sum(axis=1))
+        far[i] = np.inf
+        assert found[i] == np.argsort(far)[:10].tolist()
