@@ -28,7 +28,7 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
           "font", "i", "img", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp",
           "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 REGIONS = {"article", "main"}
-SECTIONS = {"body", "div", "section", "td", "table", "ul", "ol", "dl"}
+SECTIONS = {"div", "section"}
 SMOOTHING = np.exp(-0.5 * (np.arange(-2, 3) / 1.0) ** 2)
 
 
@@ -40,7 +40,8 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[int, bool, str, int]] = []
         self.open: list[tuple[str, bool, int, bool]] = []  # tag, skipped, region, in article
         self.parts: list[str] = []
-        self.tags, self.regions = 0, 0
+        self.tags = 0
+        self.outer = [0]  # the region around each region; 0 is the page itself
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -64,8 +65,8 @@ class _Lines(HTMLParser):
         skipped = skipped or tag in SKIPPED or \
             bool(names and tag not in ("html", "body") and SKIPPED_NAMES.search(names))
         if not article and (tag in REGIONS or tag in SECTIONS):
-            self.regions += 1
-            region, article = self.regions, tag in REGIONS
+            self.outer.append(region)
+            region, article = len(self.outer) - 1, tag in REGIONS
         self.open.append((tag, skipped, region, article))
 
     def handle_startendtag(self, tag, attrs) -> None:
@@ -95,8 +96,10 @@ def main_text(html: str | None) -> str:
     The parser's events become lines, one per block.  A line's ratio of text
     to tags is smoothed with its region's neighbours; lines at or above the spread of
     all ratios mark content.  The content lines' regions (an ``article`` or
-    ``main`` element, or else the nearest section) are returned whole, so short
-    lines inside an article stay.  Null and pages without text give ``""``.
+    ``main`` element, or else the nearest section) are returned whole, with the
+    sections inside them, so short lines, lists and tables of an article stay.
+    A page with a single article is that one region: there the ratios decide
+    nothing.  Null and pages without text give ``""``.
     """
     if not html:
         return ""
@@ -117,6 +120,9 @@ def main_text(html: str | None) -> str:
         smooth[own] = np.convolve(ratio[own], SMOOTHING)[2:-2] \
             / np.convolve(np.ones(own.sum()), SMOOTHING)[2:-2]
     chosen = set(regions[smooth >= min(smooth.std(), smooth.max())].tolist())
+    for region, outer in enumerate(parser.outer):  # outer regions come first
+        if outer and outer in chosen:
+            chosen.add(region)
     return " ".join(text for region, _, text, _ in lines if region in chosen)
 
 

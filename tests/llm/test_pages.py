@@ -26,6 +26,15 @@ def test_main_text_leaves_out_everything_else():
     assert main_text("<nav><a>menu<article><p>never closed menu</article>") == "never closed menu"
 
 
+def test_short_lists_and_cells_stay_without_an_article_element():
+    long = "<p>Some long paragraph of plain text without any marks at all.</p>" * 3
+    page = "<body><div><a href=1>x</a> <a href=2>y</a></div><div>" + long + \
+        "<ul><li>one</li><li>two</li></ul><table><tr><td>3</td><td>4</td></tr></table>" + \
+        "<div><b>five</b></div></div><div><a href=3>z</a></div></body>"
+    assert main_text(page).endswith("at all. one two 3 4 five")
+    assert main_text(page).startswith("Some long")
+
+
 def test_pages_keep_their_columns(spark):
     df = spark.createDataFrame([(1, PAGE, "old"), (2, None, "old")],
                                "page_id int, html string, text string")
