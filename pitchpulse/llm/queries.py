@@ -16,6 +16,7 @@ from pitchpulse.llm.pieces import decode_pieces, encode_pieces
 from pitchpulse.llm.repeated_passages import passage_digests, repeated_passages
 from pitchpulse.llm.shards import assign_shards
 from pitchpulse.llm.token_counts import count_tokens
+from pitchpulse.llm.toxicity import fit_toxicity, score_toxicity
 from pitchpulse.llm.url_filter import judge_urls
 from pitchpulse.sources.tables import read_table
 
@@ -94,3 +95,14 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 nearest vectors of every hundredth embedding."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document; a third of them is never learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    documents = read_table(spark, tables_dir, "documents")
+    model = fit_toxicity(documents.where(~held_out),
+                         read_table(spark, tables_dir, "labels").where(~held_out))
+    return score_toxicity(documents.select("doc_id", held_out.alias("held_out"), "text"), model) \
+        .select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int")
+                .alias("predicted"))
