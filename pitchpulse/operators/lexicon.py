@@ -26,7 +26,7 @@ NORMALIZATION_ALPHA = 15.0
 POLARITY_DIVISOR = 4
 
 
-def _dictionaries(lexicon: DataFrame) -> dict[str, dict]:
+def lexicon_dictionaries(lexicon: DataFrame) -> dict[str, dict]:
     """Term weights by kind."""
     kinds: dict[str, dict[str, float]] = {"valence": {}, "booster": {}, "negator": {}}
     for row in lexicon.select("term", "kind", F.col("weight").cast("double")).toLocalIterator():
@@ -61,7 +61,7 @@ def mean_polarity(tokens: list[str], kinds: dict[str, dict[str, float]]) -> floa
 
 
 def _scored(df: DataFrame, lexicon: DataFrame, text_col: str, rule):
-    shared = df.sparkSession.sparkContext.broadcast(_dictionaries(lexicon))
+    shared = df.sparkSession.sparkContext.broadcast(lexicon_dictionaries(lexicon))
 
     @F.pandas_udf("double")
     def score(tokens: pd.Series) -> pd.Series:

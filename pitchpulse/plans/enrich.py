@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from pitchpulse.functions.rules import rule_topic as rule_topic_struct
 from pitchpulse.functions.text import has_text
-from pitchpulse.operators import models, quality, reactions, summaries
+from pitchpulse.operators import bursts, models, quality, reactions, summaries
+from pitchpulse.operators.given_model import LexiconModel, Model, score_with_model
 from pitchpulse.operators.language import train_language_model, with_language_group
 from pitchpulse.operators.rankings import ranked_counts
 from pitchpulse.plans import sql_parts
@@ -270,6 +271,27 @@ def match_reaction_summary(spark: SparkSession, tables_dir: str, minutes: int =
         F.avg("sentiment_delta").alias("mean_sentiment_delta")))
 
 
+def activity_bursts(spark: SparkSession, tables_dir: str, min_posts: int = 5) -> DataFrame:
+    """Bursts of talk per match, with the timed events that may explain each."""
+    return bursts.activity_bursts(_read(spark, tables_dir, "enriched_posts"),
+                                  _read(spark, tables_dir, "match_timeline"), min_posts=min_posts)
+
+
+def score_with_given_model(spark: SparkSession, tables_dir: str, model: Model | None = None,
+                           method: str = "given_model", run_ts=None,
+                           out_dir: str | None = None) -> DataFrame:
+    """Score every valid silver post with a ready-made model, and write the scored file.
+
+    Without a ``model`` the word lexicon takes its place.
+    """
+    out = out_dir or run_dir(spark, "score_with_given_model")
+    if model is None:
+        model = LexiconModel(_read(spark, tables_dir, "sentiment_lexicon"))
+    scored = score_with_model(prepare_enrich_input(spark, tables_dir, run_ts), model, method)
+    scored.write.mode("errorifexists").parquet(f"{out}/posts_with_sentiment")
+    return spark.read.parquet(f"{out}/posts_with_sentiment")
+
+
 def export_reports(spark: SparkSession, tables_dir: str, run_ts=None,
                    out_dir: str | None = None) -> DataFrame:
     """Write the event report and the summaries; return the report as read back."""
@@ -592,3 +614,31 @@ SELECT b.match_id, n.match_name, b.start_date, b.end_date, b.total_posts,
 FROM base b LEFT JOIN names n USING (match_id) LEFT JOIN sc USING (match_id)
 LEFT JOIN tt USING (match_id) LEFT JOIN nt USING (match_id) LEFT JOIN ts USING (match_id)
 """
+
+ACTIVITY_BURSTS_SQL = f"""
+WITH p AS (
+  SELECT match_id, {sql_parts.iso_ts('created_at')} AS ts FROM enriched_posts
+  WHERE match_id IS NOT NULL AND {sql_parts.iso_ts('created_at')} IS NOT NULL),
+m AS (
+  SELECT DISTINCT match_id, date_trunc('minute', ts) - to_minutes(k) AS minute
+  FROM p CROSS JOIN range(15) r(k)),
+counted AS (
+  SELECT m.match_id, m.minute, count(*) FILTER (WHERE p.ts >= m.minute) AS after,
+         count(*) FILTER (WHERE p.ts < m.minute) AS before
+  FROM m JOIN p ON p.match_id = m.match_id AND p.ts >= m.minute - INTERVAL 15 MINUTE
+                AND p.ts < m.minute + INTERVAL 15 MINUTE
+  GROUP BY m.match_id, m.minute),
+hot AS (
+  SELECT *, minute - to_minutes(row_number() OVER (PARTITION BY match_id ORDER BY minute)) AS run
+  FROM counted WHERE after >= 5 AND after >= 1.5 * before),
+b AS (
+  SELECT match_id, min(minute) AS start_ts, max(minute) AS end_ts, max(after) AS peak_posts,
+         min(minute) FILTER (WHERE after = top) AS peak_ts
+  FROM (SELECT *, max(after) OVER (PARTITION BY match_id, run) AS top FROM hot)
+  GROUP BY match_id, run)
+SELECT match_id, start_ts, end_ts, peak_ts, peak_posts,
+       coalesce((SELECT list(event_id ORDER BY event_id) FROM match_timeline t
+                 WHERE t.match_id = b.match_id AND t.event_time >= b.start_ts
+                   AND t.event_time < b.end_ts + INTERVAL 15 MINUTE), []) AS event_ids
+FROM b
+"""

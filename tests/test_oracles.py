@@ -45,6 +45,7 @@ CASES = [
     (marts.load_enriched_documents, marts.LOAD_ENRICHED_DOCUMENTS_SQL),
     (enrich.label_topics, enrich.LABEL_TOPICS_SQL),
     (enrich.trend_context, enrich.TREND_CONTEXT_SQL),
+    (enrich.activity_bursts, enrich.ACTIVITY_BURSTS_SQL),
 ]
 
 
