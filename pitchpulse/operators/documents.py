@@ -10,13 +10,18 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchpulse.functions.text import parse_iso_timestamp
+from pitchpulse.sources.parts import PartitionedTable
 
 DOCUMENT_COLUMNS = ["post_id", "match_id", "match_name", "source", "created_at", "text_raw",
                     "text_clean", "language", "sentiment", "topic", "processed_at"]
+DOCUMENT_SCHEMA = ("post_id STRING, match_id STRING, match_name STRING, source STRING, "
+                   "created_at STRING, text_raw STRING, text_clean STRING, language STRING, "
+                   "sentiment STRUCT<label: STRING, score: DOUBLE, method: STRING>, "
+                   "topic STRUCT<id: INT, label: STRING, method: STRING>, processed_at TIMESTAMP")
 
 
 def nest_documents(enriched: DataFrame) -> DataFrame:
@@ -45,9 +50,9 @@ class DuplicatePostError(ValueError):
     """A load in ``error`` mode met a post id that is repeated or stored."""
 
 
-def append_documents(stored: DataFrame, new_docs: DataFrame,
-                     on_duplicate: str = "skip") -> tuple[DataFrame, DataFrame]:
-    """The collection after appending ``new_docs``, and the skipped rows.
+def fresh_documents(stored_ids: DataFrame, new_docs: DataFrame,
+                    on_duplicate: str = "skip") -> tuple[DataFrame, DataFrame]:
+    """The documents of a batch that are to be added, and the skipped rows.
 
     Stored documents win.  In ``skip`` mode a new document whose id is stored,
     or repeats an earlier id of the batch, is skipped; in ``error`` mode any
@@ -55,13 +60,14 @@ def append_documents(stored: DataFrame, new_docs: DataFrame,
     """
     if on_duplicate not in ("skip", "error"):
         raise ValueError("on_duplicate must be 'skip' or 'error'")
-    fresh = new_docs.join(stored.select("post_id"), "post_id", "left_anti")
+    stored = stored_ids.select("post_id")
+    fresh = new_docs.join(stored, "post_id", "left_anti")
     first_of_id = fresh.groupBy("post_id").agg(
         F.min_by(F.struct(*[c for c in DOCUMENT_COLUMNS if c != "post_id"]),
                  F.struct("processed_at", "text_clean", "created_at")).alias("_d"),
         F.count(F.lit(1)).alias("_n"))
     if on_duplicate == "error":
-        clash = (new_docs.join(stored.select("post_id"), "post_id", "left_semi").limit(1).count()
+        clash = (new_docs.join(stored, "post_id", "left_semi").limit(1).count()
                  + first_of_id.filter(F.col("_n") > 1).limit(1).count())
         if clash:
             raise DuplicatePostError("the batch holds post ids that are repeated or already stored")
@@ -69,11 +75,35 @@ def append_documents(stored: DataFrame, new_docs: DataFrame,
     # Every row beyond the first of an id that is added, and all rows of stored ids.
     again = F.row_number().over(Window.partitionBy("post_id").orderBy(
         "processed_at", "text_clean", "created_at"))
-    skipped = new_docs.join(stored.select("post_id").withColumn("_stored", F.lit(True)),
-                            "post_id", "left").withColumn("_again", again) \
-        .where("_stored OR _again > 1").drop("_stored", "_again")
-    collection = stored.select(*DOCUMENT_COLUMNS).unionByName(added)
-    return collection, skipped
+    skipped = new_docs.join(stored.withColumn("_stored", F.lit(True)), "post_id", "left") \
+        .withColumn("_again", again).where("_stored OR _again > 1").drop("_stored", "_again")
+    return added, skipped
+
+
+def append_documents(stored: DataFrame, new_docs: DataFrame,
+                     on_duplicate: str = "skip") -> tuple[DataFrame, DataFrame]:
+    """The collection after appending ``new_docs``, and the skipped rows; see above."""
+    added, skipped = fresh_documents(stored, new_docs, on_duplicate)
+    return stored.select(*DOCUMENT_COLUMNS).unionByName(added), skipped
+
+
+def document_collection(spark: SparkSession, root: str, buckets: int = 16) -> PartitionedTable:
+    """A stored collection, in hash buckets of the post id."""
+    return PartitionedTable(spark, root, DOCUMENT_SCHEMA,
+                            F.pmod(F.xxhash64("post_id"), F.lit(buckets)))
+
+
+def load_documents(collection: PartitionedTable, new_docs: DataFrame,
+                   on_duplicate: str = "skip") -> DataFrame:
+    """Append a batch to the stored collection; returns the skipped rows.
+
+    Only the ids of the buckets that the batch touches are read, and only new files
+    are written: stored files keep their names and times.
+    """
+    stored = collection.read(collection.parts_of(new_docs)).select("post_id")
+    added, skipped = fresh_documents(stored, new_docs, on_duplicate)
+    collection.append(added)
+    return skipped
 
 
 def posts_by_match(docs: DataFrame, match_id: str) -> DataFrame:

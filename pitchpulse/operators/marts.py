@@ -17,6 +17,9 @@ from pitchpulse.functions.text import hour_floor, parse_iso_timestamp
 HOURLY_KEYS = ["hour_ts", "match_id"]
 SENTIMENT_HOURLY_COLUMNS = ["hour_ts", "match_id", "post_count", "positive_count",
                             "neutral_count", "negative_count", "avg_sentiment"]
+SENTIMENT_HOURLY_SCHEMA = ("hour_ts TIMESTAMP, match_id STRING, post_count BIGINT, "
+                           "positive_count BIGINT, neutral_count BIGINT, negative_count BIGINT, "
+                           "avg_sentiment DOUBLE")
 SENTIMENT_TIMELINE_COLUMNS = ["hour_ts", "match_id", "sentiment_index",
                               "dominant_sentiment", "total_posts"]
 

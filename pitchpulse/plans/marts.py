@@ -116,15 +116,20 @@ def trending_topics(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFra
 
 def load_enriched_documents(spark: SparkSession, tables_dir: str, on_duplicate: str = "skip",
                             out_dir: str | None = None) -> DataFrame:
-    """Append enriched posts as documents, skipping ids already stored."""
+    """Append enriched posts to the document collection, skipping ids already stored.
+
+    The collection lies in ``out_dir``.  The first load there takes over the stored
+    documents; later loads only add files.
+    """
     out = out_dir or run_dir(spark, "load_enriched_documents")
+    collection = documents.document_collection(spark, f"{out}/posts")
+    if not collection.folders():
+        collection.append(_docs(spark, tables_dir).select(*documents.DOCUMENT_COLUMNS))
     new_docs = documents.nest_documents(_read(spark, tables_dir, "enriched_posts"))
-    collection, skipped = documents.append_documents(_docs(spark, tables_dir), new_docs,
-                                                     on_duplicate)
-    written = _replace(spark, collection, f"{out}/posts")
+    skipped = documents.load_documents(collection, new_docs, on_duplicate)
     skipped.agg(F.count(F.lit(1)).alias("skipped_repeated_ids")).write.mode(
-        "errorifexists").json(f"{out}/load_counters")
-    return written
+        "append").json(f"{out}/load_counters")
+    return collection.read()
 
 
 def merged_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from pitchpulse.operators.marts import SENTIMENT_HOURLY_COLUMNS
 from pitchpulse.plans import lake, marts
-from pitchpulse.sources.snapshots import VersionedTable
 from pitchpulse.streaming import jobs
 
 
@@ -49,7 +48,7 @@ def test_clean_stream_equals_batch_across_restart(spark, odd, scratch):
 
 def test_hourly_marts_stream_equals_batch_across_restart(spark, odd, scratch):
     docs = spark.read.parquet(f"{odd}/post_documents.parquet")
-    store = VersionedTable(spark, f"{scratch}/store")
+    store = jobs.hourly_table(spark, f"{scratch}/store")
     jobs.init_store(store, spark.read.parquet(f"{odd}/hourly_store.parquet").select(*SENTIMENT_HOURLY_COLUMNS))
     land(docs.filter(F.col("post_id") < "8"), f"{scratch}/landing", 100)
     run = lambda: jobs.hourly_marts_stream(jobs.file_source(spark, f"{scratch}/landing", docs.schema),
@@ -60,3 +59,31 @@ def test_hourly_marts_stream_equals_batch_across_restart(spark, odd, scratch):
     got = store.read()
     want = marts.merged_hourly(spark, odd)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_unchanged_days_keep_their_files(spark, odd, scratch):
+    docs = spark.read.parquet(f"{odd}/post_documents.parquet")
+    store = jobs.hourly_table(spark, f"{scratch}/store")
+    jobs.init_store(store, marts.merged_hourly(spark, odd))
+    before = dict(store.folders())
+    day = docs.where("created_at LIKE '2030-12-1%'").first()["created_at"][:10]
+    land(docs.where(F.col("created_at").startswith(day)), f"{scratch}/landing", 1000)
+    jobs.hourly_marts_stream(jobs.file_source(spark, f"{scratch}/landing", docs.schema), store,
+                             f"{scratch}/ck")
+    after = dict(store.folders())
+    assert {d for d in before if before[d] != after[d]} == {day} and len(before) > 5
+
+
+def test_loading_documents_adds_files_only(spark, odd, scratch):
+    first = marts.load_enriched_documents(spark, odd, out_dir=scratch)
+    stored = {(f, os.stat(os.path.join(d, f)).st_mtime_ns)
+              for d, _, files in os.walk(f"{scratch}/posts/data") for f in files}
+    rows = first.count()
+    again = marts.load_enriched_documents(spark, odd, out_dir=scratch)
+    assert again.count() == rows == again.select("post_id").distinct().count()
+    now = {(f, os.stat(os.path.join(d, f)).st_mtime_ns)
+           for d, _, files in os.walk(f"{scratch}/posts/data") for f in files}
+    assert stored <= now
+    counters = spark.read.json(f"{scratch}/load_counters")
+    assert counters.agg({"skipped_repeated_ids": "max"}).first()[0] == \
+        spark.read.parquet(f"{odd}/enriched_posts.parquet").count()
