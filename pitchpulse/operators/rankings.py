@@ -37,13 +37,3 @@ def top_by_total(df: DataFrame, key: str, total_col: str, k: int,
     w = Window.orderBy(F.desc(total_col), F.asc(key))
     out = df.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
     return out.select("rank", F.col(key).alias(key_out or key), total_col)
-
-
-def counts_list(df: DataFrame, value_col: str, k: int | None, by: Sequence[str],
-                out_col: str) -> DataFrame:
-    """Per group, an array of ``(label, n)`` in rank order, at most k entries."""
-    ranked = ranked_counts(df, value_col, k, by, "n", "label")
-    return ranked.groupBy(*by).agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("rank", "label", "n"))),
-                    lambda x: F.struct(x["label"].alias("label"), x["n"].alias("n")))
-        .alias(out_col))

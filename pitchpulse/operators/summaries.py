@@ -13,12 +13,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchpulse.functions.labels import NEGATIVE_FR
 from pitchpulse.functions.text import parse_iso_timestamp
-from pitchpulse.operators.rankings import counts_list
 
 NOT_AVAILABLE = "non disponible"
 NO_DATA = "aucune donnée"
@@ -44,19 +43,28 @@ def trend_context(enriched: DataFrame, top_topics: int = 5, negative_topics: int
         F.max(parse_iso_timestamp(F.col("created_at"))).alias("end_date"),
         F.count(F.lit(1)).alias("total_posts"),
     )
-    lists = [
-        counts_list(posts, "sentiment_label", None, ["match_id"], "sentiment_counts"),
-        counts_list(posts, "topic_label", top_topics, ["match_id"], "top_topics"),
-        counts_list(posts.filter(F.col("sentiment_label") == NEGATIVE_FR), "topic_label",
-                    negative_topics, ["match_id"], "negative_topics"),
-        counts_list(posts, "source", top_sources, ["match_id"], "top_sources"),
-    ]
-    ctx = base
-    for part in lists:
-        ctx = ctx.join(part, "match_id", "left")
+    negative = F.when(F.col("sentiment_label") == NEGATIVE_FR, F.col("topic_label"))
+    lists = {"sentiment_counts": (F.col("sentiment_label"), None),
+             "top_topics": (F.col("topic_label"), top_topics),
+             "negative_topics": (negative, negative_topics),
+             "top_sources": (F.col("source"), top_sources)}
+    # All lists are counted in one grouping, by list and label.
+    labels = posts.select("match_id", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("list"), label.alias("label"))
+        for name, (label, _) in lists.items()]))).where("label IS NOT NULL")
+    order = Window.partitionBy("match_id", "list").orderBy(F.desc("n"), "label")
+    within = F.lit(False)
+    for name, (_, k) in lists.items():
+        within |= (F.col("list") == name) & (F.col("rank") <= (k or 2 ** 31 - 1))
+    ranked = labels.groupBy("match_id", "list", "label").agg(F.count(F.lit(1)).alias("n")) \
+        .withColumn("rank", F.row_number().over(order)).where(within)
+    found = ranked.groupBy("match_id").agg(*[F.transform(
+        F.sort_array(F.collect_list(F.when(F.col("list") == name, F.struct("rank", "label", "n")))),
+        lambda x: F.struct(x["label"].alias("label"), x["n"].alias("n"))).alias(name)
+        for name in lists])
     empty = F.array().cast(_EMPTY_LIST)
-    ctx = ctx.withColumns({c: F.coalesce(F.col(c), empty) for c in
-                           ("sentiment_counts", "top_topics", "negative_topics", "top_sources")})
+    ctx = base.join(found, "match_id", "left") \
+        .withColumns({name: F.coalesce(F.col(name), empty) for name in lists})
     ctx = ctx.withColumn("dominant_sentiment", F.coalesce(
         F.get(F.col("sentiment_counts"), 0)["label"], F.lit(NOT_AVAILABLE)))
     return ctx.select(*CONTEXT_COLUMNS)

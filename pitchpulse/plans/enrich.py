@@ -6,12 +6,14 @@ Rows held out for model quality checks are those whose ``post_id`` ends in
 
 from __future__ import annotations
 
+import traceback
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchpulse.functions.rules import rule_topic as rule_topic_struct
 from pitchpulse.functions.text import has_text
-from pitchpulse.operators import bursts, models, quality, reactions, summaries
+from pitchpulse.operators import bursts, models, quality, quotes, reactions, summaries
 from pitchpulse.operators.given_model import LexiconModel, Model, score_with_model
 from pitchpulse.operators.language import train_language_model, with_language_group
 from pitchpulse.operators.rankings import ranked_counts
@@ -169,11 +171,16 @@ def enrich_topic_run(spark: SparkSession, tables_dir: str, run_ts=None,
     """Topics for every scored post; writes the enriched file and the topic summary."""
     out = out_dir or run_dir(spark, "enrich_topic_run")
     scored = enrich_sentiment_run(spark, tables_dir, run_ts, f"{out}/sentiment")
-    enriched = overlay_topics(scored, seed=seed)
-    enriched.write.mode("errorifexists").parquet(f"{out}/enriched_posts")
-    written = spark.read.parquet(f"{out}/enriched_posts")
+    return write_topics(scored, out, seed).select("post_id", "text_clean", "sentiment_label",
+                                                  *TOPIC_COLUMNS)
+
+
+def write_topics(scored: DataFrame, out: str, seed: int = 42) -> DataFrame:
+    """Give scored posts their topics; writes the enriched posts and the topic summary."""
+    overlay_topics(scored, seed=seed).write.mode("errorifexists").parquet(f"{out}/enriched_posts")
+    written = scored.sparkSession.read.parquet(f"{out}/enriched_posts")
     write_csv(top_topics_of(written), f"{out}/top_topics", single_file=True)
-    return written.select("post_id", "text_clean", "sentiment_label", *TOPIC_COLUMNS)
+    return written
 
 
 def discover_topics(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
@@ -292,6 +299,11 @@ def score_with_given_model(spark: SparkSession, tables_dir: str, model: Model |
     return spark.read.parquet(f"{out}/posts_with_sentiment")
 
 
+def match_quotes(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The few posts that best stand for all posts of their match."""
+    return quotes.match_quotes(_read(spark, tables_dir, "enriched_posts"), k)
+
+
 def export_reports(spark: SparkSession, tables_dir: str, run_ts=None,
                    out_dir: str | None = None) -> DataFrame:
     """Write the event report and the summaries; return the report as read back."""
@@ -304,54 +316,46 @@ def enrich_full_run(spark: SparkSession, tables_dir: str, run_ts=None,
                     out_dir: str | None = None) -> DataFrame:
     """Validation, sentiment, topics, summary and event reaction, in order.
 
-    Stops at the first failing stage.  Returns one row per stage reached:
-    its name, status (``ok`` or ``failed``), output rows and a detail.
+    Each stage works on what the stages before it wrote.  After a failed stage the
+    later ones don't run; its whole error is kept under ``errors/<stage>``.  Returns one
+    row per stage: ``step``, ``stage``, ``status`` (``ok``, ``failed`` or ``skipped``) and
+    ``rows_out``, null unless the stage is ``ok``.
     """
     out = out_dir or run_dir(spark, "enrich_full_run")
-    status: list[tuple[str, str, int | None, str]] = []
-
-    def stage(name, fn):
-        try:
-            rows, detail = fn()
-            status.append((name, "ok", rows, detail))
-            return True
-        except Exception as exc:
-            status.append((name, "failed", None, f"{type(exc).__name__}: {exc}"))
-            return False
-
-    def validation():
-        silver = _read(spark, tables_dir, "silver_posts")
-        row = gate_silver(silver, out)
-        return row["total_rows"], f"{out}/validation"
-
-    def topics():
-        enriched = enrich_topic_run(spark, tables_dir, run_ts, f"{out}/topics")
-        return enriched.count(), f"{out}/topics/enriched_posts"
-
-    def summary():
-        s = summaries.trend_summaries(summaries.trend_context(
-            spark.read.parquet(f"{out}/topics/enriched_posts").withColumn(
-                "created_at", F.col("created_at").cast("string"))), run_ts)
-        write_csv(s, f"{out}/trend_summary", single_file=True)
-        return spark.read.options(multiLine="true", header="true").csv(
-            f"{out}/trend_summary").count(), f"{out}/trend_summary"
-
-    def correlate():
-        enriched = spark.read.parquet(f"{out}/topics/enriched_posts")
-        report = reactions.reaction_report(enriched, _read(spark, tables_dir, "match_timeline"))
-        write_csv(report, f"{out}/event_correlation_report")
-        return read_csv(spark, f"{out}/event_correlation_report", report.schema).count(), \
-            f"{out}/event_correlation_report"
 
-    for name, fn in (("validate", validation), ("sentiment_and_topics", topics),
-                     ("summary", summary), ("event_reaction", correlate)):
-        if not stage(name, fn):
-            break
-    return spark.createDataFrame(status, "stage string, status string, rows bigint, "
-                                         "detail string")
+    def validation() -> int:
+        return gate_silver(_read(spark, tables_dir, "silver_posts"), out)["total_rows"]
+
+    def sentiment() -> int:
+        return enrich_sentiment_run(spark, tables_dir, run_ts, out, gate="none").count()
 
+    def topics() -> int:
+        return write_topics(spark.read.parquet(f"{out}/posts_with_sentiment"), out).count()
 
-# Reference SQL (DuckDB) over the input tables, used by the tests.
+    def summary() -> int:
+        context = summaries.trend_context(spark.read.parquet(f"{out}/enriched_posts"))
+        told = summaries.trend_summaries(context, run_ts)
+        write_csv(told, f"{out}/trend_summary", single_file=True)
+        return read_csv(spark, f"{out}/trend_summary", told.schema).count()
+
+    def event_reaction() -> int:
+        report = reactions.reaction_report(spark.read.parquet(f"{out}/enriched_posts"),
+                                           _read(spark, tables_dir, "match_timeline"))
+        write_csv(report, f"{out}/event_correlation_report")
+        return read_csv(spark, f"{out}/event_correlation_report", report.schema).count()
+
+    rows, failed = [], False
+    for step, stage in enumerate((validation, sentiment, topics, summary, event_reaction), 1):
+        status, count = "skipped", None
+        if not failed:
+            try:
+                status, count = "ok", stage()
+            except Exception:
+                status, failed = "failed", True
+                spark.createDataFrame([(traceback.format_exc(),)], "error string").coalesce(1) \
+                    .write.text(f"{out}/errors/{stage.__name__}")
+        rows.append((step, stage.__name__, status, count))
+    return spark.createDataFrame(rows, "step int, stage string, status string, rows_out bigint")
 
 VALIDATE_SILVER_SQL = f"""
 WITH c AS (
