@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pitchpulse.functions.rules import rule_topic as rule_topic_struct
 from pitchpulse.functions.text import has_text
+from pitchpulse.operators import density_topics as density
 from pitchpulse.operators import bursts, models, quality, quotes, reactions, summaries
 from pitchpulse.operators.given_model import LexiconModel, Model, score_with_model
 from pitchpulse.operators.language import train_language_model, with_language_group
@@ -189,6 +190,11 @@ def discover_topics(spark: SparkSession, tables_dir: str, seed: int = 42) -> Dat
                                                               "topic_id")
 
 
+def density_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As many topics as the enriched posts form by density, with stray posts as outliers."""
+    return density.density_topics(_read(spark, tables_dir, "enriched_posts"))
+
+
 def label_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     enriched = _read(spark, tables_dir, "enriched_posts")
     return models.label_topics(enriched.filter(F.col("topic_method") == EMBEDDING_METHOD))
