@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchpulse.llm.components import connected_components
 from pitchpulse.llm.words import hash_words, mix, slices, split_words, window_hashes
+from pitchpulse.operators.components import connected_components
 from pitchpulse.session import run_dir
 
 # Registers of a sketch: 40 bands of 6.  Two sets at a similarity of 0.8 share
@@ -21,12 +21,12 @@ BANDS, BAND_WIDTH = 40, 6
 REGISTERS = BANDS * BAND_WIDTH
 # Base of the register scale: neighbouring values lie 0.1 % apart.
 BASE_LOG = math.log(1.001)
-# Shingles that meet in one comparison task, give or take one document.
-BLOCK_SHINGLES = 200_000
-# Members of a bucket that meet at once, and rows of buckets in one task.
-BUCKET_ROWS, PACK_ROWS = 1000, 20_000
+# Documents and shingles that meet in one comparison, give or take one document.
+BLOCK_ROWS, BLOCK_SHINGLES = 1000, 400_000
+# Rows of several small comparisons in one task.
+PACK_ROWS = 20_000
 
-SKETCH_SCHEMA = "id long, n long, set_hash long, set_sum long, low binary, high binary"
+SKETCH_SCHEMA = "id long, n long, set_hash long, set_sum long, low binary"
 SET_SCHEMA = "id long, n long, registers binary, shingles binary"
 
 
@@ -108,9 +108,7 @@ def _sketches(size: int, full: bool):
                 out |= {"set_hash": pa.array(np.array(xor, np.uint64).view(np.int64)),
                         "set_sum": pa.array(np.array(total, np.uint64).view(np.int64)),
                         "low": pa.array([r.astype(np.uint8).tobytes() for r in registers],
-                                        pa.binary()),
-                        "high": pa.array([(r >> 8).astype(np.uint8).tobytes()
-                                          for r in registers], pa.binary())}
+                                        pa.binary())}
             yield pa.RecordBatch.from_pydict(out)
     return run
 
@@ -120,147 +118,159 @@ def _floor(similarity: float) -> float:
     return similarity - 5 * math.sqrt(similarity * (1 - similarity) / REGISTERS)
 
 
-def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether two sets have at least ``percent`` of their union in common."""
-    shared = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * shared >= percent * (len(a) + len(b) - shared)
-
-
-def _links(similarity: float):
-    """Confirmed links that join the groups of one block, at most one per join."""
-    percent, floor = round(similarity * 100), _floor(similarity)
-
-    def run(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("id")
-        ids, n = block["id"].to_numpy(), block["n"].to_numpy().astype(float)
-        group = ids.copy()
-        registers = np.stack([np.frombuffer(r, np.uint16) for r in block["registers"]])
-        sets = [np.frombuffer(s, np.uint64) for s in block["shingles"]]
-        found = []
-        for i in range(len(ids) - 1):
-            rest = np.arange(i + 1, len(ids))
-            rest = rest[(ids[rest] != ids[i])
-                        & (np.minimum(n[rest], n[i]) >= similarity * np.maximum(n[rest], n[i]))]
-            if not len(rest):
-                continue
-            equal = (registers[rest] == registers[i]).sum(axis=1)
-            larger = (registers[rest] < registers[i]).sum(axis=1)
-            likely = estimate_similarity(equal, larger, REGISTERS - equal - larger, n[i], n[rest])
-            found += [(s, i, j) for s, j in zip(likely, rest) if s >= floor]
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements every two sets have in common."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, item, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    keep = often[item] > 1
+    owner, (_, item) = owner[keep], np.unique(item[keep], return_inverse=True)
+    order = np.argsort(item, kind="stable")
+    owner, item = owner[order], item[order]
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(item[-1]) + 1 if len(item) else 0, 4096):
+        i, j = np.searchsorted(item, [start, start + 4096])
+        holds = np.zeros((len(sets), int(item[j - 1]) - start + 1), np.float32)
+        holds[owner[i:j], item[i:j] - start] = 1
+        both += holds @ holds.T
+    return both
+
+
+def _confirmed(ids: np.ndarray, likely: np.ndarray, sets: list[np.ndarray],
+               percent: int) -> list[tuple[int, int]]:
+    """Links that hold on full sets, only as many as it takes to join the documents."""
+    n = np.array([len(s) for s in sets])
+    at = np.flatnonzero(likely.any(axis=1))
+    if not len(at):
+        return []
+    both = shared_counts([sets[i] for i in at])
+    alike = likely[np.ix_(at, at)] & (100 * both >= percent * (n[at][:, None] + n[at] - both))
+    left, links = np.ones(len(at), bool), []
+    for start in range(len(at)):
+        ahead = [start] if left[start] else []
+        left[start] = False
+        while ahead:
+            i = ahead.pop()
+            near = np.flatnonzero(alike[i] & left)
+            left[near] = False
+            ahead += near.tolist()
+            links += [(ids[at[i]], ids[at[j]]) for j in near]
+    return links
+
+
+def _likely(block: pd.DataFrame, similarity: float) -> np.ndarray:
+    """Which pairs of a block are likely alike, by the joint likelihood of their registers."""
+    n = block["n"].to_numpy().astype(float)
+    registers = np.frombuffer(b"".join(block["registers"]), np.uint16).reshape(len(n), REGISTERS)
+    found, floor = np.zeros((len(n), len(n)), bool), _floor(similarity)
+    for i in range(len(n) - 1):
+        rest = np.arange(i + 1, len(n))
+        rest = rest[np.minimum(n[rest], n[i]) >= similarity * np.maximum(n[rest], n[i])]
+        equal = (registers[rest] == registers[i]).sum(axis=1)
+        larger = (registers[rest] < registers[i]).sum(axis=1)
+        near = rest[estimate_similarity(equal, larger, REGISTERS - equal - larger,
+                                        n[i], n[rest]) >= floor]
+        found[i, near] = found[near, i] = True
+    return found
+
+
+def _links(similarity: float, by: list[str]):
+    """Confirmed links that join the documents of each comparison in a task."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
         links = []
-        for _, i, j in sorted(found, reverse=True):
-            if group[i] == group[j]:
-                continue
-            if _alike(sets[i], sets[j], percent):
-                links.append((ids[i], ids[j]))
-                group[group == group[j]] = group[i]
+        for _, block in rows.groupby(by, sort=True):
+            if len(block) > 1:
+                block = block.sort_values("id")
+                sets = [np.frombuffer(s, np.uint64) for s in block["shingles"]]
+                links += _confirmed(block["id"].to_numpy(), _likely(block, similarity), sets,
+                                    round(similarity * 100))
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
     return run
 
 
-def _likely_pairs(similarity: float):
-    """Pairs of one bucket, not yet in one component, whose registers agree often enough.
+def _unjoined(similarity: float):
+    """The documents of each cell that may be like one of another component there.
 
     Only the registers' low bytes are compared.  Unequal registers agree there
     now and then, so the share of equal bytes never lies below that of equal registers.
+    Two documents that share several bands meet in the first of these alone.
     """
     least = math.floor(_floor(similarity) * REGISTERS)
 
     def run(pack: pd.DataFrame) -> pd.DataFrame:
-        pack = pack.sort_values(["bucket", "row", "col"])
-        ids, n, part, chunk = (pack[c].to_numpy() for c in ("id", "n", "part", "chunk"))
-        row, col = pack["row"].to_numpy(), pack["col"].to_numpy()
-        low = np.frombuffer(b"".join(pack["low"]), np.uint8).reshape(len(pack), REGISTERS)
-        new = np.any([np.diff(pack[c].to_numpy()) != 0 for c in ("bucket", "row", "col")], axis=0)
-        cell = np.concatenate([[0], np.cumsum(new)])
-        found, at, step = [np.empty((0, 4), np.int64)], np.arange(len(pack)), 0
-        while len(at):
-            step += 1
-            at = at[at + step < len(pack)]
-            at = at[cell[at] == cell[at + step]]
-            to = at + step
-            open_ = (part[at] != part[to]) & ((chunk[at] != chunk[to]) | (row[at] == col[at])) \
-                & (np.minimum(n[at], n[to]) >= similarity * np.maximum(n[at], n[to]))
-            i, j = at[open_], to[open_]
-            near = (low[i] == low[j]).sum(axis=1) >= least
-            i, j = i[near], j[near]
-            i, j = np.where(ids[i] < ids[j], i, j), np.where(ids[i] < ids[j], j, i)
-            found.append(np.stack([ids[i], ids[j], part[i], part[j]], axis=1))
-        return pd.DataFrame(np.unique(np.concatenate(found), axis=0),
-                            columns=["a", "b", "part_a", "part_b"])
+        found = []
+        for _, cell in pack.groupby(CELL, sort=False):
+            if len(cell) < 2:
+                continue
+            n, part, chunk = (cell[c].to_numpy() for c in ("n", "part", "chunk"))
+            low = np.frombuffer(b"".join(cell["low"]), np.uint8).reshape(len(cell), REGISTERS)
+            band, inner = cell["band"].iloc[0], cell["row"].iloc[0] == cell["col"].iloc[0]
+            needed = np.zeros(len(cell), bool)
+            for i in range(len(cell) - 1):
+                j = np.arange(i + 1, len(cell))
+                j = j[(part[j] != part[i]) & (inner | (chunk[j] != chunk[i]))
+                      & (np.minimum(n[j], n[i]) >= similarity * np.maximum(n[j], n[i]))]
+                same = low[j] == low[i]
+                j, same = (x[same.sum(axis=1) >= least] for x in (j, same))
+                first = same.reshape(len(j), BANDS, BAND_WIDTH).all(axis=2).argmax(axis=1)
+                j = j[first == band]
+                needed[j] = True
+                needed[i] |= len(j) > 0
+            found.append(cell.loc[needed, [*CELL, "id"]])
+        return pd.concat(found) if found else pack.iloc[:0][[*CELL, "id"]]
     return run
 
 
-def _confirmed(similarity: float):
-    """The pairs that hold on full sets, at most one per join of two components."""
-    percent = round(similarity * 100)
-
-    def run(pairs: pd.DataFrame, documents: pd.DataFrame) -> pd.DataFrame:
-        sets = {i: np.frombuffer(s, np.uint64)
-                for i, s in zip(documents["id"], documents["shingles"])}
-        head, links = {}, []
-
-        def top(x: int) -> int:
-            while x in head:
-                x = head[x]
-            return x
-        for a, b, p, q in pairs[["a", "b", "part_a", "part_b"]].itertuples(index=False):
-            p, q = top(p), top(q)
-            if p != q and _alike(sets[a], sets[b], percent):
-                links.append((a, b))
-                head[max(p, q)] = min(p, q)
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-    return run
+CELL = ["bucket", "row", "col"]
 
 
-def _bucket_pairs(members: DataFrame, parts: DataFrame, sketches: DataFrame,
-                  similarity: float) -> DataFrame:
-    """Likely pairs among all members of a bucket that lie in different components.
+def _late_links(members: DataFrame, parts: DataFrame, sketches: DataFrame, sets: DataFrame,
+                similarity: float, folder: str) -> DataFrame:
+    """Links among all members of a bucket that lie in different components.
 
     The members outside a bucket's largest component meet each other and that
     component.  Large buckets are cut into chunks, and two chunks meet in a cell.
+    A cell first tells which of its documents need a closer look, then compares
+    these on full sets; both times it returns no more rows than it has documents.
     """
+    spark = members.sparkSession
     rows = members.join(parts, "id", "left") \
-        .select("bucket", "id", "n", F.coalesce("component", "id").alias("part"))
-    mixed = rows.groupBy("bucket", "part").agg(F.count("*").alias("size")).groupBy("bucket").agg(
-        F.max(F.struct("size", "part")).alias("core"), F.sum("size").alias("size"),
-        F.count("*").alias("parts")).where("parts > 1")
-    whole = F.col("size") <= BUCKET_ROWS
-    outer = F.when(whole, 1).otherwise(F.ceil((F.col("size") - F.col("core.size")) / BUCKET_ROWS))
-    inner = F.when(whole, 0).otherwise(F.ceil(F.col("core.size") / BUCKET_ROWS))
-    rows = rows.join(mixed.select("bucket", F.col("core.part").alias("core"),
-                                  outer.cast("long").alias("outer"),
-                                  inner.cast("long").alias("inner")), "bucket")
+        .select("bucket", "band", "id", "n", F.coalesce("component", "id").alias("part"))
+    mixed = rows.groupBy("bucket", "part").agg(F.count("*").alias("size"), F.sum("n").alias("n")) \
+        .groupBy("bucket").agg(F.max(F.struct("size", "part", "n")).alias("core"),
+                               F.sum("size").alias("size"), F.sum("n").alias("n"),
+                               F.count("*").alias("parts")).where("parts > 1")
+
+    def chunks(size, n):
+        return F.greatest(F.ceil(size / BLOCK_ROWS), F.ceil(n / BLOCK_SHINGLES)).cast("long")
+    whole = chunks(F.col("size"), F.col("n")) == 1
+    rows = rows.join(mixed.select(
+        "bucket", F.col("core.part").alias("core"),
+        F.when(whole, 1).otherwise(chunks(F.col("size") - F.col("core.size"),
+                                          F.col("n") - F.col("core.n"))).alias("outer"),
+        F.when(whole, 0).otherwise(chunks(F.col("core.size"), F.col("core.n"))).alias("inner")),
+        "bucket")
     inside = (F.col("part") == F.col("core")) & (F.col("inner") > 0)
     deal = F.xxhash64("id", "bucket")
-    rows = rows.withColumn("chunk", F.when(inside, F.col("outer") + F.pmod(deal, "inner"))
-                           .otherwise(F.pmod(deal, "outer"))) \
+    rows.withColumn("chunk", F.when(inside, F.col("outer") + F.pmod(deal, "inner"))
+                    .otherwise(F.pmod(deal, "outer"))) \
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.when(
             inside, F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1))) \
-        .select("bucket", "id", "n", "part", "chunk", F.least("chunk", "other").alias("row"),
-                F.greatest("chunk", "other").alias("col"))
-    folder = run_dir(members.sparkSession, "bucket_pairs")
-    rows.write.parquet(f"{folder}/cells")
-    rows = members.sparkSession.read.schema(rows.schema).parquet(f"{folder}/cells")
-    packs = rows.count() // PACK_ROWS + 1
-    return rows.join(sketches.select("id", "low"), "id") \
-        .groupBy(F.pmod(F.xxhash64("bucket", "row", "col"), F.lit(packs)).alias("pack")) \
-        .applyInPandas(_likely_pairs(similarity), "a long, b long, part_a long, part_b long") \
-        .distinct()
-
-
-def _confirm_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links among ``pairs``; documents are dealt into blocks, and two blocks meet in a task."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    total = sets.select("id", "n").join(ids, "id", "left_semi").agg(F.sum("n")).first()[0] or 0
-    blocks = F.lit(total // BLOCK_SHINGLES + 1)
-    x, y = (F.pmod(F.xxhash64(c), blocks) for c in ("a", "b"))
-    pairs = pairs.withColumn("row", F.least(x, y)).withColumn("col", F.greatest(x, y))
-    needed = pairs.select(F.col("row").alias("i"), F.col("col").alias("j"),
-                          F.explode(F.array("a", "b")).alias("id")).distinct() \
-        .join(sets.select("id", "shingles"), "id")
-    return pairs.groupBy("row", "col").cogroup(needed.groupBy("i", "j")) \
-        .applyInPandas(_confirmed(similarity), "a long, b long")
+        .select("bucket", "band", "id", "n", "part", "chunk",
+                F.least("chunk", "other").alias("row"), F.greatest("chunk", "other").alias("col")) \
+        .write.parquet(f"{folder}/cells")
+    rows = spark.read.parquet(f"{folder}/cells")
+
+    def packs(cells: DataFrame):
+        return F.pmod(F.xxhash64(*CELL), F.lit(cells.count() // PACK_ROWS + 1)).alias("pack")
+    rows.join(sketches.select("id", "low"), "id").groupBy(packs(rows)) \
+        .applyInPandas(_unjoined(similarity), "bucket long, row long, col long, id long") \
+        .write.parquet(f"{folder}/unjoined")
+    close = spark.read.schema("bucket long, row long, col long, id long") \
+        .parquet(f"{folder}/unjoined")
+    close.join(sets, "id").groupBy(packs(close)) \
+        .applyInPandas(_links(similarity, CELL), "a long, b long") \
+        .write.parquet(f"{folder}/late_links")
+    return spark.read.schema("a long, b long").parquet(f"{folder}/late_links")
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -278,8 +288,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     group in blocks of bounded size, by the likelihood estimate and then on
     full sets.  This joins large groups of copies without a list of their pairs.
     Then all members of a bucket that are still in different components meet
-    each other, again in blocks of bounded size, and likely pairs are confirmed
-    on full sets.  So no pair that shares a band goes uncompared.
+    each other in the same way.  So no pair that shares a band goes uncompared, and
+    a comparison returns only the links that join its documents.
 
     Documents with a null or empty text have no shingles and link to nothing.
     Rows without an id keep a null component and count as kept; repeated ids
@@ -297,15 +307,14 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     same = ["n", "set_hash", "set_sum"]
     classes = usable.groupBy(*same).agg(F.min("id").alias("head"))
     heads = usable.join(classes.withColumnRenamed("head", "id"), ["id", *same], "left_semi")
-    # One row per band: which document has which register values there.
-    band = F.explode(F.transform(
+    # One row per band: which document has which register values (their low bytes) there.
+    band = F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
-        lambda k: F.xxhash64(k, *(F.substring(c, k * BAND_WIDTH + 1, F.lit(BAND_WIDTH))
-                                  for c in ("low", "high")))))
-    bands = heads.select("id", "n", band.alias("bucket"))
+        lambda k: F.xxhash64(k, F.substring("low", k * BAND_WIDTH + 1, F.lit(BAND_WIDTH)))))
+    bands = heads.select("id", "n", band.alias("band", "bucket"))
     shared = bands.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     bands.join(shared, "bucket").write.parquet(f"{folder}/shared")
-    members = spark.read.schema("bucket long, id long, n long, size long") \
+    members = spark.read.schema("bucket long, id long, n long, band int, size long") \
         .parquet(f"{folder}/shared")
     popular = members.groupBy("id").agg(F.sum("size").alias("weight"))
     centres = members.join(popular, "id").groupBy("bucket") \
@@ -325,23 +334,21 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     sets = spark.read.schema(SET_SCHEMA).parquet(f"{folder}/sets")
 
     blocks = spokes.groupBy("centre").agg(
-        F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+        F.greatest(F.ceil(F.sum("n") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_ROWS))
+        .cast("int").alias("blocks"))
     placed = spokes.join(blocks, "centre").select(
         "centre", "id", F.pmod(F.xxhash64("id", "centre"), "blocks").alias("block"))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1))
     middle = blocks.select("centre", F.col("centre").alias("id"), every.alias("block"))
     placed.union(middle).join(sets, "id").groupBy("centre", "block") \
-        .applyInPandas(_links(similarity), "a long, b long").write.parquet(f"{folder}/links")
+        .applyInPandas(_links(similarity, ["centre", "block"]), "a long, b long") \
+        .write.parquet(f"{folder}/links")
     links = spark.read.schema("a long, b long").parquet(f"{folder}/links")
     parts = connected_components(spark, links)
 
-    _bucket_pairs(members, parts, sketches, similarity).write.parquet(f"{folder}/pairs")
-    pairs = spark.read.schema("a long, b long, part_a long, part_b long") \
-        .parquet(f"{folder}/pairs")
-    if not pairs.isEmpty():
-        _confirm_pairs(pairs, sets, similarity).write.parquet(f"{folder}/late_links")
-        links = links.union(spark.read.schema("a long, b long").parquet(f"{folder}/late_links"))
-        parts = connected_components(spark, links)
+    late = _late_links(members, parts, sketches, sets, similarity, folder)
+    if not late.isEmpty():
+        parts = connected_components(spark, links.union(late))
 
     named = classes.join(parts.withColumnRenamed("id", "head"), "head", "left") \
         .select(*same, F.coalesce("component", "head").alias("component"))

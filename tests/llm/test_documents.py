@@ -143,7 +143,7 @@ def test_large_buckets_are_compared_in_chunks(spark, monkeypatch):
 
     from pitchpulse.llm import near_duplicates as module
     monkeypatch.setattr(module, "BLOCK_SHINGLES", 2_000)
-    monkeypatch.setattr(module, "BUCKET_ROWS", 4)
+    monkeypatch.setattr(module, "BLOCK_ROWS", 4)
     monkeypatch.setattr(module, "PACK_ROWS", 50)
     draw = random.Random(8)
     base = [f"w{i}" for i in range(200)]
