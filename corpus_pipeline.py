@@ -1,7 +1,8 @@
 """From raw documents to subword ids: a training corpus in five stages.
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame, which
-is written as Parquet and read again as the next stage's ``docs``.
+is written as Parquet and read again as the next stage's ``docs``.  Stages that
+need large working files delete them before they return.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pitchpulse.llm.language_crf import fit_languages, identify_languages
 from pitchpulse.llm.near_duplicates import near_duplicates
 from pitchpulse.llm.pieces import encode_pieces
 from pitchpulse.llm.repeated_passages import remove_passages, repeated_passages
-from pitchpulse.session import run_dir
+from pitchpulse.session import WorkingFiles, run_dir
 from pitchpulse.sources.tables import read_table
 
 
@@ -40,12 +41,15 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     """
     rows = docs.withColumn("row_key", F.xxhash64(
         F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), "text"))
-    groups = near_duplicates(rows, id_col="row_key").groupBy("row_key") \
-        .agg(F.first("component_id").alias("component"), F.count("*").alias("copies"))
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "copies"))
-    kept = rows.select("row_key", "doc_id").distinct().join(groups, "row_key") \
-        .groupBy("component").agg(first.alias("first")).select("first.row_key", "first.copies")
-    kept.write.parquet(path := f"{run_dir(spark, 'one_of_each')}/kept")
+    path, files = f"{run_dir(spark, 'one_of_each')}/kept", WorkingFiles()
+    with files:
+        groups = near_duplicates(rows, id_col="row_key").groupBy("row_key") \
+            .agg(F.first("component_id").alias("component"), F.count("*").alias("copies"))
+        first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "copies"))
+        kept = rows.select("row_key", "doc_id").distinct().join(groups, "row_key") \
+            .groupBy("component").agg(first.alias("first")).select("first.row_key", "first.copies")
+        kept.write.parquet(path)
+    files.delete(spark)
     kept = spark.read.schema("row_key long, copies long").parquet(path)
     once = rows.join(kept.where("copies = 1"), "row_key", "left_semi")
     again = rows.join(kept.where("copies > 1"), "row_key", "left_semi").dropDuplicates(["row_key"])
@@ -54,9 +58,13 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def no_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 50 words and more that several places share; drop emptied documents."""
-    cut = remove_passages(repeated_passages(docs, window=50)).where("text <> ''")
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
-        .select(docs.columns)
+    path, files = f"{run_dir(spark, 'no_repeats')}/cut", WorkingFiles()
+    with files:
+        cut = remove_passages(repeated_passages(docs, window=50)).where("text <> ''")
+        cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
+            .select(docs.columns).write.parquet(path)
+    files.delete(spark)
+    return spark.read.schema(docs.schema).parquet(path)
 
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import gc
 import tempfile
 import uuid
 
@@ -61,6 +62,44 @@ def run_id() -> str:
     return f"{now}_{uuid.uuid4().hex[:8]}"
 
 
+class WorkingFiles:
+    """The run folders taken inside its ``with`` blocks, which ``delete`` removes.
+
+    For steps whose result is written elsewhere before the next step starts.
+    """
+
+    _open: list[WorkingFiles] = []
+
+    def __init__(self) -> None:
+        self.folders: list[str] = []
+
+    def __enter__(self) -> WorkingFiles:
+        self._open.append(self)
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._open.pop()
+
+    @classmethod
+    def note(cls, folder: str) -> None:
+        if cls._open:
+            cls._open[-1].folders.append(folder)
+
+    def delete(self, spark: SparkSession) -> None:
+        """Delete the folders, and let Spark free the shuffle files of plans no longer in use."""
+        jvm = spark.sparkContext._jvm
+        for path in self.folders:
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()) \
+                .delete(folder, True)
+        if self.folders:
+            gc.collect()
+            jvm.System.gc()
+        self.folders = []
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the checkpoint root."""
-    return f"{checkpoint_root(spark)}/pitchpulse/{job}/{run_id()}"
+    path = f"{checkpoint_root(spark)}/pitchpulse/{job}/{run_id()}"
+    WorkingFiles.note(path)
+    return path

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from pitchpulse import session
@@ -50,3 +52,17 @@ def test_unset_locally_takes_one_fresh_folder():
     first = session.checkpoint_root(s)
     assert first == session.checkpoint_root(s)
     assert session.run_dir(s, "job") != session.run_dir(s, "job")
+
+
+def test_working_files_are_deleted_alone(spark):
+    kept = session.run_dir(spark, "kept")
+    spark.range(3).write.parquet(kept)
+    files = session.WorkingFiles()
+    with files:
+        used = session.run_dir(spark, "used")
+        spark.range(3).write.parquet(used)
+        session.run_dir(spark, "never_written")
+    later = session.run_dir(spark, "later")
+    spark.range(3).write.parquet(later)
+    files.delete(spark)
+    assert os.path.exists(kept) and os.path.exists(later) and not os.path.exists(used)
