@@ -60,8 +60,8 @@ def benchmark_overlap(documents: DataFrame, items: DataFrame, length: int = 10,
     each other exactly; otherwise all of the phrase's words must lie within
     ``slack`` words of their run.
 
-    A null text has no words; repeated ids are compared each with their own
-    text; existing columns with the added names are replaced.
+    A null text has no words; rows with repeated or missing ids are compared each
+    with their own text; existing columns with the added names are replaced.
     """
     spark = documents.sparkSession
     folder = run_dir(spark, "benchmark_overlap")
@@ -71,12 +71,17 @@ def benchmark_overlap(documents: DataFrame, items: DataFrame, length: int = 10,
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     phrases = stored(benchmark_phrases(items, length, item_col, item_text_col), "phrases")
-    # Terms are compared in lower case of all scripts here; the last step is exact.
+    # Terms are compared in upper case here, which unlike lower case does not depend on
+    # the neighbouring letters; the last step is exact.
     terms = phrases.select("phrase", F.posexplode("terms").alias("offset", "word")) \
-        .withColumn("term", F.lower("word"))
+        .withColumn("term", F.upper("word"))
     known = stored(terms.select("term").distinct(), "terms")
-    postings = documents.select(F.col(id_col).alias("id"),
-                                F.posexplode(word_array(F.lower(text_col))).alias("pos", "term"))
+    # Texts without an id are known by their hash.
+    kind = "bigint" if documents.schema[id_col].dataType.typeName() in ("long", "integer") \
+        else "string"
+    key = F.coalesce(F.col(id_col).cast(kind), F.xxhash64(text_col).cast(kind))
+    postings = documents.select(key.alias("id"),
+                                F.posexplode(word_array(F.upper(text_col))).alias("pos", "term"))
     counts = stored(postings.join(known, "term", "left_semi").groupBy("term")
                     .agg(F.count("*").alias("uses")), "counts")
     # A phrase with a term that no document has is nowhere; others keep two terms.
@@ -110,7 +115,7 @@ def benchmark_overlap(documents: DataFrame, items: DataFrame, length: int = 10,
         test = ("m.start >= 1 and transform(slice(__words, greatest(m.start, 1), m.size), "
                 f"x -> {_LOWER_SQL}) = m.terms")
     # Texts are split after the join: word arrays take several times their text's bytes.
-    rows = documents.select(*kept).join(found, F.col(id_col) == F.col("__id"), "left") \
+    rows = documents.select(*kept).join(found, key == F.col("__id"), "left") \
         .withColumn("__words", word_array(F.col(text_col))) \
         .select(*kept, count_words(F.col("__words")).alias("n_words"), F.expr(
             f"array_sort(transform(filter(coalesce(__maybe, array()), m -> {test}), "

@@ -280,3 +280,16 @@ def test_empty_tables_give_empty_results(spark):
     assert benchmark_overlap(none, items).count() == 0
     assert benchmark_overlap(rows_with_odd_texts(spark), items.limit(0)).count() == 11
     assert identify_languages(none, fit_languages(none)).count() == 0
+
+
+def test_overlap_with_capitals_of_any_script_and_missing_ids(spark):
+    """Made-up words; a capital sigma has two small forms, and only A to Z are lower-cased."""
+    items = spark.createDataFrame([("g", "\u0391\u03a3 \u03b2\u03b3"), ("e", "One Two")],
+                                  "item_id string, text string")
+    docs = spark.createDataFrame(
+        [(1, "\u0391\u03a3.\u03b2\u03b3"), (2, "\u03b1\u03c2 \u03b2\u03b3"), (None, "x oNE two"),
+         (None, "y"), (None, None)], "doc_id long, text string")
+    found = benchmark_overlap(docs, items).select("doc_id", "text", "n_hit", "items").collect()
+    assert sorted((r["n_hit"], r["items"], r["text"] or "") for r in found) == [
+        (0, [], ""), (0, [], "y"), (0, [], "\u03b1\u03c2 \u03b2\u03b3"), (2, ["e"], "x oNE two"),
+        (2, ["g"], "\u0391\u03a3.\u03b2\u03b3")]
