@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchpulse.llm.words import hash_words, mix, slices, split_words, window_hashes
+from pitchpulse.llm.words import (forget, hash_words, mix, slices, split_words,
+                                  window_hashes)
 from pitchpulse.operators.components import connected_components
 from pitchpulse.session import run_dir
 
@@ -23,6 +24,8 @@ REGISTERS = BANDS * BAND_WIDTH
 BASE_LOG = math.log(1.001)
 # Documents and shingles that meet in one comparison, give or take one document.
 BLOCK_ROWS, BLOCK_SHINGLES = 1000, 400_000
+# Text bytes sketched at once: their shingles take many times as much.
+SLICE_BYTES = 1 << 20
 # Rows of several small comparisons in one task.
 PACK_ROWS = 20_000
 
@@ -95,7 +98,8 @@ def estimate_similarity(equal: np.ndarray, larger: np.ndarray, smaller: np.ndarr
 
 def _sketches(size: int, full: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        forget()
+        for batch in slices(batches, "text", SLICE_BYTES):
             sets = shingle_sets(batch.column("text"), size)
             registers = sketch_sets(sets)
             out = {"id": batch.column("id"), "n": pa.array([len(s) for s in sets], pa.int64())}

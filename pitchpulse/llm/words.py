@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -29,6 +30,19 @@ def kept(key: tuple, make: Callable[[], object]):
     return _KEPT[key]
 
 
+def forget() -> None:
+    """Drop what this worker keeps for another operator."""
+    _KEPT.clear()
+
+
+def free_memory() -> None:
+    """Give freed memory back: Arrow and the C library would keep it, and workers outlive tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only where the C library has it
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str,
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``limit`` bytes of ``column`` at most."""
@@ -41,9 +55,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
             stop = max(start + 1, int(np.searchsorted(ends, base + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
-        # Arrow would keep the freed memory, and workers outlive their tasks.
         del batch
-        pa.default_memory_pool().release_unused()
+        free_memory()
 
 
 def split_words(texts: pa.Array, lower: bool = False) -> list[list[bytes]]:
