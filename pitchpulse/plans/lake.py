@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pitchpulse.functions.labels import to_french_label
 from pitchpulse.functions.rules import keyword_topic
 from pitchpulse.functions.text import clean_text, hour_floor, long_enough
-from pitchpulse.operators import dashboards
+from pitchpulse.operators import dashboards, live_tags
 from pitchpulse.operators import event_tagging
 from pitchpulse.operators import lake as ops
 from pitchpulse.operators.lexicon import lexicon_sentiment as score_lexicon
@@ -178,6 +178,12 @@ def lake_to_enrich_silver(spark: SparkSession, tables_dir: str,
                                      default_match)
 
 
+def live_event_tags(spark: SparkSession, tables_dir: str, minutes: int = 15) -> DataFrame:
+    """Each cleaned post with the event that its time and its words point to."""
+    return live_tags.live_event_tags(ops.raw_to_silver(_read(spark, tables_dir, "raw_tweets")),
+                                     _read(spark, tables_dir, "match_timeline"), minutes)
+
+
 def lexicon_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compound lexicon score and label of each silver post."""
     scored = score_lexicon(_read(spark, tables_dir, "silver_posts"),
@@ -579,3 +585,24 @@ SELECT (SELECT count(*) FROM m) AS messages_read,
        (SELECT count(*) FROM saved) AS gold_inserted,
        (SELECT count(*) FROM hit) AS gold_matched
 """
+
+LIVE_EVENT_TAGS_SQL = f"""
+WITH p AS (
+  SELECT post_id, {sql_parts.iso_ts('created_at')} AS created_at, text_clean
+  FROM ({RAW_TO_SILVER_SQL})),
+pw AS (SELECT DISTINCT post_id, created_at, unnest(string_split(text_clean, ' ')) AS word FROM p),
+ew AS (
+  SELECT DISTINCT event_id, match_id, event_type, event_time,
+         unnest(string_split({sql_parts.clean_text('description')}, ' ')) AS word
+  FROM match_timeline),
+s AS (
+  SELECT post_id, event_id, match_id, event_type, event_time, count(*) AS n
+  FROM pw JOIN ew ON pw.word = ew.word AND pw.word <> '' AND event_time <= created_at
+                 AND created_at < event_time + INTERVAL 15 MINUTE
+  GROUP BY ALL),
+best AS (SELECT *, row_number() OVER (PARTITION BY post_id
+                                      ORDER BY n DESC, event_time DESC, event_id) AS place FROM s)
+SELECT p.post_id, p.created_at, p.text_clean, event_id, match_id, event_type,
+       coalesce(n, 0) AS shared_words
+FROM p LEFT JOIN best ON p.post_id = best.post_id AND place = 1
+"""

@@ -76,6 +76,7 @@ LAKE_CASES = [
     (lake.gold_sentiment_hourly, lake.GOLD_SENTIMENT_HOURLY_SQL),
     (lake.clean_stream_to_silver, lake.CLEAN_STREAM_TO_SILVER_SQL),
     (lake.run_counters, lake.RUN_COUNTERS_SQL),
+    (lake.live_event_tags, lake.LIVE_EVENT_TAGS_SQL),
 ]
 
 
