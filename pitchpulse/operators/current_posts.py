@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchpulse.functions.text import clean_text, long_enough
+from pitchpulse.functions.labels import NEGATIVE_EN, NEUTRAL_EN, POSITIVE_EN, round_half_even
+from pitchpulse.functions.text import (clean_text, hour_floor, long_enough, match_slug,
+                                       parse_iso_timestamp)
+from pitchpulse.operators.event_tagging import first_match_event
+from pitchpulse.operators.lexicon import lexicon_sentiment
 
 VERSION_FIELDS = ("timestamp TIMESTAMP, partition INT, offset BIGINT, created_at STRING, "
                   "source STRING, number_of_likes BIGINT, text_raw STRING")
@@ -38,8 +42,8 @@ def post_versions(decoded: DataFrame) -> DataFrame:
     """What one batch of decoded messages says about each post that it names."""
     fields = [f.split()[0] for f in VERSION_FIELDS.split(", ")]
     single = decoded.where("is_object AND post_id IS NOT NULL").select(
-        "post_id", F.struct(*fields).alias("newest"), F.lit(None).cast("string").alias("text_clean"),
-        F.lit(1).cast("bigint").alias("versions"), F.col("timestamp").alias("first_seen"),
+        "post_id", F.struct(*fields).alias("newest"),
+        F.lit(None).cast("string").alias("text_clean"), F.lit(1).cast("bigint").alias("versions"), F.col("timestamp").alias("first_seen"),
         F.col("timestamp").alias("last_seen"))
     # Only the newest version of a batch is cleaned.
     return join_versions(single).withColumn("text_clean", clean_text(F.col("newest.text_raw")))
@@ -54,3 +58,30 @@ def unusable(decoded: DataFrame) -> DataFrame:
 def current_posts(known: DataFrame) -> DataFrame:
     """The current row of every post whose cleaned text has at least five characters."""
     return known.where(long_enough("text_clean")).select("*", "newest.*").select(*CURRENT_COLUMNS)
+
+
+def mood_counts(known: DataFrame, lexicon: DataFrame, clock: DataFrame, sign: int = 1) -> DataFrame:
+    """Current posts per hour, match and lexicon label; ``sign`` -1 takes them back.
+
+    Posts without a parseable time, or that no event of the sheet fits, count nowhere.
+    """
+    scored = first_match_event(lexicon_sentiment(current_posts(known), lexicon), clock,
+                               "text_clean", "_event")
+    label, one = F.col("sentiment_label"), F.lit(sign).cast("bigint")
+
+    def count(name: str, condition):
+        return F.sum(F.when(condition, one).otherwise(0)).alias(name)
+    return scored.select(hour_floor(parse_iso_timestamp(F.col("created_at"))).alias("hour_ts"),
+                         match_slug(F.col("_event.match")).alias("match_id"), "sentiment_label") \
+        .where("hour_ts IS NOT NULL AND match_id IS NOT NULL").groupBy("hour_ts", "match_id") \
+        .agg(F.sum(one).alias("post_count"), count("positive_count", label == POSITIVE_EN),
+             count("neutral_count", label == NEUTRAL_EN),
+             count("negative_count", label == NEGATIVE_EN))
+
+
+def add_counts(counts: DataFrame) -> DataFrame:
+    """Hourly rows from counts that add up; an hour without posts has no row."""
+    names = ["post_count", "positive_count", "neutral_count", "negative_count"]
+    mood = (F.col("positive_count") - F.col("negative_count")) / F.col("post_count")
+    return counts.groupBy("hour_ts", "match_id").agg(*[F.sum(n).alias(n) for n in names]) \
+        .where("post_count > 0").withColumn("avg_sentiment", round_half_even(mood, 3))

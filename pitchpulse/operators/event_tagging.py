@@ -7,7 +7,6 @@ scan's cost does not grow with the sheet.  Posts are never shuffled.
 
 from __future__ import annotations
 
-import ahocorasick
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +49,8 @@ def first_match_event(posts: DataFrame, clock: DataFrame, text_col: str = "text_
     if clean_names:
         clock = clock.withColumns({"player": clean_text(F.col("player")),
                                    "team": clean_text(F.col("team"))})
+    import ahocorasick  # only event tagging needs this package
+
     terms = ahocorasick.Automaton()
     for row in _sheet_terms(clock, priority == "rule"):
         terms.add_word(row["term"], tuple(row["best"]))

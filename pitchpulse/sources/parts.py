@@ -55,15 +55,20 @@ class PartitionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*found)
 
-    def replace_parts(self, df: DataFrame, version: str | None = None) -> str:
-        """Let ``df`` take the place of every part that it has rows of; others stay."""
-        return self._write(df, version, keep=False)
+    def replace_parts(self, df: DataFrame, version: str | None = None,
+                      parts: Iterable[str] = ()) -> str:
+        """Let ``df`` take the place of every part that it has rows of; others stay.
+
+        ``parts`` names parts that are replaced even if no row of them is left.
+        """
+        return self._write(df, version, keep=False, gone=set(parts))
 
     def append(self, df: DataFrame, version: str | None = None) -> str:
         """Add the rows of ``df`` in new files; stored files stay."""
         return self._write(df, version, keep=True)
 
-    def _write(self, df: DataFrame, version: str | None, keep: bool) -> str:
+    def _write(self, df: DataFrame, version: str | None, keep: bool,
+               gone: set[str] = frozenset()) -> str:
         """Write as a new version; a streaming batch that is replayed writes its own again."""
         own = version or self.manifests.next_id()
         folder = f"version={own}"
@@ -75,7 +80,7 @@ class PartitionedTable:
         names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
         written = {name.removeprefix(f"{PART}="): f"{folder}/{name}" for name in names}
         rows = [(part, old) for part, old in self.folders(below=own)
-                if keep or part not in written] + list(written.items())
+                if keep or part not in written and part not in gone] + list(written.items())
         self.manifests.replace(self.spark.createDataFrame(rows, MANIFEST).coalesce(1), own,
                                rewrite=version is not None)
         return own

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from pitchpulse.functions.text import clean_text
-from pitchpulse.operators.current_posts import current_posts
+from pitchpulse.operators.current_posts import add_counts, current_posts, mood_counts
 from pitchpulse.streaming import jobs
 
 
@@ -85,3 +85,28 @@ def test_untouched_buckets_keep_their_files(spark, scratch):
     found = {r["post_id"]: r for r in current_posts(table.read()).collect()}
     assert 7 not in found and len(found) == 99
     assert found[8]["text_raw"] == "some text 8" and found[8]["versions"] == 2
+
+
+def test_live_mood_counts_each_post_once(spark, odd, scratch):
+    """Batches in any order give the counts of the final posts; versions move posts about."""
+    msgs = spark.read.parquet(f"{odd}/tweet_stream.parquet")
+    lexicon, clock = (spark.read.parquet(f"{odd}/{t}.parquet")
+                      for t in ("sentiment_lexicon", "match_clock"))
+    # Made-up later versions: another day, another mood, another match, or too short.
+    again = [("2030-11-19 10:00:00+00:00", "x"), ("2030-12-01T09:00:00Z", "kickoff hate goal")]
+    later = spark.createDataFrame(
+        [(i, *again[i % 2]) for i in range(0, 1200, 3)], "id long, d string, t string").select(
+        F.lit("raw_posts").alias("topic"), F.lit(0).alias("partition"),
+        (F.col("id") + 10**9).alias("offset"), F.lit("2031-01-01").cast("timestamp").alias("timestamp"),
+        F.to_json(F.struct(F.col("id").alias("Unnamed: 0"), F.col("d").alias("Date Created"),
+                           F.col("t").alias("Tweet"))).alias("value"))
+    posts = jobs.known_posts_table(spark, f"{scratch}/posts", 4)
+    hours = jobs.hourly_table(spark, f"{scratch}/hours")
+    for part in (msgs.where("offset % 3 = 0"), later, msgs.where("offset % 3 <> 0")):
+        part.select(*msgs.columns).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        jobs.live_dashboard_stream(jobs.file_source(spark, f"{scratch}/in"), lexicon, clock, posts,
+                                   hours, f"{scratch}/bad", f"{scratch}/ck")
+    want = add_counts(mood_counts(posts.read(), lexicon, clock))
+    found = hours.read()
+    assert found.count() > 20 and found.agg({"post_count": "sum"}).first()[0] > 200
+    assert found.exceptAll(want).count() == 0 and want.exceptAll(found).count() == 0
