@@ -43,7 +43,8 @@ def post_versions(decoded: DataFrame) -> DataFrame:
     fields = [f.split()[0] for f in VERSION_FIELDS.split(", ")]
     single = decoded.where("is_object AND post_id IS NOT NULL").select(
         "post_id", F.struct(*fields).alias("newest"),
-        F.lit(None).cast("string").alias("text_clean"), F.lit(1).cast("bigint").alias("versions"), F.col("timestamp").alias("first_seen"),
+        F.lit(None).cast("string").alias("text_clean"), F.lit(1).cast("bigint").alias("versions"),
+        F.col("timestamp").alias("first_seen"),
         F.col("timestamp").alias("last_seen"))
     # Only the newest version of a batch is cleaned.
     return join_versions(single).withColumn("text_clean", clean_text(F.col("newest.text_raw")))
