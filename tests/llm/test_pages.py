@@ -35,6 +35,52 @@ def test_short_lists_and_cells_stay_without_an_article_element():
     assert main_text(page).startswith("Some long")
 
 
+def test_articles_stay_whole_whatever_their_class():
+    body = "<h1>Title</h1><p>One long paragraph about the matter at hand.</p>"
+    text = "Title One long paragraph about the matter at hand."
+    for name in ("post comments-open", "post has-sidebar", "ad"):
+        assert main_text(f'<div>x</div><article class="{name}">{body}</article>') == text
+    inside = '<div class="content-sidebar-wrap">' + body + "</div>"
+    assert main_text(f"<article>{inside}</article><p>after</p>") == text
+    kept = '<p class="notice-period">A</p><section id="related-work">B</section>'
+    assert main_text(f"<article>{kept}</article>") == "A B"
+    gone = '<div class="cookie-notice">A</div><div id="comment_12">B</div><p class="x ad">C</p>'
+    assert main_text(f"<article>{gone}<p>D</p></article>") == "D"
+
+
+def test_end_tags_that_html_leaves_out():
+    assert main_text('<article><p class="ad">x<h2>A</h2><p class="ad">y<p>B</article>') == "A B"
+    assert main_text('<article><ul><li class="share">x<li>A</ul>B</article>') == "A B"
+    assert main_text('<article><table><tr><td class="ad">x<td>A<tr><td>B</table>') == "A B"
+    nested = '<ul class="menu"><li><ul><li>x</ul><li>y</ul>'
+    assert main_text(f"<article>{nested}A</article>") == "A"
+
+
+def test_comments_and_teasers_are_not_the_article():
+    long = "<p>Some long paragraph of plain text without any marks at all.</p>" * 3
+    note = '<section id="comments"><article>Made-up comment</article></section>'
+    assert "comment" not in main_text(f"<article>{long}{note}</article>")
+    assert main_text(f"<div>{long}</div>{note}") == main_text(long)
+    teaser = "<article><a href=1>More</a></article>"
+    assert main_text(f"<main>{long}{teaser * 2}</main>").startswith("Some long")
+    assert main_text(f"{teaser}<article>{long}<p>End</article>{teaser}") == main_text(long) + " End"
+
+
+def test_ratios_find_the_article_among_plain_sections():
+    long = "<div>Some long paragraph of plain text without any marks at all.</div>"
+    links = "<div>" + "<a href=1>link</a> " * 9 + "</div>"
+    page = f"<body>{links}<div><div>{long}<div>Short.</div>{long}</div></div>{links}</body>"
+    once = "Some long paragraph of plain text without any marks at all."
+    assert main_text(page) == f"{once} Short. {once}"
+
+
+def test_long_pages_of_broken_markup_take_time_in_proportion():
+    n = 100_000
+    assert main_text("<article>" + "<div>" * n + "</p></b>" * n + "A") == "A"
+    assert main_text("<article>" + "<b><div>" * n + "</b>" * n + "A") == "A"
+    assert main_text("<div>a</div>" * n).count("a") == n
+
+
 def test_pages_keep_their_columns(spark):
     df = spark.createDataFrame([(1, PAGE, "old"), (2, None, "old")],
                                "page_id int, html string, text string")
