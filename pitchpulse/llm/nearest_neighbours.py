@@ -38,19 +38,30 @@ class HashIndex:
         bucket's cell along each projection.  The smaller it is, the likelier the
         bucket holds a neighbour; all buckets within ``reach`` are visited.
         """
-        far = np.zeros((len(query_places), len(cells)))
+        far = np.zeros((len(query_places), len(cells)), np.float32)
+        gap = np.empty_like(far)
+        middle = (query_places - 0.5).astype(np.float32)
+        cells = cells.astype(np.float32)
         for k in range(PROJECTIONS):
-            x, low = query_places[:, k, None], cells[None, :, k]
-            far += np.maximum(np.maximum(low - x, x - low - 1), 0) ** 2
+            np.subtract(middle[:, k, None], cells[None, :, k], out=gap)
+            np.abs(gap, out=gap)
+            gap -= 0.5
+            np.maximum(gap, 0, out=gap)
+            gap *= gap
+            far += gap
         return far <= self.reach
 
 
 def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``id`` and ``v`` of vectors that are not null, not zero and wholly finite."""
+    """``id`` and ``v`` of vectors that are not null, not zero and wholly finite.
+
+    Every id comes once, with the smallest of its vectors if it has several.
+    """
     return vectors.select(F.col(id_col).cast("long").alias("id"),
                           F.col(vector_col).cast("array<double>").alias("v")) \
         .where("id IS NOT NULL AND size(v) > 0 AND forall(v, x -> x IS NOT NULL AND NOT isnan(x) "
-               "AND abs(x) < double('infinity')) AND exists(v, x -> x <> 0)")
+               "AND abs(x) < double('infinity')) AND exists(v, x -> x <> 0)") \
+        .groupBy("id").agg(F.min("v").alias("v"))
 
 
 def fit_index(rows: DataFrame, neighbours: int = 10, sample_rows: int = 4000,
@@ -88,6 +99,21 @@ def fit_index(rows: DataFrame, neighbours: int = 10, sample_rows: int = 4000,
     return index
 
 
+def _short_list(asked: np.ndarray, points: np.ndarray, candidate: np.ndarray,
+                neighbours: int) -> np.ndarray:
+    """Candidates that may be among the nearest, by distances from one matrix product.
+
+    These are rounded differently from exact distances, so near ties all stay.
+    """
+    sizes, own = (points ** 2).sum(axis=1), (asked ** 2).sum(axis=1)
+    far = own[:, None] + sizes - 2 * asked @ points.T
+    if len(points) <= neighbours or not np.isfinite(far).all():
+        return candidate
+    far[~candidate] = np.inf
+    last = np.partition(far, neighbours - 1, axis=1)[:, neighbours - 1]
+    return candidate & (far <= (last + 1e-9 * (own + sizes.max()))[:, None])
+
+
 def _closest(index: HashIndex, neighbours: int):
     """The nearest candidates of one block of queries in one part of the vectors."""
     def run(queries: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
@@ -100,8 +126,10 @@ def _closest(index: HashIndex, neighbours: int):
             for t in range(TABLES):
                 buckets, member = np.unique(cells[:, t], axis=0, return_inverse=True)
                 candidate |= index.probes(places[:, t], buckets)[:, member.reshape(-1)]
+            candidate &= queries["id"].to_numpy()[:, None] != ids
+            candidate = _short_list(asked, points, candidate, neighbours)
             for i, query in enumerate(queries["id"]):
-                at = np.flatnonzero(candidate[i] & (ids != query))
+                at = np.flatnonzero(candidate[i])
                 score = np.sqrt(((points[at] - asked[i]) ** 2).sum(axis=1))
                 best = np.lexsort((ids[at], score))[:neighbours]
                 found += zip([query] * len(best), ids[at[best]], score[best])
@@ -121,12 +149,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
     query visits all buckets within a reach fitted on a bounded sample;
     candidates of all tables are merged and reranked on the original vectors.
     Queries that find too few, or only vectors farther away than the reach was
-    fitted for, are compared with every vector.  Vectors are dealt into parts of bounded size and meet
-    the queries block by block; a part returns its nearest ones only, so equal
-    vectors or a crowded bucket cannot gather in one task.
+    fitted for, are compared with every vector.  Vectors are dealt into parts of
+    bounded size and meet the queries block by block; a part returns its nearest
+    ones only, so equal vectors or a crowded bucket cannot gather in one task.
 
     Null and zero vectors, and those with null or infinite components, take no
-    part, nor do vectors of another length than most.  Repeated rows count once.
+    part, nor do vectors of another length than most.  Repeated rows count once, and
+    an id with several vectors counts with the smallest.
     """
     rows = usable_vectors(vectors, id_col, vector_col)
     index = fit_index(rows, neighbours)

@@ -142,3 +142,16 @@ def test_outlying_queries_get_all_their_neighbours(spark):
         far = np.sqrt(((points - points[i]) ** 2).sum(axis=1))
         far[i] = np.inf
         assert found[i] == np.argsort(far)[:10].tolist()
+
+
+def test_repeated_vectors_count_once(spark):
+    points = np.random.default_rng(3).normal(size=(40, 8))
+    rows = [(i, p.tolist()) for i, p in enumerate(points)]
+    df = spark.createDataFrame(rows + rows[7:8] * 13 + rows[:1] * 3,
+                               "vec_id long, embedding array<double>")
+    found = nearest_neighbours(df, df.where("vec_id = 0")).orderBy("rank").collect()
+    far = np.sqrt(((points - points[0]) ** 2).sum(axis=1))
+    ids = [r["vec_id"] for r in found]
+    assert [r["rank"] for r in found] == list(range(1, 11)) and len(set(ids)) == 10
+    assert len(set(ids) & set(np.argsort(far)[1:11].tolist())) >= 9  # the search may miss one
+    assert np.array_equal([r["score"] for r in found], np.sort(far[ids]))
