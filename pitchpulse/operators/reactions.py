@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchpulse.functions.labels import round_half_even, sentiment_value, short_decimal
@@ -216,3 +216,74 @@ def reaction_report(enriched: DataFrame, events: DataFrame,
         round_half_even(F.col("_mean_a")).alias("sentiment_after"),
         round_half_even(F.col("_sent")).alias("sentiment_delta"),
         "dominant_topic_before", "dominant_topic_after", "correlation_strength", "explanation")
+
+
+def calm_moments(posts: DataFrame, events: DataFrame, minutes: int) -> DataFrame:
+    """Unrounded deltas at every whole minute at which a match is talked about and nothing happens.
+
+    A minute counts if a post lies in one of its two windows and no event of the match
+    is less than ``minutes`` away.  Posts are counted per minute first, and each such
+    count is handed to the minutes whose windows it lies in, so the work behind that grows
+    with the time talked about and not with the number of posts.
+    """
+    minute = F.floor(F.unix_micros("created_ts") / _MICROS_PER_MINUTE)
+    counts = posts.groupBy("match_id", minute.alias("_at")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("value").alias("_v"))
+    near = counts.withColumn("_step", F.explode(F.sequence(F.lit(1 - minutes), F.lit(minutes))))
+    later = F.col("_step") > 0  # the moment lies after these posts
+
+    def total(side: Column, c: str) -> Column:
+        return F.sum(F.when(side, F.col(c)).otherwise(0))
+
+    moments = near.groupBy("match_id", (F.col("_at") + F.col("_step")).alias("minute")).agg(
+        total(later, "_n").alias("posts_before"), total(~later, "_n").alias("posts_after"),
+        total(later, "_v").alias("_v_before"), total(~later, "_v").alias("_v_after"))
+    at = F.unix_micros("event_time") / _MICROS_PER_MINUTE
+    busy = events.where("event_time IS NOT NULL").select("match_id", at.alias("_at"), F.explode(
+        F.sequence(F.floor(at) - minutes, F.floor(at) + minutes + 1)).alias("minute")) \
+        .where(F.abs(F.col("minute") - F.col("_at")) < minutes).select("match_id", "minute")
+    return _figures(moments.join(busy.distinct(), ["match_id", "minute"], "left_anti"))
+
+
+def reaction_chance(enriched: DataFrame, events: DataFrame,
+                    minutes: int = DEFAULT_WINDOW_MINUTES) -> DataFrame:
+    """How often talk changes as much as at an event when nothing happens.
+
+    Each event's reaction is ranked among all calm moments of its match:
+    ``volume_p`` is the share of moments, the event included, whose volume rises at least
+    as much, and ``sentiment_p`` that of at least as large a change in sentiment, up or
+    down.  Small values mean that chance hardly explains the reaction.  Without calm
+    moments both are 1; without an event time they are null.
+
+    Equal changes are counted before they are ranked, and running sums over the
+    changes of a match give all its ranks at once.
+    """
+    posts = reaction_posts(enriched)
+    stats = _side_stats(posts, events, [minutes], with_topics=False)
+    found = _figures(_all_events(events.select("event_id", "match_id", "event_type", "event_time"),
+                                 stats, [minutes]))
+    changes = F.inline(F.array(
+        F.struct(F.lit("volume").alias("kind"), F.col("_volume").alias("change")),
+        F.struct(F.lit("sentiment").alias("kind"), F.abs("_sent").alias("change"))))
+    calm = calm_moments(posts, events, minutes).select("match_id", changes) \
+        .groupBy("match_id", "kind", "change").agg(F.count(F.lit(1)).alias("n")) \
+        .withColumn("event_id", F.lit(None).cast("string"))
+    asked = found.select("match_id", "event_id", changes).withColumn("n", F.lit(0))
+    match = Window.partitionBy("match_id", "kind")
+    # Changes that differ by rounding only are equal.
+    as_large = F.expr("sum(n) OVER (PARTITION BY match_id, kind ORDER BY change "
+                      "RANGE BETWEEN 1e-9D PRECEDING AND UNBOUNDED FOLLOWING)")
+    share = (1 + as_large) / (1 + F.sum("n").over(match))
+    ranks = calm.unionByName(asked) \
+        .withColumns({"calm_moments": F.sum("n").over(match), "share": share}) \
+        .where("event_id IS NOT NULL").groupBy("event_id").agg(
+            F.max("calm_moments").alias("calm_moments"),
+            F.max(F.when(F.col("kind") == "volume", F.col("share"))).alias("volume_p"),
+            F.max(F.when(F.col("kind") == "sentiment", F.col("share"))).alias("sentiment_p"))
+    timed = F.col("event_time").isNotNull()
+    return found.join(ranks, "event_id").select(
+        "event_id", "match_id", "event_type",
+        round_half_even(F.col("_volume")).alias("volume_delta"),
+        round_half_even(F.col("_sent")).alias("sentiment_delta"), "correlation_strength",
+        "calm_moments", F.when(timed, F.col("volume_p")).alias("volume_p"),
+        F.when(timed, F.col("sentiment_p")).alias("sentiment_p"))

@@ -271,6 +271,12 @@ def event_reaction_window_sweep(spark: SparkSession, tables_dir: str,
                                     _read(spark, tables_dir, "match_timeline"), widths)
 
 
+def event_reaction_chance(spark: SparkSession, tables_dir: str, minutes: int = 15) -> DataFrame:
+    """Per event, how often talk changes as much when nothing happens in its match."""
+    return reactions.reaction_chance(_read(spark, tables_dir, "enriched_posts"),
+                                     _read(spark, tables_dir, "match_timeline"), minutes)
+
+
 def match_reaction_summary(spark: SparkSession, tables_dir: str, minutes: int = 15) -> DataFrame:
     """Per match: events by reaction strength and the mean volume and sentiment change."""
     report = reaction_report(spark, tables_dir, minutes)
@@ -503,6 +509,44 @@ FROM graded
 """
 
 
+EVENT_REACTION_CHANCE_SQL = _SIDES_SQL + f""",
+talk AS (
+  SELECT match_id, {sql_parts.iso_ts('created_at')} AS ts,
+         {sql_parts.label_value('sentiment_label')} AS v
+  FROM enriched_posts
+  WHERE match_id IS NOT NULL AND {sql_parts.iso_ts('created_at')} IS NOT NULL),
+minutes AS (
+  SELECT DISTINCT match_id, date_trunc('minute', ts) + to_minutes(k::INTEGER) AS t
+  FROM talk, range(-16, 17) AS r(k)),
+moments AS (
+  SELECT m.match_id, m.t,
+         count(*) FILTER (WHERE ts < t) AS b, count(*) FILTER (WHERE ts >= t) AS a,
+         avg(v) FILTER (WHERE ts < t) AS vb, avg(v) FILTER (WHERE ts >= t) AS va
+  FROM minutes m JOIN talk ON talk.match_id = m.match_id
+    AND ts >= t - INTERVAL 15 MINUTE AND ts < t + INTERVAL 15 MINUTE
+  GROUP BY ALL),
+calm AS (
+  SELECT match_id, CASE WHEN b = 0 THEN 1.0 ELSE (a - b)::DOUBLE / b END AS volume,
+         abs(coalesce(va, 0) - coalesce(vb, 0)) AS mood
+  FROM moments WHERE NOT EXISTS (
+    FROM match_timeline e WHERE e.match_id = moments.match_id
+      AND e.event_time AT TIME ZONE 'UTC' > t - INTERVAL 15 MINUTE
+      AND e.event_time AT TIME ZONE 'UTC' < t + INTERVAL 15 MINUTE))
+SELECT e.event_id, e.match_id, e.event_type, {sql_parts.round3('any_value(g.vd)')} AS volume_delta,
+       {sql_parts.round3('any_value(g.sd)')} AS sentiment_delta,
+       any_value(g.grade) AS correlation_strength, count(c.volume) AS calm_moments,
+       CASE WHEN any_value(e.event_time) IS NOT NULL THEN
+         (1 + count(*) FILTER (WHERE c.volume >= g.vd - 1e-9)) / (1 + count(c.volume)) END
+         AS volume_p,
+       CASE WHEN any_value(e.event_time) IS NOT NULL THEN
+         (1 + count(*) FILTER (WHERE c.mood >= abs(g.sd) - 1e-9)) / (1 + count(c.volume)) END
+         AS sentiment_p
+FROM match_timeline e JOIN graded g ON g.event_id = e.event_id AND g.window_minutes = 15
+LEFT JOIN calm c ON c.match_id = e.match_id
+GROUP BY e.event_id, e.match_id, e.event_type
+"""
+
+
 def _short2(x: str) -> str:
     """SQL: a mean rounded half to even at 2 places, in shortest decimal form."""
     r = f"(CAST(round_even(({x}) * 100.0, 0) AS BIGINT))"

@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchpulse.operators import dashboards, documents, marts
+from pitchpulse.operators import dashboards, documents, marts, withdrawals
 from pitchpulse.operators.upserts import upsert_columns, upsert_replace
 from pitchpulse.plans import enrich, sql_parts
 from pitchpulse.session import run_dir
@@ -119,19 +119,66 @@ def load_enriched_documents(spark: SparkSession, tables_dir: str, on_duplicate:
     """Append enriched posts to the document collection, skipping ids already stored.
 
     The collection lies in ``out_dir``.  The first load there takes over the stored
-    documents; later loads only add files.
+    documents; later loads only add files.  Posts withdrawn there never come back.
     """
     out = out_dir or run_dir(spark, "load_enriched_documents")
     collection = documents.document_collection(spark, f"{out}/posts")
     if not collection.folders():
         collection.append(_docs(spark, tables_dir).select(*documents.DOCUMENT_COLUMNS))
-    new_docs = documents.nest_documents(_read(spark, tables_dir, "enriched_posts"))
+    new_docs = withdrawals.without(
+        documents.nest_documents(_read(spark, tables_dir, "enriched_posts")),
+        withdrawals.withdrawn_ids(spark, f"{out}/withdrawn").read())
     skipped = documents.load_documents(collection, new_docs, on_duplicate)
     skipped.agg(F.count(F.lit(1)).alias("skipped_repeated_ids")).write.mode(
         "append").json(f"{out}/load_counters")
     return collection.read()
 
 
+def withdraw_posts(spark: SparkSession, tables_dir: str, ids: DataFrame,
+                   out_dir: str | None = None) -> DataFrame:
+    """Remove withdrawn posts from the collection, and from every hourly figure.
+
+    ``ids`` holds a ``post_id`` per withdrawn post; unknown ones change nothing.
+    The collection and the tables lie in ``out_dir``; the first run there takes over the
+    stored documents without the withdrawn ones.  Later loads into the same folder
+    skip withdrawn posts.  ``withdrawal_report`` there counts the ids found and not found.
+
+    Files of buckets replaced in a collection from earlier runs are not deleted: the report
+    names them, and they hold withdrawn texts until the folder's owner deletes them.
+
+    Returns the corrected hourly sentiment table.
+    """
+    out = out_dir or run_dir(spark, "withdraw_posts")
+    ids = ids.select("post_id").where("post_id IS NOT NULL").distinct()
+    withdrawals.remember(withdrawals.withdrawn_ids(spark, f"{out}/withdrawn"), ids)
+    collection = documents.document_collection(spark, f"{out}/posts")
+    before = collection.folders()
+    docs = collection.read() if before else \
+        _docs(spark, tables_dir).select(*documents.DOCUMENT_COLUMNS)
+    hours, remaining = withdrawals.counted_hours(docs, ids), withdrawals.without(docs, ids)
+    found = docs.join(ids, "post_id", "left_semi").select("post_id").distinct().count()
+    tables = {
+        "sentiment_hourly": (merged_hourly(spark, tables_dir), marts.sentiment_hourly),
+        "sentiment_timeline": (merged_timeline(spark, tables_dir, _docs(spark, tables_dir)),
+                               marts.sentiment_timeline),
+        "topic_hourly": (merged_topics(spark, tables_dir, _docs(spark, tables_dir)),
+                         marts.topic_hourly),
+    }
+    for name, (first, measure) in tables.items():
+        stored = VersionedTable(spark, f"{out}/{name}").read()
+        _replace(spark, withdrawals.recount(first if stored is None else stored, measure,
+                                            remaining, hours), f"{out}/{name}")
+    if before:
+        withdrawals.remove_documents(collection, ids)
+    else:
+        collection.append(remaining)
+    replaced = sorted({folder for _, folder in before} - {f for _, f in collection.folders()})
+    spark.createDataFrame([(found, ids.count() - found, replaced)],
+                          "ids_found long, ids_not_found long, replaced_folders array<string>") \
+        .coalesce(1).write.mode("append").json(f"{out}/withdrawal_report")
+    return VersionedTable(spark, f"{out}/sentiment_hourly").read()
+
+
 def merged_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored reaction table after upserting the new report (lazy)."""
     report = enrich.reaction_report(spark, tables_dir).select(*CORRELATION_COLUMNS)

@@ -46,6 +46,7 @@ CASES = [
     (enrich.label_topics, enrich.LABEL_TOPICS_SQL),
     (enrich.trend_context, enrich.TREND_CONTEXT_SQL),
     (enrich.activity_bursts, enrich.ACTIVITY_BURSTS_SQL),
+    (enrich.event_reaction_chance, enrich.EVENT_REACTION_CHANCE_SQL),
 ]
 
 
