@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
+from heapq import heappop, heappush
 from os.path import commonprefix
 
 import numpy as np
@@ -19,6 +20,7 @@ UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 # Encoded words, and pairs of pieces, that a worker process remembers.
 REMEMBERED, REMEMBERED_PAIRS = 150_000, 300_000
+LONGEST = 64  # characters of a remembered word
 
 
 class PieceModel:
@@ -62,18 +64,34 @@ class PieceModel:
         return self.words.findall((MARK if self.leading_mark else "") + text.replace(" ", MARK))
 
     def merged(self, text: str) -> list[str]:
-        """A short text by the BPE rule itself: join the best pair, the first among equals."""
-        parts, score, never = list(text), self.scores.get, -np.inf
-        gains = [score(a + b, never) for a, b in zip(parts, parts[1:])]
-        while gains and (best := max(gains)) > never:
-            i = gains.index(best)
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-            del gains[i]
-            if i:
-                gains[i - 1] = score(parts[i - 1] + parts[i], never)
-            if i < len(gains):
-                gains[i] = score(parts[i] + parts[i + 1], never)
-        return parts
+        """A text by the BPE rule itself: join the best pair, the first among equals.
+
+        A heap holds the pairs, so long runs of spaces take time in proportion.
+        """
+        parts: list[str | None] = list(text)
+        end = len(parts)
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+        pairs: list[tuple[float, int, str]] = []
+
+        def offer(i: int) -> None:
+            if i >= 0 and after[i] < end:
+                piece = parts[i] + parts[after[i]]
+                if piece in self.scores:
+                    heappush(pairs, (-self.scores[piece], i, self.names[piece]))
+
+        for i in range(end - 1):
+            offer(i)
+        while pairs:
+            _, i, piece = heappop(pairs)
+            gone = after[i]
+            if parts[i] is None or gone >= end or parts[i] + parts[gone] != piece:
+                continue  # one of the two has been joined with another piece
+            parts[i], parts[gone], after[i] = piece, None, after[gone]
+            if after[i] < end:
+                before[after[i]] = i
+            offer(before[i])
+            offer(i)
+        return [p for p in parts if p is not None]
 
     def stays(self, left: str, right: str) -> bool:
         """Whether BPE leaves two neighbouring pieces as they are."""
@@ -143,7 +161,7 @@ class PieceModel:
                 f[i] = new[w[i]]
         # The first words met hold the frequent ones; later ones are not kept.
         if len(known) < REMEMBERED:
-            known.update(new)
+            known.update((w, ids) for w, ids in new.items() if len(w) <= LONGEST)
         return [b"".join(f) for f in found]
 
     def piece_ids(self, pieces) -> list[int]:

@@ -15,8 +15,8 @@ from pitchpulse.llm.words import kept, slices
 # A single space between two visible characters always starts a new token, so
 # the parts of a text cut there can be encoded on their own.
 BOUNDARY = re.compile(r"(?<=[\w!-~])(?= [\w!-~])")
-# Parts whose token count a worker process remembers.
-REMEMBERED = 200_000
+# Parts whose token count a worker process remembers, and their characters at most.
+REMEMBERED, LONGEST = 200_000, 64
 
 
 class _Counter:
@@ -35,7 +35,8 @@ class _Counter:
         """Known parts add their counts; a text's other parts are encoded as one string."""
         parts = [BOUNDARY.split(t) if t else [] for t in texts]
         if len(self.known) < REMEMBERED:
-            new = list(set(chain.from_iterable(parts)).difference(self.known))
+            new = [p for p in set(chain.from_iterable(parts)).difference(self.known)
+                   if len(p) <= LONGEST]
             self.known.update(zip(new, self.encode(new)))
         found = [list(map(self.known.get, p)) for p in parts]
         # A text's first part may start anyhow, so the rest is kept in order.
@@ -68,7 +69,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, limit: int = 1024,
     special tokens are added; special strings inside a text count as the library
     has it by default.  Texts are cut where a token always starts, frequent
     parts are encoded once, and batches hold equal bytes, so a very long text
-    needs no more memory than its own size.  A null or empty
+    needs memory in proportion to its own size, and none once it is counted.  A null or empty
     text has no bytes and no tokens; repeated rows are counted alike.
     """
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),

@@ -5,6 +5,7 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from pitchpulse.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from pitchpulse.llm.repeated_passages import (passage_digests, remove_passages,
                                               repeated_passages)
 from pitchpulse.llm.shards import assign_shards, write_shards
-from pitchpulse.llm.token_counts import count_tokens
+from pitchpulse.llm.token_counts import _Counter, count_tokens
 
 LOWER = {c: c + 32 for c in range(65, 91)}
 SPACED = r"[^\x20\x09-\x0D]+"
@@ -219,6 +220,22 @@ def test_token_counts_equal_the_library(spark, odd):
             assert (r["n_bytes"], r["over_limit"]) == (len(text.encode()), r["n_tokens"] > 1024)
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="no tokenizer files")
+def test_long_runs_take_time_in_proportion_and_no_lasting_memory():
+    import sentencepiece
+
+    path = f"{TOKENIZERS}/piece_bpe_32k.model"
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    model = PieceModel(path)
+    for text in ("a" + " " * 300_000 + "b", " " * 77 + "word" + " " * 1001, "ab" * 5000):
+        assert list(np.frombuffer(model.encode_texts([text])[0], np.int32)) == library.encode(text)
+    assert max(map(len, model.known)) <= 64
+    counter = _Counter(f"{TOKENIZERS}/byte_bpe_50k.json")
+    texts = ["字" * 2000 + str(i) for i in range(20)]
+    assert counter.count(texts) == counter.encode(texts)
+    assert max(map(len, counter.known), default=0) <= 64
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="no tokenizer files")
 def test_pieces_equal_the_library_and_decode(spark, odd):
     import sentencepiece
