@@ -87,3 +87,18 @@ def test_loading_documents_adds_files_only(spark, odd, scratch):
     counters = spark.read.json(f"{scratch}/load_counters")
     assert counters.agg({"skipped_repeated_ids": "max"}).first()[0] == \
         spark.read.parquet(f"{odd}/enriched_posts.parquet").count()
+
+
+def test_lanes_drain_side_by_side_across_restart(spark, odd, scratch):
+    msgs = spark.read.parquet(f"{odd}/tweet_stream.parquet")
+
+    def run(found):
+        for lane in range(3):
+            land(found.filter(F.col("partition") % 3 == lane), f"{scratch}/landing/{lane}", 100)
+        return jobs.drain_lanes([jobs.file_source(spark, f"{scratch}/landing/{lane}")
+                                 for lane in range(3)], f"{scratch}/out", f"{scratch}/ck")
+    queries = run(msgs.filter("offset % 2 = 0")) + run(msgs.filter("offset % 2 = 1"))
+    assert max(p["numInputRows"] for q in queries for p in q.recentProgress) <= 100
+    got = jobs.read_lanes(spark, f"{scratch}/out", 3)
+    want = msgs.filter("topic = 'raw_posts'").select("partition", "offset", "timestamp", "value")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
