@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchpulse.sources.snapshots import VersionedTable, _fs
 
-MANIFEST = "part STRING, folder STRING"
+MANIFEST = pa.schema({"part": pa.string(), "folder": pa.string()})
 PART = "part"
 
 
@@ -81,6 +82,9 @@ class PartitionedTable:
         written = {name.removeprefix(f"{PART}="): f"{folder}/{name}" for name in names}
         rows = [(part, old) for part, old in self.folders(below=own)
                 if keep or part not in written and part not in gone] + list(written.items())
-        self.manifests.replace(self.spark.createDataFrame(rows, MANIFEST).coalesce(1), own,
+        # From an Arrow table, no Python worker has to start for these few rows.
+        manifest = pa.table({"part": [r[0] for r in rows], "folder": [r[1] for r in rows]},
+                            MANIFEST)
+        self.manifests.replace(self.spark.createDataFrame(manifest).coalesce(1), own,
                                rewrite=version is not None)
         return own

@@ -110,3 +110,21 @@ def test_live_mood_counts_each_post_once(spark, odd, scratch):
     found = hours.read()
     assert found.count() > 20 and found.agg({"post_count": "sum"}).first()[0] > 200
     assert found.exceptAll(want).count() == 0 and want.exceptAll(found).count() == 0
+
+
+def test_small_batch_takes_few_tasks(spark, scratch):
+    """Made-up posts; a batch is kept in parts by the machine's cores, not by the shuffle setting."""
+    body = [("raw_posts", 0, i, json.dumps({"Unnamed: 0": i, "Tweet": f"some text {i}"}))
+            for i in range(20)]
+    spark.createDataFrame(body, "topic string, partition int, offset long, value string") \
+        .withColumn("timestamp", F.timestamp_seconds(F.col("offset"))).write.parquet(f"{scratch}/in")
+    parts, usual = [], spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 50)
+    try:
+        jobs.current_posts_stream(
+            jobs.file_source(spark, f"{scratch}/in", files_per_batch=100),
+            jobs.known_posts_table(spark, f"{scratch}/posts"), f"{scratch}/bad", f"{scratch}/ck",
+            lambda stored, new, version: parts.append(new.rdd.getNumPartitions()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert parts and max(parts) <= 2 * spark.sparkContext.defaultParallelism
