@@ -102,3 +102,18 @@ def test_lanes_drain_side_by_side_across_restart(spark, odd, scratch):
     got = jobs.read_lanes(spark, f"{scratch}/out", 3)
     want = msgs.filter("topic = 'raw_posts'").select("partition", "offset", "timestamp", "value")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_hourly_state_has_few_parts(spark, odd, scratch):
+    """Each part of the state is saved in every batch; other jobs keep the session's setting."""
+    docs = spark.read.parquet(f"{odd}/post_documents.parquet")
+    land(docs, f"{scratch}/landing", 1000)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 20)
+    try:
+        jobs.hourly_marts_stream(jobs.file_source(spark, f"{scratch}/landing", docs.schema, files_per_batch=9),
+                                 jobs.hourly_table(spark, f"{scratch}/store"), f"{scratch}/ck", state_parts=3)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "20"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert len([p for p in os.listdir(f"{scratch}/ck/state/0") if p.isdigit()]) == 3
