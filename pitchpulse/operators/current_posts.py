@@ -56,24 +56,34 @@ def unusable(decoded: DataFrame) -> DataFrame:
         .select("topic", "partition", "offset", "timestamp", "value")
 
 
-def current_posts(known: DataFrame) -> DataFrame:
-    """The current row of every post whose cleaned text has at least five characters."""
-    return known.where(long_enough("text_clean")).select("*", "newest.*").select(*CURRENT_COLUMNS)
+def current_posts(known: DataFrame, *more: str) -> DataFrame:
+    """The current row of every post whose cleaned text has at least five characters.
 
+    ``more`` names further columns of ``known`` to keep.
+    """
+    return known.where(long_enough("text_clean")).select("*", "newest.*") \
+        .select(*CURRENT_COLUMNS, *more)
+
+
+def mood_counts(known: DataFrame, lexicon: DataFrame, clock: DataFrame) -> DataFrame:
+    """Current posts per hour, match and lexicon label.
 
-def mood_counts(known: DataFrame, lexicon: DataFrame, clock: DataFrame, sign: int = 1) -> DataFrame:
-    """Current posts per hour, match and lexicon label; ``sign`` -1 takes them back.
+    A row of ``known`` counts as often as its column ``sign`` says, if there is one: -1
+    takes a post back.
 
     Posts without a parseable time, or that no event of the sheet fits, count nowhere.
     """
-    scored = first_match_event(lexicon_sentiment(current_posts(known), lexicon), clock,
+    if "sign" not in known.columns:
+        known = known.withColumn("sign", F.lit(1))
+    scored = first_match_event(lexicon_sentiment(current_posts(known, "sign"), lexicon), clock,
                                "text_clean", "_event")
-    label, one = F.col("sentiment_label"), F.lit(sign).cast("bigint")
+    label, one = F.col("sentiment_label"), F.col("sign").cast("bigint")
 
     def count(name: str, condition):
         return F.sum(F.when(condition, one).otherwise(0)).alias(name)
     return scored.select(hour_floor(parse_iso_timestamp(F.col("created_at"))).alias("hour_ts"),
-                         match_slug(F.col("_event.match")).alias("match_id"), "sentiment_label") \
+                         match_slug(F.col("_event.match")).alias("match_id"), "sentiment_label",
+                         "sign") \
         .where("hour_ts IS NOT NULL AND match_id IS NOT NULL").groupBy("hour_ts", "match_id") \
         .agg(F.sum(one).alias("post_count"), count("positive_count", label == POSITIVE_EN),
              count("neutral_count", label == NEUTRAL_EN),

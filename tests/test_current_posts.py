@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from pitchpulse.functions.text import clean_text
-from pitchpulse.operators.current_posts import add_counts, current_posts, mood_counts
+from pitchpulse.operators.current_posts import VERSION_FIELDS, add_counts, current_posts, mood_counts
 from pitchpulse.streaming import jobs
 
 
@@ -128,3 +128,20 @@ def test_small_batch_takes_few_tasks(spark, scratch):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", usual)
     assert parts and max(parts) <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_signs_take_posts_back(spark, odd):
+    """Made-up posts: the old version of one leaves its hour, the new one enters another."""
+    clock = spark.createDataFrame([(1, "A vs B", "Goal", "Kim Doe", "A")],
+                                  "event_order int, match string, event_type string, player string, team string")
+    clock = clock.withColumn("event_time", F.lit("00:10"))
+    rows = [(1, "2030-11-19 10:05:00+00:00", -1), (1, "2030-11-19 11:05:00+00:00", 1),
+            (2, "2030-11-19 11:09:00+00:00", 1)]
+    known = spark.createDataFrame(rows, "post_id long, day string, sign int").select(
+        "post_id", F.from_json(F.to_json(F.struct(F.col("day").alias("created_at"))), VERSION_FIELDS)
+        .alias("newest"), F.lit("what a night kim doe").alias("text_clean"),
+        F.lit(1).cast("long").alias("versions"), F.current_timestamp().alias("first_seen"),
+        F.current_timestamp().alias("last_seen"), "sign")
+    lexicon = spark.read.parquet(f"{odd}/sentiment_lexicon.parquet")
+    found = mood_counts(known, lexicon, clock).orderBy("hour_ts").collect()
+    assert [r["post_count"] for r in found] == [-1, 2]
