@@ -1,3 +1,5 @@
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +26,14 @@ def test_clean_text(spark, raw, clean):
     assert one(spark, text.clean_text, raw) == clean
 
 
+def test_cleaning_takes_no_longer_for_wide_gaps(spark):
+    """A gap is read once, not again from each of its characters."""
+    one(spark, text.clean_text, "warm up")
+    began = time.monotonic()
+    assert one(spark, text.clean_text, "goal" + " " * 400_000 + "now") == "goal now"
+    assert time.monotonic() - began < 10
+
+
 def test_clean_text_is_not_idempotent(spark):
     once = one(spark, text.clean_text, "ht#tpx value")
     assert once == "httpx value"
