@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from pitchpulse.operators import event_tagging, lexicon
 from pitchpulse.operators.marts import SENTIMENT_HOURLY_COLUMNS
 from pitchpulse.plans import lake, marts
 from pitchpulse.streaming import jobs
@@ -46,6 +47,25 @@ def test_clean_stream_equals_batch_across_restart(spark, odd, scratch):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_gold_stream_prepares_lexicon_and_sheet_once(spark, odd, scratch, monkeypatch):
+    calls = []
+    for module, name in ((lexicon, "lexicon_dictionaries"), (event_tagging, "_sheet_terms")):
+        def counted(*args, make=getattr(module, name), name=name):
+            calls.append(name)
+            return make(*args)
+        monkeypatch.setattr(module, name, counted)
+    land(spark.read.parquet(f"{odd}/tweet_stream.parquet"), f"{scratch}/landing", 100)
+    jobs.gold_stream(jobs.file_source(spark, f"{scratch}/landing"),
+                     spark.read.parquet(f"{odd}/sentiment_lexicon.parquet"),
+                     spark.read.parquet(f"{odd}/match_clock.parquet"),
+                     f"{scratch}/gold", f"{scratch}/ck")
+    assert len([f for f in os.listdir(f"{scratch}/gold") if f.startswith("batch_id=")]) > 2
+    assert sorted(calls) == ["_sheet_terms", "lexicon_dictionaries"]
+    got = spark.read.parquet(f"{scratch}/gold").drop("batch_id", "processed_at")
+    want = lake.gold_refresh(spark, odd).drop("processed_at")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_hourly_marts_stream_equals_batch_across_restart(spark, odd, scratch):
     docs = spark.read.parquet(f"{odd}/post_documents.parquet")
     store = jobs.hourly_table(spark, f"{scratch}/store")
