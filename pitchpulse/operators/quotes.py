@@ -20,7 +20,15 @@ def text_vectors(posts: DataFrame) -> DataFrame:
     ``N`` posts, ``n`` of them with the word.  The mean cosine between a text and all
     posts is the product of its unit vector with the mean of all unit vectors, so no
     two posts are ever compared.
+
+    The tables by word are written before they are joined: Spark then knows their size and
+    sends a small vocabulary to the texts, instead of shuffling every text once per word.
     """
+    spark, folder = posts.sparkSession, run_dir(posts.sparkSession, "text_vectors")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
     texts = posts.where(F.col("match_id").isNotNull() & has_text("text_clean")) \
         .groupBy("match_id", "text_clean") \
         .agg(F.min("post_id").alias("post_id"), F.count("*").alias("copies"))
@@ -32,6 +40,7 @@ def text_vectors(posts: DataFrame) -> DataFrame:
     known = words.groupBy("match_id", "word").agg(F.sum("copies").alias("with_word")) \
         .join(sizes, "match_id") \
         .select("match_id", "word", F.log(F.col("posts") / F.col("with_word")).alias("rarity"))
+    known = written(known, "rarity")
     weighed = words.join(known, ["match_id", "word"]).groupBy("match_id", "text_clean", "copies") \
         .agg(F.collect_list(F.struct("word", (F.col("times") * F.col("rarity")).alias("w")))
              .alias("v"))
@@ -39,8 +48,10 @@ def text_vectors(posts: DataFrame) -> DataFrame:
     unit = weighed.withColumn("length", length).withColumn("v", F.when(
         F.col("length") > 0, F.transform("v", lambda x: F.struct(
             x["word"].alias("word"), (x["w"] / F.col("length")).alias("w"))))).drop("length")
+    unit = written(unit, "units")
     parts = unit.select("match_id", "text_clean", "copies", F.inline("v"))
     middle = parts.groupBy("match_id", "word").agg(F.sum(F.col("w") * F.col("copies")).alias("all"))
+    middle = written(middle, "middle")
     central = parts.join(middle, ["match_id", "word"]).groupBy("match_id", "text_clean") \
         .agg(F.sum(F.col("w") * F.col("all")).alias("total"))
     return texts.join(unit.drop("copies"), ["match_id", "text_clean"]) \

@@ -1,10 +1,12 @@
 """Quotes against a direct restatement that compares all posts."""
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
+from pitchpulse.operators import quotes
 from pitchpulse.operators.quotes import match_quotes
 
 
@@ -61,3 +63,12 @@ def test_planted_message_comes_first(spark):
         rows, "post_id string, match_id string, text_clean string"), 2).orderBy("rank").collect()
     assert first["text_clean"].startswith("what a goal by marsh")
     assert second["text_clean"].startswith("w")
+
+
+def test_texts_are_not_shuffled_once_per_word(spark):
+    """A small vocabulary goes to the texts, although the size of the posts is unknown."""
+    posts = spark.createDataFrame([("m", "1", "a goal"), ("m", "2", "a save")],
+                                  "match_id string, post_id string, text_clean string")
+    plan = quotes.text_vectors(posts)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"BroadcastHashJoin \[match_id#\d+, word#", plan)
+    assert not re.search(r"SortMergeJoin\S* \[match_id#\d+, word#", plan)
