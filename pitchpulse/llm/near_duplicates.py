@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchpulse.llm.words import (forget, hash_words, mix, slices, split_words,
+from pitchpulse.llm.words import (forget, free_memory, hash_words, mix, slices, split_words,
                                   window_hashes)
 from pitchpulse.operators.components import connected_components
 from pitchpulse.session import run_dir
@@ -24,6 +24,8 @@ REGISTERS = BANDS * BAND_WIDTH
 BASE_LOG = math.log(1.001)
 # Documents and shingles that meet in one comparison, give or take one document.
 BLOCK_ROWS, BLOCK_SHINGLES = 1000, 400_000
+# After comparing more shingles than these, a worker gives back the memory it took for them.
+FREE_SHINGLES = 100_000
 # Text bytes sketched at once: their shingles take many times as much.
 SLICE_BYTES = 1 << 20
 # Rows of several small comparisons in one task.
@@ -187,6 +189,9 @@ def _links(similarity: float, by: list[str]):
                 sets = [np.frombuffer(s, np.uint64) for s in block["shingles"]]
                 links += _confirmed(block["id"].to_numpy(), _likely(block, similarity), sets,
                                     round(similarity * 100))
+                if sum(map(len, sets)) > FREE_SHINGLES:
+                    del sets
+                    free_memory()
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
     return run
 
@@ -220,6 +225,7 @@ def _unjoined(similarity: float):
                 needed[j] = True
                 needed[i] |= len(j) > 0
             found.append(cell.loc[needed, [*CELL, "id"]])
+        free_memory()
         return pd.concat(found) if found else pack.iloc[:0][[*CELL, "id"]]
     return run
 

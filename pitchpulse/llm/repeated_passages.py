@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchpulse.llm.words import hash_words, slices, split_words, window_hashes
+from pitchpulse.llm.words import free_memory, hash_words, slices, split_words, window_hashes
 from pitchpulse.session import run_dir
 
 # Text bytes whose hashes meet in one bucket, about 1.5 million words.
@@ -115,6 +115,7 @@ def _windows(window: int, block: int, buckets: int):
                         pa.array([np.packbits(weight[a:b]).tobytes()
                                   for a, b in zip(first[:-1], first[1:])])],
                         ["bucket", "pack", "hashes", "copied"])
+            free_memory()
     return run
 
 
@@ -161,6 +162,7 @@ def _covered(window: int, block: int, buckets: int):
                      pa.array(spans, pa.list_(pa.struct([("start", pa.int32()),
                                                          ("end", pa.int32())])))],
                     ["k1", "k2", "spans"])
+            free_memory()
     return run
 
 

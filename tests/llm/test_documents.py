@@ -310,3 +310,22 @@ def test_overlap_with_capitals_of_any_script_and_missing_ids(spark):
     assert sorted((r["n_hit"], r["items"], r["text"] or "") for r in found) == [
         (0, [], ""), (0, [], "y"), (0, [], "\u03b1\u03c2 \u03b2\u03b3"), (2, ["e"], "x oNE two"),
         (2, ["g"], "\u0391\u03a3.\u03b2\u03b3")]
+
+
+def test_workers_give_memory_back_after_a_large_comparison(monkeypatch):
+    """They outlive their tasks, so what they keep adds to that of later steps."""
+    import numpy as np
+    import pandas as pd
+
+    from pitchpulse.llm import near_duplicates as module
+
+    freed = []
+    monkeypatch.setattr(module, "free_memory", lambda: freed.append(1))
+
+    def links(size):
+        sets = [np.arange(size, dtype=np.uint64)] * 2
+        return module._links(0.8, ["centre", "block"])(pd.DataFrame({
+            "centre": 1, "block": 0, "id": [1, 2], "n": size, "shingles": [s.tobytes() for s in sets],
+            "registers": [r.tobytes() for r in module.sketch_sets(sets)]}))
+    assert links(10).values.tolist() == [[1, 2]] and not freed
+    assert links(module.FREE_SHINGLES).values.tolist() == [[1, 2]] and freed
