@@ -11,8 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchpulse.llm.words import (forget, free_memory, hash_words, mix, slices, split_words,
-                                  window_hashes)
+from pitchpulse.llm.words import forget, free_memory, hash_texts, mix, slices, window_hashes
 from pitchpulse.operators.components import connected_components
 from pitchpulse.session import run_dir
 
@@ -28,8 +27,8 @@ BLOCK_ROWS, BLOCK_SHINGLES = 1000, 400_000
 FREE_SHINGLES = 100_000
 # Text bytes sketched at once: their shingles take many times as much.
 SLICE_BYTES = 1 << 20
-# Rows of several small comparisons in one task.
-PACK_ROWS = 20_000
+# Rows of several small comparisons in one task, and shingles and registers if these come along.
+PACK_ROWS, PACK_VALUES = 20_000, 1_000_000
 
 SKETCH_SCHEMA = "id long, n long, set_hash long, set_sum long, low binary"
 SET_SCHEMA = "id long, n long, registers binary, shingles binary"
@@ -41,7 +40,7 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     A text of fewer words gives its whole word sequence as one shingle, and
     one without words the empty set.
     """
-    hashes, bounds = hash_words(split_words(texts, lower=True))
+    hashes, bounds = hash_texts(texts, lower=True)
     runs = window_hashes(hashes, size)
     sets = []
     for start, stop in zip(bounds[:-1], bounds[1:]):
@@ -224,9 +223,9 @@ def _unjoined(similarity: float):
                 j = j[first == band]
                 needed[j] = True
                 needed[i] |= len(j) > 0
-            found.append(cell.loc[needed, [*CELL, "id"]])
+            found.append(cell.loc[needed, [*CELL, "id", "n"]])
         free_memory()
-        return pd.concat(found) if found else pack.iloc[:0][[*CELL, "id"]]
+        return pd.concat(found) if found else pack.iloc[:0][[*CELL, "id", "n"]]
     return run
 
 
@@ -270,14 +269,14 @@ def _late_links(members: DataFrame, parts: DataFrame, sketches: DataFrame, sets:
         .write.parquet(f"{folder}/cells")
     rows = spark.read.parquet(f"{folder}/cells")
 
-    def packs(cells: DataFrame):
-        return F.pmod(F.xxhash64(*CELL), F.lit(cells.count() // PACK_ROWS + 1)).alias("pack")
-    rows.join(sketches.select("id", "low"), "id").groupBy(packs(rows)) \
-        .applyInPandas(_unjoined(similarity), "bucket long, row long, col long, id long") \
-        .write.parquet(f"{folder}/unjoined")
-    close = spark.read.schema("bucket long, row long, col long, id long") \
-        .parquet(f"{folder}/unjoined")
-    close.join(sets, "id").groupBy(packs(close)) \
+    def packs(number: int):
+        return F.pmod(F.xxhash64(*CELL), F.lit(number)).alias("pack")
+    schema = "bucket long, row long, col long, id long, n long"
+    rows.join(sketches.select("id", "low"), "id").groupBy(packs(rows.count() // PACK_ROWS + 1)) \
+        .applyInPandas(_unjoined(similarity), schema).write.parquet(f"{folder}/unjoined")
+    close = spark.read.schema(schema).parquet(f"{folder}/unjoined")
+    values = close.agg(F.sum(F.col("n") + REGISTERS)).first()[0] or 0
+    close.drop("n").join(sets, "id").groupBy(packs(values // PACK_VALUES + 1)) \
         .applyInPandas(_links(similarity, CELL), "a long, b long") \
         .write.parquet(f"{folder}/late_links")
     return spark.read.schema("a long, b long").parquet(f"{folder}/late_links")

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchpulse.llm.words import free_memory, hash_words, slices, split_words, window_hashes
+from pitchpulse.llm.words import free_memory, hash_texts, slices, window_hashes
 from pitchpulse.session import run_dir
 
 # Text bytes whose hashes meet in one bucket, about 1.5 million words.
@@ -29,36 +29,45 @@ def _inside(bounds: np.ndarray, length: int) -> np.ndarray:
 
 def _cut(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order that sorts hashes by bucket, and each bucket with its first place."""
-    place = ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    place = (((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
     order = np.argsort(place, kind="stable")
-    found, first = np.unique(place[order], return_index=True)
-    return order, found.astype(np.int64), np.append(first, len(order))
+    place = place[order]
+    first = np.flatnonzero(np.diff(place, prepend=-1))
+    return order, place[first], np.append(first, len(order))
+
+
+def _once_or_twice(hashes: np.ndarray) -> np.ndarray:
+    """The sorted hashes, of which those that repeat stand there twice."""
+    hashes = np.sort(hashes)
+    third = np.zeros(len(hashes), bool)
+    third[2:] = hashes[2:] == hashes[:-2]
+    return hashes[~third]
 
 
 def _probes(block: int, buckets: int):
     """Rolling block hashes by bucket, each once (twice if it repeats), and the anchors."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 6 << 20):
-            hashes, bounds = hash_words(split_words(batch.column("text")))
-            rolling, inside = window_hashes(hashes, block), _inside(bounds, block)
-            sent, times = np.unique(rolling[inside], return_counts=True)
-            sent = np.sort(np.concatenate([sent, sent[times > 1]]))
-            doc = np.repeat(np.arange(batch.num_rows), np.diff(bounds))[:len(rolling)]
-            number = np.arange(len(rolling)) - bounds[doc]
-            at = np.flatnonzero(inside & (number % block == 0))
+            hashes, bounds = hash_texts(batch.column("text"))
+            rolling = window_hashes(hashes, block)
+            del hashes
+            blocks = np.diff(bounds) // block
+            doc = np.repeat(np.arange(batch.num_rows), blocks)
+            number = np.arange(len(doc)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+            anchor = rolling[bounds[doc] + number * block]
+            sent = _once_or_twice(rolling[_inside(bounds, block)])
+            del rolling
             k1, k2 = (batch.column(k).to_numpy(zero_copy_only=False) for k in KEY)
             _, found, first = _cut(sent, buckets)
-            order, owned, start = _cut(rolling[at], buckets)
-            at = at[order]
+            order, owned, start = _cut(anchor, buckets)
             anchors = dict(zip(owned.tolist(), zip(start[:-1], start[1:])))
             rows = []
             for bucket, a, b in zip(found.tolist(), first[:-1], first[1:]):
                 c, d = anchors.get(bucket, (0, 0))
-                own = at[c:d]
+                own = order[c:d]
                 rows.append((bucket, sent[a:b].astype(np.uint32).tobytes(),
-                             rolling[own].astype(np.uint32).tobytes(), k1[doc[own]].tobytes(),
-                             k2[doc[own]].tobytes(), (number[own] // block).astype(np.int32)
-                             .tobytes()))
+                             anchor[own].astype(np.uint32).tobytes(), k1[doc[own]].tobytes(),
+                             k2[doc[own]].tobytes(), number[own].astype(np.int32).tobytes()))
             names = ["bucket", "probes", "anchors", "k1", "k2", "block"]
             if rows:
                 yield pa.RecordBatch.from_arrays(
@@ -96,26 +105,32 @@ def _candidates(hashes: np.ndarray, bounds: np.ndarray, blocks: list, window: in
     return starts, window_hashes(hashes, window)[starts]
 
 
+def _packs(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The packs of texts in batches, of which only one at a time is held as objects."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+            free_memory()
+        del batch
+
+
 def _windows(window: int, block: int, buckets: int):
     """Hashes of candidate windows, dealt to buckets in the order of their starts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pack, texts, counts, blocks in zip(*(batch.column(c).to_pylist() for c in
-                                                     ("pack", "texts", "counts", "blocks"))):
-                hashes, bounds = hash_words(split_words(pa.array(texts, pa.string())))
-                starts, found = _candidates(hashes, bounds, blocks, window, block)
-                owner = np.searchsorted(bounds, starts, side="right") - 1
-                weight = np.asarray(counts, np.int64)[owner] > 1
-                order, owned, first = _cut(found, buckets)
-                if len(owned):
-                    found, weight = found[order], weight[order]
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(owned), pa.array([pack] * len(owned), pa.int64()),
-                        pa.array([found[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]),
-                        pa.array([np.packbits(weight[a:b]).tobytes()
-                                  for a, b in zip(first[:-1], first[1:])])],
-                        ["bucket", "pack", "hashes", "copied"])
-            free_memory()
+        for row in _packs(batches):
+            hashes, bounds = hash_texts(pa.array(row.pop("texts"), pa.string()))
+            starts, found = _candidates(hashes, bounds, row["blocks"], window, block)
+            owner = np.searchsorted(bounds, starts, side="right") - 1
+            weight = np.asarray(row["counts"], np.int64)[owner] > 1
+            order, owned, first = _cut(found, buckets)
+            if len(owned):
+                found, weight = found[order], weight[order]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(owned), pa.array([row["pack"]] * len(owned), pa.int64()),
+                    pa.array([found[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]),
+                    pa.array([np.packbits(weight[a:b]).tobytes()
+                              for a, b in zip(first[:-1], first[1:])])],
+                    ["bucket", "pack", "hashes", "copied"])
     return run
 
 
@@ -134,35 +149,33 @@ def _repeated_windows(bucket: pd.DataFrame) -> pd.DataFrame:
 def _covered(window: int, block: int, buckets: int):
     """Every text's repeated spans as word positions, from its pack's answers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                hashes, bounds = hash_words(split_words(pa.array(row["texts"], pa.string())))
-                starts, found = _candidates(hashes, bounds, row["blocks"], window, block)
-                order, owned, first = _cut(found, buckets)
-                bits = {x["bucket"]: x["bits"] for x in row["answers"] or []}
-                again = [np.unpackbits(np.frombuffer(bits[b], np.uint8), count=int(j - i))
-                         for b, i, j in zip(owned.tolist(), first[:-1], first[1:])]
-                hit = starts[order][np.concatenate(again).astype(bool)] if again else starts[:0]
-                edge = np.zeros(len(hashes) + 1, np.int64)
-                np.add.at(edge, hit, 1)
-                np.add.at(edge, hit + window, -1)
-                covered = np.concatenate([[0], np.cumsum(edge[:-1]) > 0, [0]]).astype(np.int8)
-                turn = np.diff(covered)
-                low, high = np.flatnonzero(turn == 1), np.flatnonzero(turn == -1)
-                spans = [[] for _ in row["texts"]]
-                # A span never runs on into the next text, but two may touch there.
-                for a, b in zip(low.tolist(), high.tolist()):
-                    while a < b:
-                        k = int(np.searchsorted(bounds, a, side="right")) - 1
-                        stop = min(b, int(bounds[k + 1]))
-                        spans[k].append({"start": a - int(bounds[k]), "end": stop - int(bounds[k])})
-                        a = stop
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["k1"], pa.int64()), pa.array(row["k2"], pa.int64()),
-                     pa.array(spans, pa.list_(pa.struct([("start", pa.int32()),
-                                                         ("end", pa.int32())])))],
-                    ["k1", "k2", "spans"])
-            free_memory()
+        for row in _packs(batches):
+            hashes, bounds = hash_texts(pa.array(row.pop("texts"), pa.string()))
+            starts, found = _candidates(hashes, bounds, row["blocks"], window, block)
+            order, owned, first = _cut(found, buckets)
+            bits = {x["bucket"]: x["bits"] for x in row["answers"] or []}
+            again = [np.unpackbits(np.frombuffer(bits[b], np.uint8), count=int(j - i))
+                     for b, i, j in zip(owned.tolist(), first[:-1], first[1:])]
+            hit = starts[order][np.concatenate(again).astype(bool)] if again else starts[:0]
+            edge = np.zeros(len(hashes) + 1, np.int64)
+            np.add.at(edge, hit, 1)
+            np.add.at(edge, hit + window, -1)
+            covered = np.concatenate([[0], np.cumsum(edge[:-1]) > 0, [0]]).astype(np.int8)
+            turn = np.diff(covered)
+            low, high = np.flatnonzero(turn == 1), np.flatnonzero(turn == -1)
+            spans = [[] for _ in row["k1"]]
+            # A span never runs on into the next text, but two may touch there.
+            for a, b in zip(low.tolist(), high.tolist()):
+                while a < b:
+                    k = int(np.searchsorted(bounds, a, side="right")) - 1
+                    stop = min(b, int(bounds[k + 1]))
+                    spans[k].append({"start": a - int(bounds[k]), "end": stop - int(bounds[k])})
+                    a = stop
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row["k1"], pa.int64()), pa.array(row["k2"], pa.int64()),
+                 pa.array(spans, pa.list_(pa.struct([("start", pa.int32()),
+                                                     ("end", pa.int32())])))],
+                ["k1", "k2", "spans"])
     return run
 
 

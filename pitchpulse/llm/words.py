@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 
 # Text bytes worked on at once inside a task; a longer single text is taken alone.
 SLICE_BYTES = 4 << 20
+# Text bytes split into words at once: as objects, words take many times as much.
+SPLIT_BYTES = 1 << 19
 
 
 _KEPT: dict = {}
@@ -43,18 +45,24 @@ def free_memory() -> None:
         trim(0)
 
 
+def cuts(texts: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
+    """Starts and lengths of runs of texts that hold about ``limit`` bytes each at most."""
+    size = pc.fill_null(pc.binary_length(texts), 0)
+    ends = np.cumsum(size.to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < len(texts):
+        base = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, base + limit, side="right")))
+        yield start, stop - start
+        start = stop
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str,
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``limit`` bytes of ``column`` at most."""
     for batch in batches:
-        size = pc.fill_null(pc.binary_length(batch.column(column)), 0)
-        ends = np.cumsum(size.to_numpy(zero_copy_only=False).astype(np.int64))
-        start = 0
-        while start < batch.num_rows:
-            base = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, base + limit, side="right")))
-            yield batch.slice(start, stop - start)
-            start = stop
+        for start, length in cuts(batch.column(column), limit):
+            yield batch.slice(start, length)
         del batch
         free_memory()
 
@@ -81,6 +89,16 @@ def hash_words(words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return pd.util.hash_array(flat, categorize=False), bounds
 
 
+def hash_texts(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`hash_words` of :func:`split_words`, with few words held as objects at a time."""
+    hashes, bounds = [np.empty(0, np.uint64)], [np.zeros(1, np.int64)]
+    for start, length in cuts(texts, SPLIT_BYTES):
+        some, ends = hash_words(split_words(texts.slice(start, length), lower))
+        hashes.append(some)
+        bounds.append(ends[1:] + bounds[-1][-1])
+    return np.concatenate(hashes), np.concatenate(bounds)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every bit depends on every other."""
     x = x ^ (x >> np.uint64(30))

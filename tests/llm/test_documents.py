@@ -329,3 +329,23 @@ def test_workers_give_memory_back_after_a_large_comparison(monkeypatch):
             "registers": [r.tobytes() for r in module.sketch_sets(sets)]}))
     assert links(10).values.tolist() == [[1, 2]] and not freed
     assert links(module.FREE_SHINGLES).values.tolist() == [[1, 2]] and freed
+
+
+def test_long_batches_are_probed_in_little_memory():
+    """Words as objects would take many times their text's bytes in every worker."""
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from pitchpulse.llm import repeated_passages as module
+
+    text = " ".join(f"w{i}" for i in range(2000))
+    column = {"text": pa.array([f"{k} {text}" for k in range(400)]), "k1": pa.array(range(400)),
+              "k2": pa.array(range(400))}
+    batch = pa.RecordBatch.from_pydict(column)
+    tracemalloc.start()
+    found = list(module._probes(25, 4)(iter([batch])))
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sum(b.num_rows for b in found) == 4
+    assert most < 10 * batch.column("text").nbytes
