@@ -276,8 +276,10 @@ def remove_passages(documents: DataFrame, text_col: str = "text") -> DataFrame:
     """``documents`` without the words in ``spans``; untouched texts stay as they are."""
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([_without(t, s)[2].decode() for t, s in zip(texts, spans)], dtype=object)
-    changed = F.size("spans") > 0
-    rest = documents.where(~F.coalesce(changed, F.lit(False))).drop("spans")
-    return rest.unionByName(documents.where(changed)
-                            .withColumn(text_col, cut(text_col, "spans")).drop("spans"))
+        return pd.Series([None if s is None else _without(t, s)[2].decode()
+                          for t, s in zip(texts, spans)], dtype=object)
+    # Only texts with spans go to Python.  A later filter on the text would run a
+    # deterministic function twice, and two branches would shuffle every text twice.
+    text, spans = (F.when(F.size("spans") > 0, F.col(c)) for c in (text_col, "spans"))
+    return documents.withColumn(text_col, F.coalesce(cut.asNondeterministic()(text, spans),
+                                                     text_col)).drop("spans")

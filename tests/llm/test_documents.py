@@ -349,3 +349,15 @@ def test_long_batches_are_probed_in_little_memory():
     tracemalloc.stop()
     assert sum(b.num_rows for b in found) == 4
     assert most < 10 * batch.column("text").nbytes
+
+
+def test_passages_are_cut_in_one_pass_over_the_texts(spark):
+    """Further branches would each shuffle every text again."""
+    run = " ".join(f"w{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, f"a  b {run}"), (2, f"{run} c"), (3, " d\n e "), (4, None),
+                                  (5, run)], "doc_id long, text string")
+    cut = remove_passages(repeated_passages(docs, window=10)).where("text <> '' OR text IS NULL")
+    assert {r["doc_id"]: r["text"] for r in cut.collect()} == {
+        1: "a b", 2: "c", 3: " d\n e ", 4: None}
+    plan = cut._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1 and plan.count("ArrowEvalPython") == 1
